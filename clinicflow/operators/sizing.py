@@ -1,0 +1,25 @@
+"""Join-side sizing.
+
+A side is broadcast only after its row count has been checked against a
+bound; above the bound the join is left to the planner, where adaptive
+execution still converts it to a broadcast at run time when the shuffled
+side turns out small, and splits skewed partitions otherwise.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def small_table(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``df`` marked for broadcast when it holds at most ``max_rows`` rows, else unchanged.
+
+    Meant for reference tables such as the insurer list, the price list and
+    the role grants, whose size does not grow with the visit volume.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
