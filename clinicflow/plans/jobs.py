@@ -17,6 +17,9 @@ from clinicflow.plans import arrival, loading, summary
 from clinicflow.schema import APPOINTMENT, APPOINTMENT_PROCEDURE, INVOICE
 from clinicflow.session import fresh_dir
 from clinicflow.sources.tables import ClinicTables, distinct_feed, read_clinic, read_feed
+from clinicflow.streaming import access as access_stream
+from clinicflow.streaming import items as item_stream
+from clinicflow.streaming import requests as request_stream
 
 LISTED_INSURER = 1
 LISTED_DAY = "2025-06-16"
@@ -272,6 +275,41 @@ def access_denials_by_user(spark, root):
     return access.denials_by_user(access.audit_access(read_feed(spark, root, "access_log")))
 
 
+# Streams (the feed files under ``root`` are read as they land)
+
+def stream_bookings(spark, root):
+    return request_stream.stream_bookings(spark, _t(spark, root), root, fresh_dir(spark, "stream_bookings"), AS_OF)
+
+
+def stream_billing_requests(spark, root):
+    return request_stream.stream_billing_requests(spark, _t(spark, root), root,
+                                                  fresh_dir(spark, "stream_billing"), AS_OF)
+
+
+def stream_invoice_items(spark, root):
+    t = _t(spark, root)
+    return item_stream.stream_invoice_items(spark, t.with_tables(invoice_item=t.invoice_item.limit(0)), root,
+                                            fresh_dir(spark, "stream_items"))
+
+
+def invoice_totals_after_item_stream(spark, root):
+    t = _t(spark, root)
+    out = fresh_dir(spark, "stream_items")
+    item_stream.stream_invoice_items(spark, t.with_tables(invoice_item=t.invoice_item.limit(0)), root, out)
+    return item_stream.latest_snapshot(spark, out, "invoice_totals", item_stream.TOTALS)
+
+
+def stream_monthly_billing(spark, root):
+    t = _t(spark, root)
+    out = fresh_dir(spark, "stream_items")
+    item_stream.stream_invoice_items(spark, t.with_tables(invoice_item=t.invoice_item.limit(0)), root, out)
+    return item_stream.latest_snapshot(spark, out, "monthly_billing", item_stream.SUMMARY)
+
+
+def stream_access_audit(spark, root):
+    return access_stream.stream_access_audit(spark, root, fresh_dir(spark, "stream_access"))
+
+
 def apply_defaults_to(rows: DataFrame, table: str, as_of: str = AS_OF) -> DataFrame:
     spec = {"appointment": APPOINTMENT, "appointment_procedure": APPOINTMENT_PROCEDURE, "invoice": INVOICE}[table]
     return changes.apply_defaults(rows, spec, as_of)
