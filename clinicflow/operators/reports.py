@@ -100,17 +100,21 @@ def invoice_total_drift(t: ClinicTables) -> DataFrame:
             .where(~F.col("stored_total").eqNullSafe(F.col("item_total"))))
 
 
-def monthly_billing(t: ClinicTables, approximate: bool = False, relative_error: float = 0.01) -> DataFrame:
+def monthly_billing(t: ClinicTables, approximate: bool = False, relative_error: float = 0.01,
+                    by_status: bool = False) -> DataFrame:
     """Visits billed and amount billed per insurer and invoice-issue month.
 
     Every insurer appears; one without invoices gets a single row with a null
     month and zeros.  Invoices of every status count; invoices or items that
     point to missing parents are left out; stored totals are not used.  With
     ``approximate`` the distinct visit count is a HyperLogLog++ estimate, which
-    aggregates map-side without the distinct shuffle.
+    aggregates map-side without the distinct shuffle.  With ``by_status`` the
+    rows are also split by invoice status (as stored), so paid, pending and
+    cancelled revenue can be told apart.
     """
     insurers = small_table(t.insurer.select("insurer_id", F.col("name").alias("insurer")))
-    invoices = (t.invoice.select("invoice_id", "insurer_id", F.trunc("issued_on", "month").alias("month"))
+    extra = ["status"] if by_status else []
+    invoices = (t.invoice.select("invoice_id", "insurer_id", F.trunc("issued_on", "month").alias("month"), *extra)
                 .join(insurers.select("insurer_id"), "insurer_id", "left_semi"))
     items = t.invoice_item.select("invoice_id", "appointment_id", "amount")
     if approximate:
@@ -118,9 +122,9 @@ def monthly_billing(t: ClinicTables, approximate: bool = False, relative_error:
     else:
         visits = F.count_distinct("appointment_id")
     per_month = (invoices.join(items, "invoice_id", "left")
-                 .groupBy("insurer_id", "month")
+                 .groupBy("insurer_id", "month", *extra)
                  .agg(visits.alias("billed_appointments"), F.sum("amount").alias("_amount")))
     return (insurers.join(per_month, "insurer_id", "left")
-            .select("insurer_id", "insurer", "month",
+            .select("insurer_id", "insurer", "month", *extra,
                     F.coalesce("billed_appointments", F.lit(0)).cast("bigint").alias("billed_appointments"),
                     F.coalesce("_amount", F.lit(0)).cast(TOTAL).alias("billed_total")))

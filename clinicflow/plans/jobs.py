@@ -57,6 +57,10 @@ def monthly_billing(spark, root):
     return reports.monthly_billing(_t(spark, root))
 
 
+def monthly_billing_by_status(spark, root):
+    return reports.monthly_billing(_t(spark, root), by_status=True)
+
+
 def monthly_billing_approx(spark, root):
     return reports.monthly_billing(_t(spark, root), approximate=True)
 
