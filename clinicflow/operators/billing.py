@@ -38,6 +38,7 @@ from clinicflow.operators.changes import assign_dense_ids, next_id_base, update_
 from clinicflow.operators.coverage import resolve_coverage
 from clinicflow.operators.sizing import small_table
 from clinicflow.schema import MONEY, MONEY_LIMIT, TOTAL
+from clinicflow.session import materialize
 from clinicflow.sources.tables import ClinicTables
 
 AMOUNT_CEILING = "100000000"
@@ -252,7 +253,7 @@ def apply_accepted(t: ClinicTables, judged: DataFrame, as_of: str, invoice_base:
     the existing items for re-summing totals (default: the item table).
     """
     accepted = judged.where(F.col("outcome") == "ACCEPTED")
-    chosen = find_or_open_invoices(t.invoice, accepted, as_of, invoice_base, max_rows).checkpoint()
+    chosen = materialize(find_or_open_invoices(t.invoice, accepted, as_of, invoice_base, max_rows))
     if item_base is None:
         item_base = next_id_base(t.invoice_item, "item_id")
     items = (assign_dense_ids(accepted.select("seq", "appointment_id", "insurer_id", "amount"), "seq", "item_id",
@@ -275,6 +276,7 @@ def apply_accepted(t: ClinicTables, judged: DataFrame, as_of: str, invoice_base:
 
 def complete_and_bill(t: ClinicTables, requests: DataFrame, as_of: str) -> BillingRun:
     """Bill a batch of distinct requests against the starting tables."""
-    judged = settle(decide(t, requests)).checkpoint()
+    # The decisions feed both the winner rule and every output, so they are computed once.
+    judged = materialize(settle(materialize(decide(t, requests))))
     chosen, items, tables = apply_accepted(t, judged, as_of)
     return BillingRun(judged, chosen, items, tables)

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from clinicflow.functions.calendar import calendar_failure
 from clinicflow.operators.changes import assign_dense_ids, next_id_base
 from clinicflow.sources.tables import ClinicTables
+from clinicflow.session import materialize
 
 SLOT = ["doctor_id", "starts_at"]
 OUTCOME_COLUMNS = ["seq", "outcome", "appointment_id"]
@@ -66,7 +67,7 @@ def resolve_slots(requests: DataFrame, appointment: DataFrame) -> DataFrame:
 def assign_booking_ids(requests: DataFrame, appointment: DataFrame) -> DataFrame:
     """Every distinct seq numbered above the current largest visit id, dense and in seq order."""
     base = next_id_base(appointment, "appointment_id")
-    seqs = requests.select("seq").distinct().checkpoint()
+    seqs = materialize(requests.select("seq").distinct())
     return assign_dense_ids(seqs, "seq", "new_id", base)
 
 
@@ -114,13 +115,12 @@ def settle(decided: DataFrame, won: DataFrame | None, base: int, max_rows: int |
                   F.when(F.col("seq") == F.col("_winner"), F.lit("ACCEPTED")).otherwise(F.lit("SLOT_TAKEN"))))
               .drop("_winner"))
     if max_rows is None:
-        judged = judged.checkpoint()
+        judged = materialize(judged)
     accepted = assign_dense_ids(judged.where(F.col("outcome") == "ACCEPTED"), "seq", "appointment_id", base,
                                 max_rows=max_rows)
-    decided_all = (judged.where(F.col("outcome") != "ACCEPTED")
-                   .withColumn("appointment_id", F.lit(None).cast("bigint"))
-                   .unionByName(accepted)
-                   .checkpoint())
+    decided_all = materialize(judged.where(F.col("outcome") != "ACCEPTED")
+                              .withColumn("appointment_id", F.lit(None).cast("bigint"))
+                              .unionByName(accepted))
     outcomes = decided_all.select(*OUTCOME_COLUMNS)
     new_visits = (decided_all.where(F.col("outcome") == "ACCEPTED")
                   .select("appointment_id", "patient_id", "doctor_id", "starts_at",
@@ -140,7 +140,7 @@ class BookingRun:
 def book_appointments(t: ClinicTables, requests: DataFrame, as_of: str) -> BookingRun:
     """Book a batch of distinct requests against the starting tables."""
     base = next_id_base(t.appointment, "appointment_id")
-    outcomes, new_visits = settle(decide(t, requests, as_of), None, base)
+    outcomes, new_visits = settle(materialize(decide(t, requests, as_of)), None, base)
     appointment = t.appointment.unionByName(new_visits)
     return BookingRun(outcomes, new_visits, t.with_tables(appointment=appointment))
 

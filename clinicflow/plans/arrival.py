@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from clinicflow.operators import billing, booking
 from clinicflow.operators.changes import next_id_base, update_where, upsert
 from clinicflow.sources.tables import ClinicTables
+from clinicflow.session import materialize
 
 
 def _batch_days(decided: DataFrame) -> list[tuple]:
@@ -35,53 +36,62 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 
 
 def book_in_arrival_batches(t: ClinicTables, requests: DataFrame, as_of: str) -> tuple[DataFrame, ClinicTables]:
-    """Outcomes ``(seq, batch_day, outcome, appointment_id)`` and the tables after the last batch."""
+    """Outcomes ``(seq, batch_day, outcome, appointment_id)`` and the tables after the last batch.
+
+    A request failing a check against the starting tables keeps that outcome
+    whatever earlier batches did, so only the others go through the batches.
+    """
     dated = requests.withColumn("batch_day", F.to_date("received_at"))
-    decided = booking.decide(t, dated, as_of).checkpoint()
+    decided = materialize(booking.decide(t, dated, as_of))
+    final = decided.where(F.col("failure").isNotNull()).select(
+        "seq", "batch_day", F.col("failure").alias("outcome"), F.lit(None).cast("bigint").alias("appointment_id"))
+    contenders = decided.where(F.col("failure").isNull())
     won = None
     base = next_id_base(t.appointment, "appointment_id")
     appointment = t.appointment
-    outcomes = []
-    for day, size in _batch_days(decided):
-        batch = decided.where(F.col("batch_day") == F.lit(day))
+    outcomes = [final]
+    for day, size in _batch_days(contenders):
+        batch = contenders.where(F.col("batch_day") == F.lit(day))
         out, new_visits = booking.settle(batch, won, base, max_rows=size)
         base += new_visits.count()
         appointment = appointment.unionByName(new_visits)
         slots = new_visits.select(*booking.SLOT)
         won = slots if won is None else won.unionByName(slots)
-        outcomes.append(out.withColumn("batch_day", F.lit(day)))
-    if not outcomes:
-        empty = decided.select("seq", "batch_day", F.lit(None).cast("string").alias("outcome"),
-                               F.lit(None).cast("bigint").alias("appointment_id"))
-        return empty, t
-    result = _union(outcomes).select("seq", "batch_day", "outcome", "appointment_id")
-    return result, t.with_tables(appointment=appointment)
+        outcomes.append(out.withColumn("batch_day", F.lit(day)).select("seq", "batch_day", "outcome",
+                                                                       "appointment_id"))
+    return _union(outcomes), t.with_tables(appointment=appointment)
 
 
 def bill_in_arrival_batches(t: ClinicTables, requests: DataFrame, as_of: str) -> tuple[DataFrame, ClinicTables]:
     """Outcomes ``(seq, batch_day, appointment_id, outcome)`` and the tables after the last batch."""
     dated = requests.withColumn("batch_day", F.to_date("received_at"))
-    decided = billing.decide(t, dated).checkpoint()
+    decided = materialize(billing.decide(t, dated))
+    # A request whose visit cannot be completed at the start keeps that outcome in every batch; the
+    # others can still lose their visit to an earlier request, so they go through the batches.
+    visit_final = ["MISSING_FIELD", "UNKNOWN_APPOINTMENT", "ALREADY_COMPLETED", "CANCELLED", "ALREADY_BILLED"]
+    final = decided.where(F.col("failure").isin(visit_final)).select(
+        "seq", "batch_day", "appointment_id", F.col("failure").alias("outcome"))
+    decided = decided.where(~F.coalesce(F.col("failure").isin(visit_final), F.lit(False)))
     invoice = t.invoice
     invoice_base = next_id_base(t.invoice, "invoice_id")
     item_base = next_id_base(t.invoice_item, "item_id")
     # Per-invoice sums of the existing items, so re-summing a touched invoice never rescans the item table.
-    base_sums = t.invoice_item.groupBy("invoice_id").agg(F.sum("amount").alias("amount")).checkpoint()
+    base_sums = materialize(t.invoice_item.groupBy("invoice_id").agg(F.sum("amount").alias("amount")))
     completed = None
     items_so_far = None
     lines = []
-    outcomes = []
+    outcomes = [final]
     for day, size in _batch_days(decided):
         batch = decided.where(F.col("batch_day") == F.lit(day))
-        judged = billing.settle(batch, completed).checkpoint()
+        judged = materialize(billing.settle(batch, completed))
         accepted = judged.where(F.col("outcome") == "ACCEPTED")
         summed = base_sums if items_so_far is None else base_sums.unionByName(
             items_so_far.select("invoice_id", "amount"))
         chosen, items, after = billing.apply_accepted(t.with_tables(invoice=invoice), judged, as_of, invoice_base,
                                                       item_base, max_rows=size, summed_items=summed)
-        items = items.checkpoint()
+        items = materialize(items)
         n_items = items.count()
-        invoice = after.invoice.checkpoint()
+        invoice = materialize(after.invoice)
         invoice_base = max(invoice_base, next_id_base(chosen.where(F.col("is_new")), "invoice_id"))
         item_base += n_items
         done = accepted.select("appointment_id")
@@ -89,9 +99,8 @@ def bill_in_arrival_batches(t: ClinicTables, requests: DataFrame, as_of: str) ->
         items_so_far = items if items_so_far is None else items_so_far.unionByName(items)
         lines.append(billing.billed_lines(accepted))
         outcomes.append(judged.select("seq", "batch_day", "appointment_id", "outcome"))
-    if not outcomes:
-        return decided.select("seq", "batch_day", "appointment_id",
-                              F.lit(None).cast("string").alias("outcome")), t
+    if completed is None:
+        return _union(outcomes), t
     after_all = t.with_tables(
         appointment=update_where(t.appointment, completed, ["appointment_id"], {"status": F.lit("COMPLETED")}),
         appointment_procedure=upsert(t.appointment_procedure, _union(lines), ["appointment_id", "procedure_id"],

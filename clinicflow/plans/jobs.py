@@ -15,7 +15,7 @@ from clinicflow import AS_OF
 from clinicflow.operators import access, billing, booking, changes, quality, reports
 from clinicflow.plans import arrival, loading, summary
 from clinicflow.schema import APPOINTMENT, APPOINTMENT_PROCEDURE, INVOICE
-from clinicflow.session import fresh_dir
+from clinicflow.session import fresh_dir, materialize
 from clinicflow.sources.tables import ClinicTables, distinct_feed, read_clinic, read_feed
 from clinicflow.streaming import access as access_stream
 from clinicflow.streaming import items as item_stream
@@ -107,7 +107,7 @@ def purge_appointments(spark, root):
     t = _t(spark, root)
     old = t.appointment.where(F.col("starts_at") < F.lit(PURGE_CUTOFF).cast("timestamp_ntz"))
     outcomes, remaining = changes.guarded_delete(t.appointment, old, t.appointment_procedure, t.invoice_item)
-    outcomes = outcomes.checkpoint()
+    outcomes = materialize(outcomes)
     remaining.write.parquet(fresh_dir(spark, "appointment") + "/appointment.parquet")
     return outcomes
 

@@ -22,6 +22,7 @@ from clinicflow.operators.reports import recompute_invoice_totals
 from clinicflow.plans.summary import refresh_summary
 from clinicflow.schema import MONEY, TABLES
 from clinicflow.sources.tables import ClinicTables, read_clinic
+from clinicflow.session import materialize
 
 LOADED_MONEY = {"price_list": ["price"], "invoice_item": ["amount"]}
 
@@ -34,15 +35,15 @@ def _narrow(name: str, df: DataFrame) -> DataFrame:
 def load_clinic_tables(spark: SparkSession, raw_root: str, out_root: str) -> DataFrame:
     """Load, quarantine and write; returns ``(table_name, rows_read, rows_loaded, rows_quarantined)``."""
     raw = read_clinic(spark, raw_root)
-    violations = validate_clinic_tables(raw).checkpoint()
+    violations = materialize(validate_clinic_tables(raw))
     violations.write.parquet(f"{out_root}/violations.parquet")
     bad_keys = violations.select("table_name", "row_key").distinct().withColumn("_quarantined", F.lit(True))
     stats = []
     for name, spec in TABLES.items():
         bad = bad_keys.where(F.col("table_name") == name).select("row_key", "_quarantined")
         # Judged once and materialised: the quarantine, the clean rows and the counts all read it.
-        flagged = (raw.as_dict()[name].withColumn("row_key", row_key(spec.key))
-                   .join(bad, "row_key", "left").checkpoint())
+        flagged = materialize(raw.as_dict()[name].withColumn("row_key", row_key(spec.key))
+                              .join(bad, "row_key", "left"))
         quarantined = flagged.where(F.col("_quarantined")).drop("_quarantined")
         (quarantined.join(violations.where(F.col("table_name") == name).select("row_key", "rule"), "row_key")
          .write.parquet(f"{out_root}/quarantine/{name}.parquet"))

@@ -22,6 +22,7 @@ from clinicflow.operators.reports import monthly_billing
 from clinicflow.schema import INVOICE_ITEM, MONEY_LIMIT, TOTAL, TableSpec
 from clinicflow.sources.tables import ClinicTables
 from clinicflow.streaming.state import all_batches, earlier, run_until_drained, write_batch
+from clinicflow.session import materialize
 
 ITEM_OUTCOME = T.StructType([T.StructField("item_id", T.LongType()), T.StructField("outcome", T.StringType())])
 ADMITTED = T.StructType([T.StructField("item_id", T.LongType()), T.StructField("invoice_id", T.LongType()),
@@ -81,7 +82,7 @@ def stream_invoice_items(spark: SparkSession, t: ClinicTables, source: str, out:
         seen = earlier(spark, out, "item_outcome", ITEM_OUTCOME, batch_id)
         admitted_before = earlier(spark, out, "admitted", ADMITTED, batch_id)
         fresh = batch.dropDuplicates(["item_id"]).join(seen.select("item_id"), "item_id", "left_anti")
-        judged = judge_items(t, fresh, admitted_before).checkpoint()
+        judged = materialize(judge_items(t, fresh, admitted_before))
         admitted = judged.where(F.col("outcome") == "ADMITTED").drop("outcome")
         write_batch(admitted, out, "admitted", batch_id)
         write_batch(judged.select("item_id", "outcome"), out, "item_outcome", batch_id)
