@@ -243,6 +243,21 @@ class BillingRun:
                         F.col("invoice_total").cast(TOTAL).alias("invoice_total")))
 
 
+def number_items(accepted: DataFrame, chosen: DataFrame, item_base: int, max_rows: int | None = None) -> DataFrame:
+    """One new item per accepted request, ids above ``item_base`` in seq order, on the chosen invoice."""
+    return (assign_dense_ids(accepted.select("seq", "appointment_id", "insurer_id", "amount"), "seq", "item_id",
+                             item_base, max_rows=max_rows)
+            .join(chosen.select("insurer_id", "invoice_id"), "insurer_id")
+            .select("item_id", "invoice_id", "appointment_id", F.col("amount").cast(MONEY).alias("amount")))
+
+
+def opened_invoices(chosen: DataFrame, as_of: str) -> DataFrame:
+    """Invoice rows for the invoices a run opens: pending, issued on the reference date, zero total."""
+    return chosen.where(F.col("is_new")).select(
+        "invoice_id", "insurer_id", as_of_date(as_of).alias("issued_on"), F.lit(0).cast(TOTAL).alias("total"),
+        F.lit("PENDING").alias("status"))
+
+
 def apply_accepted(t: ClinicTables, judged: DataFrame, as_of: str, invoice_base: int | None = None,
                    item_base: int | None = None, max_rows: int | None = None,
                    summed_items: DataFrame | None = None) -> tuple[DataFrame, DataFrame, ClinicTables]:
@@ -256,13 +271,8 @@ def apply_accepted(t: ClinicTables, judged: DataFrame, as_of: str, invoice_base:
     chosen = materialize(find_or_open_invoices(t.invoice, accepted, as_of, invoice_base, max_rows))
     if item_base is None:
         item_base = next_id_base(t.invoice_item, "item_id")
-    items = (assign_dense_ids(accepted.select("seq", "appointment_id", "insurer_id", "amount"), "seq", "item_id",
-                              item_base, max_rows=max_rows)
-             .join(chosen.select("insurer_id", "invoice_id"), "insurer_id")
-             .select("item_id", "invoice_id", "appointment_id", F.col("amount").cast(MONEY).alias("amount")))
-    opened = chosen.where(F.col("is_new")).select(
-        "invoice_id", "insurer_id", as_of_date(as_of).alias("issued_on"), F.lit(0).cast(TOTAL).alias("total"),
-        F.lit("PENDING").alias("status"))
+    items = number_items(accepted, chosen, item_base, max_rows)
+    opened = opened_invoices(chosen, as_of)
     all_items = t.invoice_item.unionByName(items.select(*t.invoice_item.columns))
     summed = all_items if summed_items is None else summed_items.select("invoice_id", "amount").unionByName(
         items.select("invoice_id", "amount"))

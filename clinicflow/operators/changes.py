@@ -98,7 +98,7 @@ def upsert(target: DataFrame, rows: DataFrame, key: list[str], value_cols: list[
     included), unmatched new rows are added.
     """
     new = rows.select(*key, *[F.col(c).alias(f"_new_{c}") for c in value_cols]).withColumn("_hit", F.lit(True))
-    joined = target.withColumn("_old", F.lit(True)).join(new, key, "full")
+    joined = target.join(new, key, "full")
     values = [F.when(F.col("_hit").isNotNull(), F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c)
               for c in value_cols]
     other = [c for c in target.columns if c not in key and c not in value_cols]

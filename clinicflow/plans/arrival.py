@@ -75,8 +75,6 @@ def bill_in_arrival_batches(t: ClinicTables, requests: DataFrame, as_of: str) ->
     invoice = t.invoice
     invoice_base = next_id_base(t.invoice, "invoice_id")
     item_base = next_id_base(t.invoice_item, "item_id")
-    # Per-invoice sums of the existing items, so re-summing a touched invoice never rescans the item table.
-    base_sums = materialize(t.invoice_item.groupBy("invoice_id").agg(F.sum("amount").alias("amount")))
     completed = None
     items_so_far = None
     lines = []
@@ -85,15 +83,13 @@ def bill_in_arrival_batches(t: ClinicTables, requests: DataFrame, as_of: str) ->
         batch = decided.where(F.col("batch_day") == F.lit(day))
         judged = materialize(billing.settle(batch, completed))
         accepted = judged.where(F.col("outcome") == "ACCEPTED")
-        summed = base_sums if items_so_far is None else base_sums.unionByName(
-            items_so_far.select("invoice_id", "amount"))
-        chosen, items, after = billing.apply_accepted(t.with_tables(invoice=invoice), judged, as_of, invoice_base,
-                                                      item_base, max_rows=size, summed_items=summed)
-        items = materialize(items)
-        n_items = items.count()
-        invoice = materialize(after.invoice)
+        chosen = materialize(billing.find_or_open_invoices(invoice, accepted, as_of, invoice_base, size))
+        items = materialize(billing.number_items(accepted, chosen, item_base, size))
+        item_base += items.count()
+        # The invoice table carried to the next batch: invoices opened so far are pending this month,
+        # so later batches reuse them.  Totals are re-summed once, after the last batch.
+        invoice = invoice.unionByName(billing.opened_invoices(chosen, as_of))
         invoice_base = max(invoice_base, next_id_base(chosen.where(F.col("is_new")), "invoice_id"))
-        item_base += n_items
         done = accepted.select("appointment_id")
         completed = done if completed is None else completed.unionByName(done)
         items_so_far = items if items_so_far is None else items_so_far.unionByName(items)
@@ -101,10 +97,11 @@ def bill_in_arrival_batches(t: ClinicTables, requests: DataFrame, as_of: str) ->
         outcomes.append(judged.select("seq", "batch_day", "appointment_id", "outcome"))
     if completed is None:
         return _union(outcomes), t
+    all_items = t.invoice_item.unionByName(items_so_far.select(*t.invoice_item.columns))
     after_all = t.with_tables(
         appointment=update_where(t.appointment, completed, ["appointment_id"], {"status": F.lit("COMPLETED")}),
         appointment_procedure=upsert(t.appointment_procedure, _union(lines), ["appointment_id", "procedure_id"],
                                      ["quantity"]),
-        invoice=invoice,
-        invoice_item=t.invoice_item.unionByName(items_so_far))
+        invoice=billing.refresh_touched_totals(invoice, all_items, items_so_far),
+        invoice_item=all_items)
     return _union(outcomes), after_all

@@ -227,7 +227,9 @@ def complete_and_bill(spark, root):
     run.tables.appointment.write.parquet(f"{out}/appointment.parquet")
     run.tables.appointment_procedure.write.parquet(f"{out}/appointment_procedure.parquet")
     run.tables.invoice.write.parquet(f"{out}/invoice.parquet")
-    run.new_items.write.parquet(f"{out}/invoice_item.parquet")
+    t = _t(spark, root)
+    t.invoice_item.write.parquet(f"{out}/invoice_item.parquet")
+    run.new_items.write.mode("append").parquet(f"{out}/invoice_item.parquet")
     run.outcomes.write.parquet(f"{out}/billing_outcome.parquet")
     return spark.read.parquet(f"{out}/billing_outcome.parquet")
 
@@ -300,7 +302,8 @@ def invoice_totals_after_item_stream(spark, root):
     t = _t(spark, root)
     out = fresh_dir(spark, "stream_items")
     item_stream.stream_invoice_items(spark, t.with_tables(invoice_item=t.invoice_item.limit(0)), root, out)
-    return item_stream.latest_snapshot(spark, out, "invoice_totals", item_stream.TOTALS)
+    return item_stream.latest_snapshot(spark, out, "invoice_totals", item_stream.TOTALS).select(
+        "invoice_id", "total", "received")
 
 
 def stream_monthly_billing(spark, root):

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clinicflow.operators.reports import monthly_billing
-from clinicflow.schema import INVOICE_ITEM, MONEY_LIMIT, TOTAL, TableSpec
+from clinicflow.schema import INVOICE_ITEM, MONEY_LIMIT, TOTAL
 from clinicflow.sources.tables import ClinicTables
 from clinicflow.streaming.state import all_batches, earlier, run_until_drained, write_batch
 from clinicflow.session import materialize
@@ -27,8 +27,11 @@ from clinicflow.session import materialize
 ITEM_OUTCOME = T.StructType([T.StructField("item_id", T.LongType()), T.StructField("outcome", T.StringType())])
 ADMITTED = T.StructType([T.StructField("item_id", T.LongType()), T.StructField("invoice_id", T.LongType()),
                          T.StructField("appointment_id", T.LongType()), T.StructField("amount", T.DecimalType(12, 2))])
-TOTALS = T.StructType([T.StructField("invoice_id", T.LongType()), T.StructField("total", TOTAL),
-                       T.StructField("received", T.LongType()), T.StructField("snapshot", T.LongType())])
+TOTALS = T.StructType([T.StructField("invoice_id", T.LongType()), T.StructField("insurer_id", T.LongType()),
+                       T.StructField("issued_on", T.DateType()), T.StructField("total", TOTAL),
+                       T.StructField("status", T.StringType()), T.StructField("received", T.LongType()),
+                       T.StructField("snapshot", T.LongType())])
+"""The invoice table with totals kept current, plus the number of admitted items per invoice."""
 SUMMARY = T.StructType([T.StructField("insurer_id", T.LongType()), T.StructField("insurer", T.StringType()),
                         T.StructField("month", T.DateType()), T.StructField("billed_appointments", T.LongType()),
                         T.StructField("billed_total", TOTAL), T.StructField("snapshot", T.LongType())])
@@ -70,11 +73,13 @@ def stream_invoice_items(spark: SparkSession, t: ClinicTables, source: str, out:
                          file_glob: str | None = None, files_per_trigger: int | None = None) -> DataFrame:
     """Admit the item feed under ``source``; returns one outcome per item_id.
 
-    After every micro-batch it writes the admitted items, a snapshot of invoice
-    totals (sum and count of admitted items for every invoice that received
-    one, else the stored total) and a snapshot of the monthly summary.
+    After every micro-batch it writes the admitted items, the invoice table
+    with updated totals (the sum of its admitted items for every invoice that
+    received one, else the stored total, with the admitted count) and the
+    monthly summary.
     """
-    stored = t.invoice.select("invoice_id", F.col("total").cast(TOTAL).alias("total"))
+    stored = t.invoice.select("invoice_id", "insurer_id", "issued_on", F.col("total").cast(TOTAL).alias("total"),
+                              "status")
     insurer_months = monthly_billing(t.with_tables(invoice_item=t.invoice_item.limit(0)))
     invoice_groups = (t.invoice.select("invoice_id", "insurer_id", F.trunc("issued_on", "month").alias("month")))
 
@@ -93,10 +98,10 @@ def stream_invoice_items(spark: SparkSession, t: ClinicTables, source: str, out:
         got = admitted.groupBy("invoice_id").agg(F.sum("amount").alias("_sum"), F.count(F.lit(1)).alias("_n"))
         # An invoice's first admitted item replaces its stored total; later ones add to it.
         totals = (prev.join(got, "invoice_id", "left")
-                  .select("invoice_id",
+                  .select("invoice_id", "insurer_id", "issued_on",
                           F.when(F.col("_n").isNull(), F.col("total"))
                            .when(F.col("received") > 0, F.col("total") + F.col("_sum"))
-                           .otherwise(F.col("_sum")).cast(TOTAL).alias("total"),
+                           .otherwise(F.col("_sum")).cast(TOTAL).alias("total"), "status",
                           (F.col("received") + F.coalesce("_n", F.lit(0))).cast("long").alias("received"),
                           F.lit(batch_id).cast("long").alias("snapshot")))
         write_batch(totals, out, "invoice_totals", batch_id)
