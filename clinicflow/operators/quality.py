@@ -35,9 +35,13 @@ def _rules_per_row(df: DataFrame, spec: TableSpec, rules: list[tuple[str, Column
               .select(F.lit(spec.name).alias("table_name"), F.explode("_failing").alias("rule"), "row_key"))
 
 
-def not_null_violations(df: DataFrame, spec: TableSpec) -> DataFrame:
+def not_null_rules(spec: TableSpec) -> list[tuple[str, Column]]:
     required = list(dict.fromkeys([*spec.key, *spec.required]))
-    return _rules_per_row(df, spec, [(f"not_null:{c}", F.col(c).isNull()) for c in required])
+    return [(f"not_null:{c}", F.col(c).isNull()) for c in required]
+
+
+def not_null_violations(df: DataFrame, spec: TableSpec) -> DataFrame:
+    return _rules_per_row(df, spec, not_null_rules(spec))
 
 
 def check_not_null(t: ClinicTables) -> DataFrame:
@@ -54,10 +58,13 @@ DOMAIN_RULES = {
 """Domain predicates that mark a bad value; a null value passes every rule (null is not true)."""
 
 
+def domain_rules(spec: TableSpec) -> list[tuple[str, Column]]:
+    return [(f"domain:{c}", F.coalesce(DOMAIN_RULES[kind](F.col(c)), F.lit(False)))
+            for c, kind in spec.domains.items()]
+
+
 def domain_violations(df: DataFrame, spec: TableSpec) -> DataFrame:
-    rules = [(f"domain:{c}", F.coalesce(DOMAIN_RULES[kind](F.col(c)), F.lit(False)))
-             for c, kind in spec.domains.items()]
-    return _rules_per_row(df, spec, rules)
+    return _rules_per_row(df, spec, domain_rules(spec))
 
 
 def check_domains(t: ClinicTables) -> DataFrame:
@@ -66,14 +73,18 @@ def check_domains(t: ClinicTables) -> DataFrame:
                    for name, spec in TABLES.items() if spec.domains])
 
 
-def width_violations(df: DataFrame, spec: TableSpec) -> DataFrame:
+def width_rules(spec: TableSpec) -> list[tuple[str, Column]]:
     """Strings over their limit (trailing spaces do not count) and money that overflows decimal(10,2)."""
     rules = [(f"width:{c}", F.coalesce(F.length(F.rtrim(F.col(c))) > n, F.lit(False)))
              for c, n in spec.widths.items()]
     rules += [(f"width:{c}", F.coalesce(F.abs(F.col(c)) > F.lit(MONEY_LIMIT).cast("decimal(10,2)"),
                                         F.lit(False)))
               for c in spec.money]
-    return _rules_per_row(df, spec, rules)
+    return rules
+
+
+def width_violations(df: DataFrame, spec: TableSpec) -> DataFrame:
+    return _rules_per_row(df, spec, width_rules(spec))
 
 
 def check_widths(t: ClinicTables) -> DataFrame:
@@ -145,5 +156,8 @@ def validate_clinic_tables(t: ClinicTables) -> DataFrame:
     slots = (check_scheduled_slots(t.appointment)
              .select(F.lit("appointment").alias("table_name"), F.lit(SCHEDULED_SLOT_RULE).alias("rule"),
                      F.col("appointment_id").cast("string").alias("row_key")))
-    return _union([check_not_null(t), check_domains(t), check_widths(t), check_unique(t),
-                   check_foreign_keys(t).select(*VIOLATION_COLUMNS), slots])
+    tables = t.as_dict()
+    # Row rules of a table (required columns, domains, widths) are evaluated in one scan of it.
+    row_rules = [_rules_per_row(tables[name], spec, not_null_rules(spec) + domain_rules(spec) + width_rules(spec))
+                 for name, spec in TABLES.items()]
+    return _union([*row_rules, check_unique(t), check_foreign_keys(t).select(*VIOLATION_COLUMNS), slots])

@@ -11,8 +11,6 @@ writes the same tables.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,30 +31,32 @@ def _narrow(name: str, df: DataFrame) -> DataFrame:
 
 
 def load_clinic_tables(spark: SparkSession, raw_root: str, out_root: str) -> DataFrame:
-    """Load, quarantine and write; returns ``(table_name, rows_read, rows_loaded, rows_quarantined)``."""
+    """Load, quarantine and write; returns ``(table_name, rows_read, rows_loaded, rows_quarantined)``.
+
+    Each table is scanned by two writes (clean rows, quarantined rows with
+    their rules), both joining the table to its small set of violating keys;
+    the counts come from the Parquet footers of the raw and written files.
+    """
     raw = read_clinic(spark, raw_root)
     violations = materialize(validate_clinic_tables(raw))
     violations.write.parquet(f"{out_root}/violations.parquet")
-    bad_keys = violations.select("table_name", "row_key").distinct().withColumn("_quarantined", F.lit(True))
+    bad_keys = violations.select("table_name", "row_key").distinct()
     stats = []
     for name, spec in TABLES.items():
-        bad = bad_keys.where(F.col("table_name") == name).select("row_key", "_quarantined")
-        # Judged once and materialised: the quarantine, the clean rows and the counts all read it.
-        flagged = materialize(raw.as_dict()[name].withColumn("row_key", row_key(spec.key))
-                              .join(bad, "row_key", "left"))
-        quarantined = flagged.where(F.col("_quarantined")).drop("_quarantined")
-        (quarantined.join(violations.where(F.col("table_name") == name).select("row_key", "rule"), "row_key")
-         .write.parquet(f"{out_root}/quarantine/{name}.parquet"))
-        clean = _narrow(name, flagged.where(F.col("_quarantined").isNull()).drop("_quarantined", "row_key"))
-        clean.write.parquet(f"{out_root}/{'staged' if name == 'invoice' else 'tables'}/{name}.parquet")
-        stats.append(flagged.agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("rows_read"),
-                                 F.count("_quarantined").alias("rows_quarantined")))
+        rows = raw.as_dict()[name].withColumn("row_key", row_key(spec.key))
+        bad = bad_keys.where(F.col("table_name") == name).select("row_key")
+        rules = violations.where(F.col("table_name") == name).select("row_key", "rule")
+        rows.join(rules, "row_key").write.parquet(f"{out_root}/quarantine/{name}.parquet")
+        clean_path = f"{out_root}/{'staged' if name == 'invoice' else 'tables'}/{name}.parquet"
+        _narrow(name, rows.join(bad, "row_key", "left_anti").drop("row_key")).write.parquet(clean_path)
+        read = raw.as_dict()[name].count()
+        loaded = spark.read.parquet(clean_path).count()
+        stats.append((name, read, loaded, read - loaded))
     clean_tables = ClinicTables(**{n: spark.read.parquet(
         f"{out_root}/{'staged' if n == 'invoice' else 'tables'}/{n}.parquet") for n in TABLES})
     recompute_invoice_totals(clean_tables).write.parquet(f"{out_root}/tables/invoice.parquet")
     final = clean_tables.with_tables(invoice=spark.read.parquet(f"{out_root}/tables/invoice.parquet"))
     refresh_summary(spark, final, f"{out_root}/monthly_billing_summary")
-    report = reduce(lambda a, b: a.unionByName(b), stats)
-    return report.select("table_name", "rows_read",
-                         (F.col("rows_read") - F.col("rows_quarantined")).alias("rows_loaded"),
-                         "rows_quarantined")
+    # Nine rows of counts, one per table.
+    return spark.createDataFrame(stats, "table_name string, rows_read bigint, rows_loaded bigint, "
+                                        "rows_quarantined bigint")

@@ -11,6 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clinicflow.schema import FEED_KEYS, FEEDS, TABLES
 
@@ -57,3 +58,41 @@ class ClinicTables:
 
 def read_clinic(spark: SparkSession, root: str) -> ClinicTables:
     return ClinicTables(**{name: read_table(spark, root, name) for name in TABLES})
+
+
+def coerce_to_layout(rows: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
+    """Cast text columns to a table's fixed layout; returns ``(typed, rejected)``.
+
+    Every column of the layout is cast with ``try_cast``: a value that is
+    present but does not parse (a malformed date, timestamp, number or an
+    overflowing amount) rejects its row, which is returned with the names of
+    the failing columns in ``bad_columns``.  A missing column is added as
+    nulls, so defaults can be applied afterwards.
+    """
+    spec = TABLES[name]
+    cols, failures = [], []
+    for f in spec.schema.fields:
+        if f.name in rows.columns:
+            raw = F.col(f.name)
+            value = raw.try_cast(f.dataType)
+            failures.append(F.when(raw.isNotNull() & value.isNull(), F.lit(f.name)))
+        else:
+            value = F.lit(None).cast(f.dataType)
+        cols.append(value.alias(f.name))
+    checked = rows.select(*cols, F.array_compact(F.array(*failures)).alias("bad_columns")) if failures else \
+        rows.select(*cols, F.array().cast("array<string>").alias("bad_columns"))
+    typed = checked.where(F.size("bad_columns") == 0).drop("bad_columns")
+    rejected = checked.where(F.size("bad_columns") > 0)
+    return typed, rejected
+
+
+def read_text_export(spark: SparkSession, path: str, name: str, fmt: str = "csv",
+                     options: dict[str, str] | None = None) -> tuple[DataFrame, DataFrame]:
+    """Read a CSV or JSON export of a clinic table as text and coerce it to the fixed layout."""
+    reader = spark.read.options(**({"header": "true"} if fmt == "csv" else {}), **(options or {}))
+    if fmt == "csv":
+        rows = reader.schema(", ".join(f"{c} string" for c in TABLES[name].columns)).csv(path)
+    else:
+        rows = reader.json(path)
+        rows = rows.select(*[F.col(c).cast("string").alias(c) for c in rows.columns])
+    return coerce_to_layout(rows, name)

@@ -211,3 +211,16 @@ def test_defaults_fill_only_omitted(spark):
     inv = spark.createDataFrame([(1, 1, None)], "invoice_id bigint, insurer_id bigint, status string")
     got = changes.apply_defaults(inv, INVOICE, AS_OF).collect()[0]
     assert (got.issued_on, got.total, got.status) == (dt.date(2026, 3, 25), Decimal("0.00"), None)
+
+
+def test_text_export_is_coerced_and_bad_casts_rejected(spark, tmp_path):
+    from clinicflow.sources.tables import read_text_export
+    # Made-up export rows: the second has a malformed time, the third a non-numeric id.
+    path = tmp_path / "appointment.csv"
+    path.write_text("appointment_id,patient_id,doctor_id,starts_at,status,note\n"
+                    "1,1,1,2026-03-26 10:00:00,SCHEDULED,\n"
+                    "2,1,1,26/03/2026 10h,SCHEDULED,late\n"
+                    "x3,1,1,2026-03-26 11:00:00,,\n")
+    typed, rejected = read_text_export(spark, str(path), "appointment")
+    assert [(r.appointment_id, r.starts_at) for r in typed.collect()] == [(1, ts("2026-03-26 10:00:00"))]
+    assert sorted(tuple(r.bad_columns) for r in rejected.collect()) == [("appointment_id",), ("starts_at",)]
