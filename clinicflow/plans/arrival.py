@@ -5,7 +5,8 @@ the batches run in date order, each against the tables left by the batches
 before it.  The checks that depend only on the starting tables are
 evaluated once for the whole feed; each batch then applies the rules that
 depend on earlier batches (slots already won, visits already completed,
-invoices already opened, ids already used) to its own rows.  The state
+invoices already opened, ids already used) to its own rows, read from a
+staging table partitioned by receive date.  The state
 carried from batch to batch is what the earlier batches changed (new
 visits, completions, lines, items and the invoice table), materialised with
 ``checkpoint()`` after every batch so lineage stays one batch deep.
@@ -21,7 +22,16 @@ from pyspark.sql import functions as F
 from clinicflow.operators import billing, booking
 from clinicflow.operators.changes import next_id_base, update_where, upsert
 from clinicflow.sources.tables import ClinicTables
-from clinicflow.session import materialize
+from clinicflow.session import fresh_dir, materialize
+
+
+def _staged_by_day(decided: DataFrame) -> DataFrame:
+    """Write the decisions to the shared folder partitioned by receive date and read them back, so
+    each batch scans only its own day's files (partition pruning) instead of the whole feed."""
+    spark = decided.sparkSession
+    path = fresh_dir(spark, "decisions")
+    decided.write.partitionBy("batch_day").parquet(path)
+    return spark.read.schema(decided.schema).parquet(path)
 
 
 def _batch_days(decided: DataFrame) -> list[tuple]:
@@ -42,7 +52,7 @@ def book_in_arrival_batches(t: ClinicTables, requests: DataFrame, as_of: str) ->
     whatever earlier batches did, so only the others go through the batches.
     """
     dated = requests.withColumn("batch_day", F.to_date("received_at"))
-    decided = materialize(booking.decide(t, dated, as_of))
+    decided = _staged_by_day(booking.decide(t, dated, as_of))
     final = decided.where(F.col("failure").isNotNull()).select(
         "seq", "batch_day", F.col("failure").alias("outcome"), F.lit(None).cast("bigint").alias("appointment_id"))
     contenders = decided.where(F.col("failure").isNull())
@@ -65,7 +75,7 @@ def book_in_arrival_batches(t: ClinicTables, requests: DataFrame, as_of: str) ->
 def bill_in_arrival_batches(t: ClinicTables, requests: DataFrame, as_of: str) -> tuple[DataFrame, ClinicTables]:
     """Outcomes ``(seq, batch_day, appointment_id, outcome)`` and the tables after the last batch."""
     dated = requests.withColumn("batch_day", F.to_date("received_at"))
-    decided = materialize(billing.decide(t, dated))
+    decided = _staged_by_day(billing.decide(t, dated))
     # A request whose visit cannot be completed at the start keeps that outcome in every batch; the
     # others can still lose their visit to an earlier request, so they go through the batches.
     visit_final = ["MISSING_FIELD", "UNKNOWN_APPOINTMENT", "ALREADY_COMPLETED", "CANCELLED", "ALREADY_BILLED"]
