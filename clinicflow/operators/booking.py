@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -114,6 +115,9 @@ def settle(decided: DataFrame, won: DataFrame | None, base: int, max_rows: int |
                   F.col("failure"),
                   F.when(F.col("seq") == F.col("_winner"), F.lit("ACCEPTED")).otherwise(F.lit("SLOT_TAKEN"))))
               .drop("_winner"))
+    # Both branches of the union below read the decisions: with a known bound they are only cached
+    # until the checkpoint of the union is written, otherwise they are checkpointed for the id sampling.
+    kept = judged.persist(StorageLevel.MEMORY_AND_DISK) if max_rows is not None else None
     if max_rows is None:
         judged = materialize(judged)
     accepted = assign_dense_ids(judged.where(F.col("outcome") == "ACCEPTED"), "seq", "appointment_id", base,
@@ -121,6 +125,8 @@ def settle(decided: DataFrame, won: DataFrame | None, base: int, max_rows: int |
     decided_all = materialize(judged.where(F.col("outcome") != "ACCEPTED")
                               .withColumn("appointment_id", F.lit(None).cast("bigint"))
                               .unionByName(accepted))
+    if kept is not None:
+        kept.unpersist()
     outcomes = decided_all.select(*OUTCOME_COLUMNS)
     new_visits = (decided_all.where(F.col("outcome") == "ACCEPTED")
                   .select("appointment_id", "patient_id", "doctor_id", "starts_at",

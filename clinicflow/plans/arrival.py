@@ -94,7 +94,9 @@ def bill_in_arrival_batches(t: ClinicTables, requests: DataFrame, as_of: str) ->
         judged = materialize(billing.settle(batch, completed))
         accepted = judged.where(F.col("outcome") == "ACCEPTED")
         chosen = materialize(billing.find_or_open_invoices(invoice, accepted, as_of, invoice_base, size))
-        items = materialize(billing.number_items(accepted, chosen, item_base, size))
+        # Items read only checkpointed frames (the batch decisions and the chosen invoices), so they
+        # need no checkpoint of their own.
+        items = billing.number_items(accepted, chosen, item_base, size)
         item_base += items.count()
         # The invoice table carried to the next batch: invoices opened so far are pending this month,
         # so later batches reuse them.  Totals are re-summed once, after the last batch.
