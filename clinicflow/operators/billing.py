@@ -174,15 +174,20 @@ def settle(decided: DataFrame, completed_before: DataFrame | None = None) -> Dat
     return judged.join(winners, "appointment_id", "left").withColumn("outcome", outcome).drop("_winner")
 
 
+def open_invoices(invoice: DataFrame, as_of: str) -> DataFrame:
+    """The invoices that can receive new items: pending and issued in the month of ``as_of``."""
+    month = F.trunc(as_of_date(as_of), "month")
+    return invoice.where((F.col("status") == "PENDING") & (F.trunc("issued_on", "month") == month))
+
+
 def find_or_open_invoices(invoice: DataFrame, accepted: DataFrame, as_of: str, base: int | None = None,
                           max_rows: int | None = None) -> DataFrame:
     """Per insurer billed by ``accepted``: the highest pending invoice issued in the month of
     ``as_of`` (``is_new`` false), or a new invoice numbered above the largest id, ordered by
-    the insurer's lowest accepted seq."""
-    month = F.trunc(as_of_date(as_of), "month")
+    the insurer's lowest accepted seq.  ``invoice`` may be the whole table or any part of it
+    that holds its open invoices; ``base`` is then required."""
     billed = accepted.groupBy("insurer_id").agg(F.min("seq").alias("_first_seq"))
-    open_now = (invoice.where((F.col("status") == "PENDING") & (F.trunc("issued_on", "month") == month))
-                .groupBy("insurer_id").agg(F.max("invoice_id").alias("_open_id")))
+    open_now = open_invoices(invoice, as_of).groupBy("insurer_id").agg(F.max("invoice_id").alias("_open_id"))
     chosen = billed.join(open_now, "insurer_id", "left")
     if base is None:
         base = next_id_base(invoice, "invoice_id")

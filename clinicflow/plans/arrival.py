@@ -84,6 +84,9 @@ def bill_in_arrival_batches(t: ClinicTables, requests: DataFrame, as_of: str) ->
     decided = decided.where(~F.coalesce(F.col("failure").isin(visit_final), F.lit(False)))
     invoice = t.invoice
     invoice_base = next_id_base(t.invoice, "invoice_id")
+    # Only pending invoices of the reference month can receive items, and every invoice a batch opens
+    # is one of them, so they are selected from the invoice table once and carried on their own.
+    receiving = materialize(billing.open_invoices(t.invoice, as_of))
     item_base = next_id_base(t.invoice_item, "item_id")
     completed = None
     items_so_far = None
@@ -93,14 +96,16 @@ def bill_in_arrival_batches(t: ClinicTables, requests: DataFrame, as_of: str) ->
         batch = decided.where(F.col("batch_day") == F.lit(day))
         judged = materialize(billing.settle(batch, completed))
         accepted = judged.where(F.col("outcome") == "ACCEPTED")
-        chosen = materialize(billing.find_or_open_invoices(invoice, accepted, as_of, invoice_base, size))
+        chosen = materialize(billing.find_or_open_invoices(receiving, accepted, as_of, invoice_base, size))
         # Items read only checkpointed frames (the batch decisions and the chosen invoices), so they
         # need no checkpoint of their own.
         items = billing.number_items(accepted, chosen, item_base, size)
         item_base += items.count()
         # The invoice table carried to the next batch: invoices opened so far are pending this month,
         # so later batches reuse them.  Totals are re-summed once, after the last batch.
-        invoice = invoice.unionByName(billing.opened_invoices(chosen, as_of))
+        opened = billing.opened_invoices(chosen, as_of)
+        invoice = invoice.unionByName(opened)
+        receiving = receiving.unionByName(opened)
         invoice_base = max(invoice_base, next_id_base(chosen.where(F.col("is_new")), "invoice_id"))
         done = accepted.select("appointment_id")
         completed = done if completed is None else completed.unionByName(done)
