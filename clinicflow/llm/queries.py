@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinicflow.llm import exact_dedup, packing, secret_scan, token_archive, token_counts
+from clinicflow.llm import decontamination, exact_dedup, packing, quality, secret_scan, token_archive, token_counts, toxicity
 from clinicflow.llm.text import read_table, tokenizer_path
 from clinicflow.session import fresh_dir
 
@@ -44,3 +44,24 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 4096 tokens."""
     pieces = packing.pack(read_table(spark, folder, "documents"), tokenizer_path("word_bpe_49k.json"), end_id=END_ID)
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that contain a benchmark item, one row for each of both."""
+    return decontamination.find_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected quality grade of each document, and whether it is good enough to keep."""
+    docs = read_table(spark, folder, "documents")
+    model = quality.train(docs, read_table(spark, folder, "labels"), "quality")
+    return quality.grade(docs.select("doc_id", "text"), model, least_grade=1).drop("text")
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of each document; a fifth of the documents, by a checksum of their id, is never learned from."""
+    docs = read_table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    model = toxicity.train(docs, read_table(spark, folder, "labels").where(~held_out), "toxic")
+    return toxicity.score(docs, model).select(
+        "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))

@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import functools
+import os
 
 import numpy as np
 from tokenizers import Tokenizer
 
 from clinicflow.llm.text import CHUNKS
 
-MEMO_WORDS = 1_000_000
-"""Words a worker remembers before it starts afresh; bounds its memory to about 150 MB."""
+MEMO_WORDS = 2_000_000
+"""Words a worker remembers before it starts afresh; bounds its memory to about 400 MB."""
 
 
 class TokenIds:
@@ -23,21 +24,32 @@ class TokenIds:
     """
 
     def __init__(self, path: str) -> None:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker for each core already
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self._memo: dict[str, bytes] = {}
 
+    def _learn(self, new: set[str]) -> None:
+        """Remember words; a comma or full stop after a letter is a token of its own, so one entry serves both forms."""
+        memo = self._memo
+        ended = {c for c in new if c[-1] in ",." and c[-2:-1].isalpha()}
+        words = [c for c in (new - ended) | {c[:-1] for c in ended} | {",", "."} if c not in memo]
+        for word, found in zip(words, self.tokenizer.encode_batch_fast(words, add_special_tokens=False), strict=True):
+            memo[word] = np.array(found.ids, "<u4").tobytes()
+        for word in ended:
+            memo[word] = memo[word[:-1]] + memo[word[-1]]
+
     def encode(self, text: str) -> bytes:
         """The ids as little-endian unsigned 32-bit integers."""
         memo = self._memo
         chunks = CHUNKS.findall(text)
-        new = list({c for c in chunks if c not in memo})
+        new = {c for c in chunks if c not in memo}
         if len(memo) + len(new) > MEMO_WORDS:
             memo.clear()
-            new = list(set(chunks))
-        for chunk, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            memo[chunk] = np.array(found.ids, "<u4").tobytes()
+            new = set(chunks)
+        if new:
+            self._learn(new)
         return b"".join(map(memo.__getitem__, chunks))
 
 
