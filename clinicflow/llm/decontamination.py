@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clinicflow.llm.text import whole_text
+from clinicflow.llm.text import whole_text, window_hashes
 
 WINDOW, SHORTEST = 13, 5
 """Words per window; shorter items have windows of all words but one, and those below the shortest never match."""
@@ -59,16 +59,6 @@ def template(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.where(kind > 0, kind.astype(np.uint64), value), kind, value
 
 
-def window_hashes(words: np.ndarray, size: int) -> np.ndarray:
-    """A 64-bit hash of each ``size`` consecutive words."""
-    count = max(0, len(words) - size + 1)
-    total = np.zeros(count, np.uint64)
-    for k in range(size):
-        total = (total + words[k:k + count]) * np.uint64(0x9E3779B97F4A7C15)
-        total ^= total >> np.uint64(29)
-    return total
-
-
 def _windows(rows: DataFrame, sizes: list[int], wanted: np.ndarray | None, kind: str) -> DataFrame:
     """Template windows of each text with where they start and what their placeholders hold."""
 

@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinicflow.llm import decontamination, exact_dedup, packing, quality, secret_scan, token_archive, token_counts, toxicity
+from clinicflow.llm import (
+    decontamination,
+    exact_dedup,
+    jaccard_join,
+    packing,
+    quality,
+    secret_scan,
+    substring_dedup,
+    token_archive,
+    token_counts,
+    toxicity,
+)
 from clinicflow.llm.text import read_table, tokenizer_path
 from clinicflow.session import fresh_dir
 
@@ -65,3 +76,14 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     model = toxicity.train(docs, read_table(spark, folder, "labels").where(~held_out), "toxic")
     return toxicity.score(docs, model).select(
         "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near copies that each document belongs to."""
+    return jaccard_join.similar_documents(read_table(spark, folder, "documents"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document repeat passages of earlier ones, and a digest of what is left."""
+    return substring_dedup.remove_repeats(read_table(spark, folder, "documents")).select(
+        "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))

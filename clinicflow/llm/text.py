@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import re
 
+import numpy as np
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,3 +29,18 @@ def whole_text(docs: DataFrame, column: str = "text") -> Column:
 def tokenizer_path(name: str, folder: str | None = None) -> str:
     """A vocabulary file below ``folder``, by default the one that TOKENIZER_DIR names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
+def word_hashes(words: list[bytes]) -> np.ndarray:
+    """A 64-bit hash of each word."""
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+
+
+def window_hashes(words: np.ndarray, size: int) -> np.ndarray:
+    """A 64-bit hash of each ``size`` consecutive words."""
+    count = max(0, len(words) - size + 1)
+    total = np.zeros(count, np.uint64)
+    for k in range(size):
+        total = (total + words[k:k + count]) * np.uint64(0x9E3779B97F4A7C15)
+        total ^= total >> np.uint64(29)
+    return total
