@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clinicflow.llm.text import whole_text, window_hashes
+from clinicflow.llm.text import kept_in_worker, whole_text, window_hashes
 
 WINDOW, SHORTEST = 13, 5
 """Words per window; shorter items have windows of all words but one, and those below the shortest never match."""
@@ -43,14 +43,12 @@ class _Words(dict):
         return found
 
 
-_words = _Words()
-
-
 def template(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For each word its hash in the template, its kind of placeholder or 0, and the hash of its own value."""
-    if len(_words) > 1_000_000:
-        _words.clear()
-    known = list(map(_words.__getitem__, words))
+    memo = kept_in_worker(_Words)
+    if len(memo) > 1_000_000:
+        memo.clear()
+    known = list(map(memo.__getitem__, words))
     value = np.fromiter((x[0] for x in known), np.uint64, len(known))
     flags = np.fromiter((x[1] for x in known), np.uint8, len(known))
     before = np.concatenate([[_ENDS], flags[:-1]]) if len(flags) else flags

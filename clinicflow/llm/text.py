@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import functools
 import os
 import re
+from collections.abc import Callable
+from typing import Any
 
 import numpy as np
 import xxhash
@@ -31,6 +34,15 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+@functools.lru_cache(maxsize=1)
+def kept_in_worker(make: Callable, *arguments: str) -> Any:
+    """What ``make`` returns, kept from task to task of a Python worker until another operator keeps something.
+
+    Operators remember words this way; one at a time may do so, or their memories would add up.
+    """
+    return make(*arguments)
+
+
 def word_hashes(words: list[bytes]) -> np.ndarray:
     """A 64-bit hash of each word."""
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))

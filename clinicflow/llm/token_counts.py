@@ -8,7 +8,6 @@ neighbour pairs are pushed.
 
 from __future__ import annotations
 
-import functools
 import json
 import re
 from collections.abc import Iterator
@@ -19,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from clinicflow.llm.text import CHUNKS, whole_text
+from clinicflow.llm.text import CHUNKS, kept_in_worker, whole_text
 
 MEMO_WORDS = 1_000_000
 """Words a worker remembers before it starts afresh."""
@@ -109,11 +108,6 @@ class MergeCounter:
         return sum(map(memo.__getitem__, chunks))
 
 
-@functools.cache
-def merge_counter(path: str) -> MergeCounter:
-    return MergeCounter(path)
-
-
 def count_tokens(docs: DataFrame, tokenizer: str, limit: int = 2048, id_column: str = "doc_id",
                  text_column: str = "text") -> DataFrame:
     """Bytes and tokens of each document, and whether its tokens exceed ``limit``.
@@ -124,7 +118,7 @@ def count_tokens(docs: DataFrame, tokenizer: str, limit: int = 2048, id_column:
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = merge_counter(tokenizer)
+        counter = kept_in_worker(MergeCounter, tokenizer)
         for batch in batches:
             tokens = [counter.count(text.as_py()) for text in batch["text"]]
             yield pa.RecordBatch.from_arrays([batch["id"], batch["n_bytes"], pa.array(tokens, pa.int64())],

@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-import functools
 import os
 
 import numpy as np
 from tokenizers import Tokenizer
 
-from clinicflow.llm.text import CHUNKS
+from clinicflow.llm.text import CHUNKS, kept_in_worker
 
-MEMO_WORDS = 2_000_000
-"""Words a worker remembers before it starts afresh; bounds its memory to about 400 MB."""
+MEMO_WORDS = 1_500_000
+"""Words a worker remembers before it starts afresh; bounds its memory to about 300 MB."""
 
 
 class TokenIds:
@@ -53,7 +52,6 @@ class TokenIds:
         return b"".join(map(memo.__getitem__, chunks))
 
 
-@functools.cache
 def token_ids(path: str) -> TokenIds:
     """One encoder per file and Python worker, kept from task to task."""
-    return TokenIds(path)
+    return kept_in_worker(TokenIds, path)
