@@ -18,17 +18,22 @@ MAX_PROCEDURES = 3
 
 ELEMENT_FIELDS = "struct<procedure_id:string,quantity:string>"
 
-INT_TEXT = r"^[+-]?[0-9]+$"
+INT_TEXT = r"^[+-]?[0-9]+\z"
 
 
-def array_length(payload: Column) -> Column:
-    """Number of elements, or null when the payload is null, not valid JSON or not an array."""
-    return F.json_array_length(payload)
+def elements(payload: Column) -> Column:
+    """The array elements as JSON text, in array order; null when the payload is null, not valid JSON or not an array.
+
+    The payload is read as the only element of another array, so that text after it is an error.
+    """
+    around = F.from_json(F.concat(F.lit("["), payload, F.lit("]")), "array<array<string>>", {"allowSingleQuotes": "false"})
+    return F.when(F.size(around) == 1, around[0])
 
 
-def elements(payload: Column) -> Column:
-    """The array elements as JSON text, in array order."""
-    return F.from_json(payload, "array<string>")
+def array_length(payload: Column) -> Column:
+    """Number of elements, or null when the payload is null, not valid JSON or not an array."""
+    found = elements(payload)
+    return F.when(found.isNotNull(), F.size(found))
 
 
 def int_value(text: Column) -> Column:

@@ -36,7 +36,6 @@ from clinicflow.functions.calendar import as_of_date
 from clinicflow.functions.payload import MAX_PROCEDURES, array_length, parsed_elements
 from clinicflow.operators.changes import assign_dense_ids, next_id_base, update_where, upsert
 from clinicflow.operators.coverage import resolve_coverage
-from clinicflow.operators.sizing import small_table
 from clinicflow.schema import MONEY, MONEY_LIMIT, TOTAL
 from clinicflow.session import materialize
 from clinicflow.sources.tables import ClinicTables
@@ -93,7 +92,7 @@ def _priced(df: DataFrame, price_list: DataFrame, with_parse_checks: bool) -> Da
     keeps a running total in exact decimals; the first element that fails gives
     the failure.
     """
-    prices = small_table(price_list.select("procedure_id", "price"))
+    prices = price_list.select("procedure_id", "price")
     out = df
     running = None
     failures = []

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clinicflow.operators.coverage import resolve_coverage, visits_without_coverage
-from clinicflow.operators.sizing import small_table
 from clinicflow.schema import TOTAL
 from clinicflow.sources.tables import ClinicTables
 
@@ -112,7 +111,7 @@ def monthly_billing(t: ClinicTables, approximate: bool = False, relative_error:
     rows are also split by invoice status (as stored), so paid, pending and
     cancelled revenue can be told apart.
     """
-    insurers = small_table(t.insurer.select("insurer_id", F.col("name").alias("insurer")))
+    insurers = t.insurer.select("insurer_id", F.col("name").alias("insurer"))
     extra = ["status"] if by_status else []
     invoices = (t.invoice.select("invoice_id", "insurer_id", F.trunc("issued_on", "month").alias("month"), *extra)
                 .join(insurers.select("insurer_id"), "insurer_id", "left_semi"))

@@ -11,6 +11,7 @@ from __future__ import annotations
 import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,7 +29,9 @@ def _log_path(store: str) -> str:
 def current_version(spark: SparkSession, store: str) -> str | None:
     try:
         log = spark.read.schema("version string, written_at bigint").parquet(_log_path(store))
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     row = log.orderBy(F.col("written_at").desc(), F.col("version").desc()).select("version").first()
     return None if row is None else row[0]

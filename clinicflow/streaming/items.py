@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from clinicflow.operators.reports import monthly_billing
 from clinicflow.schema import INVOICE_ITEM, MONEY_LIMIT, TOTAL
 from clinicflow.sources.tables import ClinicTables
-from clinicflow.streaming.state import all_batches, earlier, run_until_drained, write_batch
+from clinicflow.streaming.state import all_batches, earlier, one_dataset, read_landing, run_until_drained, write_batch
 from clinicflow.session import materialize
 
 ITEM_OUTCOME = T.StructType([T.StructField("item_id", T.LongType()), T.StructField("outcome", T.StringType())])
@@ -63,10 +63,7 @@ def judge_items(t: ClinicTables, items: DataFrame, admitted_before: DataFrame) -
 
 def item_stream(spark: SparkSession, source: str, file_glob: str | None = None,
                 files_per_trigger: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(INVOICE_ITEM.schema).option("pathGlobFilter", file_glob or "invoice_item.parquet")
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(source)
+    return read_landing(spark, source, INVOICE_ITEM.schema, file_glob or one_dataset("invoice_item"), files_per_trigger)
 
 
 def stream_invoice_items(spark: SparkSession, t: ClinicTables, source: str, out: str,

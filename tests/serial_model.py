@@ -12,7 +12,7 @@ import json
 import re
 from decimal import Decimal
 
-INT_TEXT = re.compile(r"^[+-]?[0-9]+$")
+INT_TEXT = re.compile(r"^[+-]?[0-9]+\Z")
 LIMIT = Decimal("99999999.99")
 CEILING = Decimal("100000000")
 INT_MIN, INT_MAX = -2**31, 2**31 - 1

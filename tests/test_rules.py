@@ -1,4 +1,4 @@
-"""Rule boundaries and the golden scenario on a made-up three-patient clinic."""
+"""Rule boundaries, booking and billing on a small made-up clinic."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from clinicflow.operators import billing, booking, changes, coverage, quality, reports
 from clinicflow.schema import APPOINTMENT, INVOICE
-from tests.golden import AS_OF, billings, bookings, clinic, ts
+from tests.small_clinic import AS_OF, billings, bookings, clinic, ts
 
 
 def outcomes(run, key="seq", col="outcome"):
@@ -19,20 +19,20 @@ def outcomes(run, key="seq", col="outcome"):
 def test_recompute_totals(spark):
     t = clinic(spark)
     got = {r.invoice_id: r.total for r in reports.recompute_invoice_totals(t).collect()}
-    assert got == {1: Decimal("180.00"), 2: Decimal("0.00")}
+    assert got == {71: Decimal("264.50"), 72: Decimal("0.00")}
 
 
 def test_completed_by_insurer_repeats_per_card(spark):
     t = clinic(spark)
-    assert [r.appointment_id for r in reports.completed_by_insurer(t, 1).collect()] == [1]
-    t2 = clinic(spark, coverage=[*t.coverage.collect(), (4, 1, 1, "C4", None)])
-    assert [r.appointment_id for r in reports.completed_by_insurer(t2, 1).collect()] == [1, 1]
+    assert [r.appointment_id for r in reports.completed_by_insurer(t, 31).collect()] == [51]
+    t2 = clinic(spark, coverage=[*t.coverage.collect(), (44, 12, 31, "k-4", None)])
+    assert [r.appointment_id for r in reports.completed_by_insurer(t2, 31).collect()] == [51, 51]
 
 
 def test_appointments_on_date_all_statuses(spark):
     t = clinic(spark)
-    assert reports.appointments_on_date(t, "2026-03-25").count() == 3
-    assert reports.appointments_on_date(t, "2026-03-25", "SCHEDULED").count() == 2
+    assert reports.appointments_on_date(t, "2026-02-10").count() == 2
+    assert reports.appointments_on_date(t, "2026-02-10", "COMPLETED").count() == 1
 
 
 def test_calendar_boundaries(spark):
@@ -45,31 +45,21 @@ def test_calendar_boundaries(spark):
                    7: "NOT_IN_FUTURE", 8: "WEEKEND", 9: "MISSING_FIELD"}
 
 
-def test_booking_golden_and_slot_rules(spark):
-    t = clinic(spark)
-    reqs = bookings(spark, [(10, 1, 2, "2026-12-01 10:30:00"),
-                            (20, 99, 1, "2026-03-26 10:00:00"), (21, 1, 1, "2026-03-26 10:00:00"),
-                            (22, 2, 1, "2026-03-26 10:00:00"),
-                            (30, 3, 1, "2026-03-26 11:00:00"), (31, 3, 2, "2026-03-26 11:00:00"),
-                            (40, 1, 9, "2026-03-26 12:00:00"), (41, 1, 2, "2026-03-25 09:00:00")])
-    run = booking.book_appointments(t, reqs, AS_OF)
-    got = {r.seq: (r.outcome, r.appointment_id) for r in run.outcomes.collect()}
-    assert got == {10: ("ACCEPTED", 4), 20: ("UNKNOWN_PATIENT", None), 21: ("ACCEPTED", 5),
-                   22: ("SLOT_TAKEN", None), 30: ("ACCEPTED", 6), 31: ("ACCEPTED", 7),
-                   40: ("UNKNOWN_DOCTOR", None), 41: ("NOT_IN_FUTURE", None)}
+def test_bookings_take_free_slots_in_order(spark):
+    slot = "2026-04-07 08:30:00"
+    requests = bookings(spark, [(5, 14, 23, "2026-05-04 15:00:00"), (6, 77, 21, slot), (7, 11, 21, slot), (8, 12, 21, slot),
+                                (9, 12, 22, slot), (12, 13, 28, slot), (13, 13, 22, "2026-03-20 07:30:00"),
+                                (14, 12, 23, "2026-04-02 16:00:00")])
+    run = booking.book_appointments(clinic(spark), requests, AS_OF)
+    assert {r.seq: (r.outcome, r.appointment_id) for r in run.outcomes.collect()} == {
+        5: ("ACCEPTED", 55), 6: ("UNKNOWN_PATIENT", None), 7: ("ACCEPTED", 56), 8: ("SLOT_TAKEN", None),
+        9: ("ACCEPTED", 57), 12: ("UNKNOWN_DOCTOR", None), 13: ("NOT_IN_FUTURE", None), 14: ("SLOT_TAKEN", None)}
     assert run.tables.appointment.count() == 7
-    slot = bookings(spark, [(1, 1, 2, "2026-03-25 09:00:00")])
-    held = booking.book_appointments(clinic(spark, appointment=[(2, 2, 2, ts("2026-03-27 09:00:00"), "SCHEDULED",
-                                                                 None)]),
-                                     bookings(spark, [(1, 1, 2, "2026-03-27 09:00:00"),
-                                                      (2, 1, 2, "2026-03-27 09:00:30")]), AS_OF)
-    assert outcomes(held.outcomes) == {1: "SLOT_TAKEN", 2: "ACCEPTED"}
-    assert slot.count() == 1
 
 
 def test_first_id_on_empty_table_is_two(spark):
     t = clinic(spark, appointment=[])
-    run = booking.book_appointments(t, bookings(spark, [(1, 1, 1, "2026-03-26 08:00:00")]), AS_OF)
+    run = booking.book_appointments(t, bookings(spark, [(1, 11, 21, "2026-03-26 08:00:00")]), AS_OF)
     assert [r.appointment_id for r in run.outcomes.collect()] == [2]
 
 
@@ -86,12 +76,15 @@ def test_parse_and_price_edges(spark):
                             (7, 2, '[{"procedure_id": 1, "quantity": 0}]'),
                             (8, 2, '[{"procedure_id": 1, "procedure_id": 3, "quantity": "2"}]'),
                             (9, 2, '[{"procedure_id": true}]'), (10, 2, '[{"quantity": 99999999999}]'),
-                            (11, 2, '[{"procedure_id": 1, "quantity": 3')])
+                            (11, 2, '[{"procedure_id": 1, "quantity": 3'), (12, 2, "[{'procedure_id': 1}]"),
+                            (13, 2, '[{"procedure_id": 1}] x'), (14, 2, '[{"procedure_id": "12\\n"}]'),
+                            (15, 2, '[{"procedure_id": 1}], [{"procedure_id": 1}]')])
     parsed = {(r.seq, r.position): (r.procedure_id, r.quantity, r.element_outcome)
               for r in billing.parse_procedures(reqs).collect()}
     assert parsed == {(4, 1): (None, 1, "MISSING_PROCEDURE_ID"), (5, 1): (None, 1, "BAD_NUMBER"),
                       (6, 1): (2, 1, "OK"), (7, 1): (1, 0, "BAD_QUANTITY"), (8, 1): (3, 2, "OK"),
-                      (9, 1): (None, 1, "BAD_NUMBER"), (10, 1): (None, None, "BAD_NUMBER")}
+                      (9, 1): (None, 1, "BAD_NUMBER"), (10, 1): (None, None, "BAD_NUMBER"),
+                      (14, 1): (None, 1, "BAD_NUMBER")}
     t = clinic(spark, price_list=[(1, "a", Decimal("100.00")), (2, "b", None), (3, "c", Decimal("99999999.00")),
                                   (4, "big", Decimal("123456789.00"))])
     priced = billing.price_procedures(
@@ -115,48 +108,49 @@ def test_coverage_choice(spark):
     assert got == {1: 10, 2: None, 3: 13, 4: 15}
 
 
-def test_billing_golden_step(spark):
-    t = clinic(spark)
-    run = billing.complete_and_bill(t, billings(spark, [(1, 2, '[{"procedure_id": 1}, {"procedure_id": 2}]'),
-                                                        (2, 2, "[]"), (3, 1, '[{"procedure_id": 1}]'),
-                                                        (4, None, "[]"), (5, 99, "[]")]), AS_OF)
-    assert outcomes(run.outcomes) == {1: "ACCEPTED", 2: "ALREADY_COMPLETED", 3: "ALREADY_COMPLETED",
-                                      4: "MISSING_FIELD", 5: "UNKNOWN_APPOINTMENT"}
-    assert [(r.item_id, r.invoice_id, r.appointment_id, r.amount) for r in run.new_items.collect()] == [
-        (2, 1, 2, Decimal("300.00"))]
-    assert {r.invoice_id: r.total for r in run.tables.invoice.collect()} == {1: Decimal("480.00"),
-                                                                            2: Decimal("0.00")}
-    assert {r.appointment_id: r.status for r in run.tables.appointment.collect()}[2] == "COMPLETED"
-    assert sorted((r.appointment_id, r.procedure_id, r.quantity)
-                  for r in run.tables.appointment_procedure.collect()) == [(1, 1, 1), (1, 3, 1), (2, 1, 1), (2, 2, 1)]
-    summary = {(r.insurer_id, r.month): (r.billed_appointments, r.billed_total)
-               for r in reports.monthly_billing(run.tables).collect()}
-    assert summary == {(1, dt.date(2026, 3, 1)): (2, Decimal("480.00")), (2, dt.date(2026, 3, 1)): (0, Decimal("0.00"))}
+def test_billing_completes_visits_and_opens_invoices(spark):
+    requests = billings(spark, [(3, 52, '[{"procedure_id": 61, "quantity": 2}, {"procedure_id": 63}]'),
+                                (4, 52, '[{"procedure_id": 61}]'), (5, 53, '[{"procedure_id": 62}]'),
+                                (6, 51, '[{"procedure_id": 62}]'), (7, None, "[]"), (8, 500, "[]")])
+    run = billing.complete_and_bill(clinic(spark), requests, AS_OF)
+    assert outcomes(run.outcomes) == {3: "ACCEPTED", 4: "ALREADY_COMPLETED", 5: "ACCEPTED", 6: "ALREADY_COMPLETED",
+                                      7: "MISSING_FIELD", 8: "UNKNOWN_APPOINTMENT"}
+    assert sorted((r.item_id, r.invoice_id, r.appointment_id, r.amount) for r in run.new_items.collect()) == [
+        (82, 72, 52, Decimal("118.00")), (83, 73, 53, Decimal("132.25"))]
+    assert {r.invoice_id: r.total for r in run.tables.invoice.collect()} == {
+        71: Decimal("0.00"), 72: Decimal("118.00"), 73: Decimal("132.25")}
+    assert {r.appointment_id: r.status for r in run.tables.appointment.collect()} == {
+        51: "COMPLETED", 52: "COMPLETED", 53: "COMPLETED", 54: "CANCELLED"}
+    assert sorted(tuple(r) for r in run.tables.appointment_procedure.collect()) == [
+        (51, 62, 2), (52, 61, 2), (52, 63, 1), (53, 62, 1)]
+    assert {(r.insurer_id, r.month.month): (r.billed_appointments, r.billed_total)
+            for r in reports.monthly_billing(run.tables).collect()} == {
+        (31, 2): (1, Decimal("264.50")), (31, 3): (1, Decimal("132.25")), (32, 3): (1, Decimal("118.00"))}
 
 
 def test_invoice_choice_and_repeated_procedure(spark):
     day = dt.date(2026, 3, 2)
-    t = clinic(spark, invoice=[(5, 1, day, Decimal("0"), "PENDING"), (7, 1, day, Decimal("0"), "PENDING"),
-                               (8, 2, day, Decimal("0"), "PAID")],
-               appointment=[(2, 2, 2, ts("2026-03-25 09:00:00"), "SCHEDULED", None),
-                            (3, 3, 1, ts("2026-03-25 10:00:00"), "SCHEDULED", None),
-                            (4, 3, 1, ts("2026-03-25 11:00:00"), None, None)],
-               invoice_item=[], appointment_procedure=[(2, 1, 9)])
+    t = clinic(spark, invoice=[(5, 31, day, Decimal("0"), "PENDING"), (7, 31, day, Decimal("0"), "PENDING"),
+                               (8, 32, day, Decimal("0"), "PAID")],
+               appointment=[(2, 12, 22, ts("2026-03-25 09:00:00"), "SCHEDULED", None),
+                            (3, 11, 21, ts("2026-03-25 10:00:00"), "SCHEDULED", None),
+                            (4, 11, 21, ts("2026-03-25 11:00:00"), None, None)],
+               invoice_item=[], appointment_procedure=[(2, 61, 9)])
     run = billing.complete_and_bill(t, billings(spark, [
-        (1, 2, '[{"procedure_id": 1, "quantity": 2}, {"procedure_id": 1, "quantity": 3}]'),
-        (2, 3, '[{"procedure_id": 3}]'), (3, 4, '[{"procedure_id": 3}]')]), AS_OF)
+        (1, 2, '[{"procedure_id": 61, "quantity": 2}, {"procedure_id": 61, "quantity": 3}]'),
+        (2, 3, '[{"procedure_id": 63}]'), (3, 4, '[{"procedure_id": 63}]')]), AS_OF)
     assert outcomes(run.outcomes) == {1: "ACCEPTED", 2: "ACCEPTED", 3: "UNKNOWN_APPOINTMENT"}
-    assert {r.insurer_id: (r.invoice_id, r.is_new) for r in run.invoices_chosen.collect()} == {1: (7, False),
-                                                                                              2: (9, True)}
-    assert {r.appointment_id: r.amount for r in run.new_items.collect()} == {2: Decimal("500.00"),
-                                                                            3: Decimal("80.00")}
+    assert {r.insurer_id: (r.invoice_id, r.is_new) for r in run.invoices_chosen.collect()} == {31: (7, False),
+                                                                                              32: (9, True)}
+    assert {r.appointment_id: r.amount for r in run.new_items.collect()} == {2: Decimal("227.50"),
+                                                                            3: Decimal("27.00")}
     assert sorted((r.appointment_id, r.procedure_id, r.quantity)
-                  for r in run.tables.appointment_procedure.collect()) == [(2, 1, 3), (3, 3, 1)]
+                  for r in run.tables.appointment_procedure.collect()) == [(2, 61, 3), (3, 63, 1)]
 
 
 def test_rejected_payload_changes_nothing(spark):
     t = clinic(spark)
-    run = billing.complete_and_bill(t, billings(spark, [(1, 2, '[{"procedure_id": 1}, {"procedure_id": 42}]')]),
+    run = billing.complete_and_bill(t, billings(spark, [(1, 52, '[{"procedure_id": 61}, {"procedure_id": 42}]')]),
                                     AS_OF)
     assert outcomes(run.outcomes) == {1: "UNKNOWN_PROCEDURE"}
     assert run.new_items.count() == 0
@@ -167,27 +161,27 @@ def test_guarded_delete(spark):
     t = clinic(spark)
     judged, remaining = changes.guarded_delete(t.appointment, t.appointment, t.appointment_procedure,
                                                t.invoice_item)
-    assert outcomes(judged, "appointment_id") == {1: "PROTECTED", 2: "DELETED", 3: "DELETED"}
-    assert [r.appointment_id for r in remaining.collect()] == [1]
-    t2 = clinic(spark, appointment_procedure=[(3, 1, 1)])
+    assert outcomes(judged, "appointment_id") == {51: "PROTECTED", 52: "DELETED", 53: "DELETED", 54: "DELETED"}
+    assert [r.appointment_id for r in remaining.collect()] == [51]
+    t2 = clinic(spark, appointment_procedure=[(53, 61, 1)])
     judged2, _ = changes.guarded_delete(t2.appointment, t2.appointment, t2.appointment_procedure, t2.invoice_item)
-    assert outcomes(judged2, "appointment_id")[3] == "REFERENCED"
+    assert outcomes(judged2, "appointment_id")[53] == "REFERENCED"
 
 
 def test_quality_nulls_pass_and_faults_are_found(spark):
-    t = clinic(spark, insurer=[(1, "I1", None, None), (2, "I2", None, None), (3, None, "T", None)],
-               appointment=[(1, 1, 1, ts("2026-03-25 08:00:00"), None, None),
-                            (2, 2, 2, ts("2026-03-25 09:00:00"), "done", None),
-                            (3, 3, 1, ts("2026-03-25 09:00:00"), "SCHEDULED", None),
-                            (4, 3, 1, ts("2026-03-25 09:00:00"), "SCHEDULED", None)],
-               appointment_procedure=[(1, 1, 1), (1, 1, 0)])
+    t = clinic(spark, insurer=[(31, "North", None, None), (32, "South", None, None), (3, None, "T", None)], invoice_item=[],
+               appointment=[(1, 11, 21, ts("2026-03-25 08:00:00"), None, None),
+                            (2, 12, 22, ts("2026-03-25 09:00:00"), "done", None),
+                            (3, 11, 21, ts("2026-03-25 09:00:00"), "SCHEDULED", None),
+                            (4, 11, 21, ts("2026-03-25 09:00:00"), "SCHEDULED", None)],
+               appointment_procedure=[(1, 61, 1), (1, 61, 0)])
     got = sorted(tuple(r) for r in quality.validate_clinic_tables(t).collect())
     assert got == sorted([
         ("insurer", "not_null:name", "3"),
         ("appointment", "domain:status", "2"),
-        ("appointment_procedure", "domain:quantity", "1/1"),
-        ("appointment_procedure", "unique:appointment_id,procedure_id", "1/1"),
-        ("appointment_procedure", "unique:appointment_id,procedure_id", "1/1"),
+        ("appointment_procedure", "domain:quantity", "1/61"),
+        ("appointment_procedure", "unique:appointment_id,procedure_id", "1/61"),
+        ("appointment_procedure", "unique:appointment_id,procedure_id", "1/61"),
         ("appointment", "unique:doctor_id,starts_at where scheduled", "3"),
         ("appointment", "unique:doctor_id,starts_at where scheduled", "4"),
     ])

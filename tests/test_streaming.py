@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from clinicflow import AS_OF
 from clinicflow.operators import access, billing, booking
+from clinicflow.plans import jobs
 from clinicflow.schema import FEEDS
 from clinicflow.sources.tables import distinct_feed, read_clinic, read_feed, read_table
 from clinicflow.streaming import access as access_stream
@@ -139,3 +140,10 @@ def test_access_stream_equals_batch(spark, tiny):
     want = access.audit_access(read_feed(spark, tiny, "access_log"))
     assert got.count() == want.count()
     assert sorted(got.collect()) == sorted(want.collect())
+
+
+@pytest.mark.parametrize("files", [1, 3])
+def test_feed_stored_as_a_folder_is_read_whole(spark, sf_small, tmp_path, files):
+    spark.read.parquet(f"{sf_small}/access_log.parquet").repartition(files).write.parquet(f"{tmp_path}/access_log.parquet")
+    streamed = jobs.stream_access_audit(spark, str(tmp_path))
+    assert streamed.count() == jobs.audit_access(spark, str(tmp_path)).count() > 0
