@@ -96,9 +96,11 @@ def _sample(docs: DataFrame, tokenizer: str, width: int) -> list[bytes]:
     """Serialized ids of one passage of each sampled document."""
     order = F.xxhash64("id")
     size = F.greatest(F.length("text") - SAMPLE_CHARACTERS, F.lit(0)) + 1
-    passages = (docs.select(order.alias("order"), F.substring(F.col("text"), (F.pmod(order, size) + 1).cast("int"),
-                                                              F.lit(SAMPLE_CHARACTERS)).alias("text"))
-                .orderBy("order").limit(SAMPLE_DOCUMENTS).collect())
+    passage = F.substring(F.col("text"), (F.pmod(order, size) + 1).cast("int"), F.lit(SAMPLE_CHARACTERS))
+    # Hashes are spread evenly, so this bound leaves about twice the documents wanted, however many there are.
+    share = min(1.0, 2 * SAMPLE_DOCUMENTS / max(1, docs.count()))
+    passages = (docs.where(order.cast("double") <= (2 * share - 1) * 2.0 ** 63).select(passage.alias("text"))
+                .limit(SAMPLE_DOCUMENTS).collect())
     encoder = token_ids(tokenizer)
     return [np.frombuffer(encoder.encode(row["text"]), "<u4").astype(f"<u{width}").tobytes() for row in passages]
 
