@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 from clinicflow.functions.calendar import as_of_date
 from clinicflow.functions.payload import MAX_PROCEDURES, array_length, parsed_elements
 from clinicflow.operators.changes import assign_dense_ids, next_id_base, update_where, upsert
-from clinicflow.operators.coverage import resolve_coverage
+from clinicflow.operators.coverage import with_coverage
 from clinicflow.schema import MONEY, MONEY_LIMIT, TOTAL
 from clinicflow.session import materialize
 from clinicflow.sources.tables import ClinicTables
@@ -66,7 +66,7 @@ def payload_failure(payload: Column) -> Column:
 
 def _with_visits(t: ClinicTables, requests: DataFrame) -> DataFrame:
     visits = t.appointment.select("appointment_id", "patient_id", "starts_at", "status")
-    billed = (t.invoice_item.where(F.col("appointment_id").isNotNull())
+    billed = (t.invoice_item.join(requests.select("appointment_id"), "appointment_id", "left_semi")
               .groupBy("appointment_id").agg(F.lit(True).alias("_billed")))
     return requests.join(visits, "appointment_id", "left").join(billed, "appointment_id", "left")
 
@@ -137,10 +137,7 @@ def decide(t: ClinicTables, requests: DataFrame) -> DataFrame:
     Also carries what an accepted request needs: ``insurer_id`` of the chosen
     card, the parsed elements ``_els`` and the priced ``amount``.
     """
-    r = _with_visits(t, requests)
-    requested = r.where(F.col("patient_id").isNotNull()).select("appointment_id", "patient_id", "starts_at")
-    cover = resolve_coverage(requested, t.coverage).select("appointment_id", "coverage_id", "insurer_id")
-    r = r.join(cover, "appointment_id", "left").withColumn("_els", parsed_elements(F.col("payload")))
+    r = with_coverage(_with_visits(t, requests), t.coverage).withColumn("_els", parsed_elements(F.col("payload")))
     r = _priced(r, t.price_list, with_parse_checks=True)
     failure = F.coalesce(visit_failure(), payload_failure(F.col("payload")),
                          F.when(F.col("coverage_id").isNull(), F.lit("NO_COVERAGE")),

@@ -86,7 +86,9 @@ def decide(t: ClinicTables, requests: DataFrame, as_of: str) -> DataFrame:
                .when(F.col("_doctor").isNull(), F.lit("UNKNOWN_DOCTOR"))
                .otherwise(F.coalesce(calendar_failure(F.col("starts_at"), as_of),
                                      F.when(F.col("_held"), F.lit("SLOT_TAKEN")))))
-    held = scheduled_slots(t.appointment).withColumn("_held", F.lit(True))
+    # Requests for a time up to as_of have failed already, so the scan can skip all earlier visits.
+    future = t.appointment.where(F.col("starts_at") > F.lit(as_of).cast("timestamp_ntz"))
+    held = scheduled_slots(future).withColumn("_held", F.lit(True))
     return (requests.join(patients, "patient_id", "left").join(doctors, "doctor_id", "left")
             .join(held, SLOT, "left")
             .withColumn("failure", failure).drop("_patient", "_doctor", "_held"))

@@ -93,16 +93,17 @@ def insert_ignore(target: DataFrame, rows: DataFrame, keys: list[list[str]], ord
 def upsert(target: DataFrame, rows: DataFrame, key: list[str], value_cols: list[str]) -> DataFrame:
     """Insert ``rows`` or overwrite ``value_cols`` of every target row with the same key.
 
-    ``rows`` must hold one row per key.  One full outer join: matched target rows
-    take the new values, unmatched target rows stay as they are (repeats
-    included), unmatched new rows are added.
+    ``rows`` must hold one row per key and be cheap to read twice.  Matched target
+    rows take the new values, unmatched target rows stay as they are (repeats
+    included), unmatched new rows are added.  Both joins leave the large target
+    in place when ``rows`` is small.
     """
-    new = rows.select(*key, *[F.col(c).alias(f"_new_{c}") for c in value_cols]).withColumn("_hit", F.lit(True))
-    joined = target.join(new, key, "full")
-    values = [F.when(F.col("_hit").isNotNull(), F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c)
-              for c in value_cols]
-    other = [c for c in target.columns if c not in key and c not in value_cols]
-    return joined.select(*key, *values, *other).select(*target.columns)
+    new = rows.select(*key, F.struct(*value_cols).alias("_new"))
+    updated = target.join(new, key, "left").select(
+        *[F.when(F.col("_new").isNotNull(), F.col(f"_new.{c}")).otherwise(F.col(c)).alias(c) if c in value_cols else F.col(c)
+          for c in target.columns])
+    added = rows.select(*key, *value_cols).join(target.select(*key), key, "left_anti")
+    return updated.unionByName(added, allowMissingColumns=True)
 
 
 def update_where(target: DataFrame, keys: DataFrame, key: list[str], values: dict[str, Column]) -> DataFrame:

@@ -3,9 +3,8 @@
 A card qualifies when it belongs to the visit's patient and its expiry is
 null (open-ended) or on or after the visit date.  The latest expiry wins, an
 open-ended card ranks below every dated one, and ties go to the lowest
-coverage id.  The choice is a map-side-combined ``min`` over a ranking
-struct per visit instead of a window, so a patient with very many visits
-never lands in a single sorted group.
+coverage id.  Whenever any dated card qualifies, the one that expires last
+does, so two cards per patient decide all of the patient's visits.
 """
 
 from __future__ import annotations
@@ -18,31 +17,30 @@ def card_qualifies(visit_date: Column, valid_until: Column) -> Column:
     return valid_until.isNull() | (valid_until >= visit_date)
 
 
-def _rank(valid_until: Column, coverage_id: Column, insurer_id: Column) -> Column:
-    # Smallest struct wins: dated cards first, latest expiry first, then lowest coverage id.
-    return F.struct(valid_until.isNull().alias("open_ended"),
-                    (-F.unix_date(valid_until)).alias("neg_expiry"),
-                    coverage_id.alias("coverage_id"),
-                    insurer_id.alias("insurer_id"))
+def best_cards(coverage: DataFrame) -> DataFrame:
+    """One row per patient: ``dated``, the card that expires last, and ``open_ended``, the first without expiry."""
+    expires = F.col("valid_until")
+    dated = F.when(expires.isNotNull(), F.struct((-F.unix_date(expires)).alias("order"), "coverage_id", "insurer_id", "valid_until"))
+    open_ended = F.when(expires.isNull(), F.struct("coverage_id", "insurer_id"))
+    return (coverage.where(F.col("patient_id").isNotNull()).groupBy("patient_id")
+            .agg(F.min(dated).alias("dated"), F.min(open_ended).alias("open_ended")))
 
 
-def resolve_coverage(visits: DataFrame, coverage: DataFrame) -> DataFrame:
-    """``(appointment_id, coverage_id, insurer_id)`` for every visit in ``visits``.
+def with_coverage(visits: DataFrame, coverage: DataFrame) -> DataFrame:
+    """``visits`` with ``coverage_id`` and ``insurer_id`` of the card that pays, both null without one.
 
-    ``visits`` needs ``appointment_id, patient_id, starts_at``; a visit without a
-    qualifying card gets nulls.  Insurer existence is not checked.
+    Rows need ``patient_id`` and ``starts_at`` and may repeat a visit.  Insurer existence is not checked.
     """
-    v = visits.select("appointment_id", "patient_id", F.to_date("starts_at").alias("_visit_date"))
-    cards = coverage.where(F.col("patient_id").isNotNull()).select(
-        F.col("patient_id").alias("_card_patient"), "coverage_id", "insurer_id", "valid_until")
-    matched = v.join(cards, (v.patient_id == cards._card_patient)
-                     & card_qualifies(v._visit_date, cards.valid_until), "left")
-    best = (matched.groupBy("appointment_id")
-                   .agg(F.min(F.when(F.col("coverage_id").isNotNull(),
-                                     _rank(F.col("valid_until"), F.col("coverage_id"), F.col("insurer_id"))))
-                        .alias("_best")))
-    return best.select("appointment_id", F.col("_best.coverage_id").alias("coverage_id"),
-                       F.col("_best.insurer_id").alias("insurer_id"))
+    in_force = F.col("dated.valid_until") >= F.to_date("starts_at")
+    chosen = lambda c: F.when(in_force, F.col(f"dated.{c}")).otherwise(F.col(f"open_ended.{c}")).alias(c)
+    return (visits.join(best_cards(coverage), "patient_id", "left")
+            .select(*visits.columns, chosen("coverage_id"), chosen("insurer_id")))
+
+
+def resolve_coverage(visits: DataFrame, coverage: DataFrame) -> DataFrame:
+    """``(appointment_id, coverage_id, insurer_id)`` for every row of ``visits``."""
+    return (with_coverage(visits.select("appointment_id", "patient_id", "starts_at"), coverage)
+            .select("appointment_id", "coverage_id", "insurer_id"))
 
 
 def visits_without_coverage(visits: DataFrame, coverage: DataFrame) -> DataFrame:

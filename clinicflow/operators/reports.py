@@ -13,6 +13,8 @@ from clinicflow.sources.tables import ClinicTables
 
 COMPLETED = "COMPLETED"
 SCHEDULED = "SCHEDULED"
+SKETCH_BITS = 14
+"""Size of the sketches that estimate distinct visits: 16,384 registers, an error of about 1%."""
 
 
 def _names(t: ClinicTables):
@@ -99,15 +101,14 @@ def invoice_total_drift(t: ClinicTables) -> DataFrame:
             .where(~F.col("stored_total").eqNullSafe(F.col("item_total"))))
 
 
-def monthly_billing(t: ClinicTables, approximate: bool = False, relative_error: float = 0.01,
-                    by_status: bool = False) -> DataFrame:
+def monthly_billing(t: ClinicTables, approximate: bool = False, by_status: bool = False) -> DataFrame:
     """Visits billed and amount billed per insurer and invoice-issue month.
 
     Every insurer appears; one without invoices gets a single row with a null
     month and zeros.  Invoices of every status count; invoices or items that
     point to missing parents are left out; stored totals are not used.  With
-    ``approximate`` the distinct visit count is a HyperLogLog++ estimate, which
-    aggregates map-side without the distinct shuffle.  With ``by_status`` the
+    ``approximate`` the distinct visit count is a HyperLogLog estimate, exact for
+    small groups, which aggregates map-side without the distinct shuffle.  With ``by_status`` the
     rows are also split by invoice status (as stored), so paid, pending and
     cancelled revenue can be told apart.
     """
@@ -117,12 +118,15 @@ def monthly_billing(t: ClinicTables, approximate: bool = False, relative_error:
                 .join(insurers.select("insurer_id"), "insurer_id", "left_semi"))
     items = t.invoice_item.select("invoice_id", "appointment_id", "amount")
     if approximate:
-        visits = F.approx_count_distinct("appointment_id", relative_error)
+        visits = F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("appointment_id", SKETCH_BITS)), F.lit(0))
     else:
         visits = F.count_distinct("appointment_id")
-    per_month = (invoices.join(items, "invoice_id", "left")
-                 .groupBy("insurer_id", "month", *extra)
-                 .agg(visits.alias("billed_appointments"), F.sum("amount").alias("_amount")))
+    month = ["insurer_id", "month", *extra]
+    billed = invoices.join(items, "invoice_id").groupBy(*month).agg(visits.alias("visits"), F.sum("amount").alias("amount"))
+    # Months whose invoices hold no items; an outer join could not split an invoice with very many items.
+    issued = invoices.select(*month).distinct().select(*month, F.lit(0).cast("bigint").alias("visits"), F.lit(None).alias("amount"))
+    per_month = billed.unionByName(issued).groupBy(*month).agg(
+        F.sum("visits").alias("billed_appointments"), F.sum("amount").alias("_amount"))
     return (insurers.join(per_month, "insurer_id", "left")
             .select("insurer_id", "insurer", "month", *extra,
                     F.coalesce("billed_appointments", F.lit(0)).cast("bigint").alias("billed_appointments"),

@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinicflow import AS_OF
-from clinicflow.operators import access, billing, booking, changes, quality, reports
+from clinicflow.operators import access, billing, booking, changes, quality, receivables, reports, visits
 from clinicflow.plans import arrival, loading, summary
 from clinicflow.schema import APPOINTMENT, APPOINTMENT_PROCEDURE, INVOICE
-from clinicflow.session import fresh_dir, materialize
+from clinicflow.session import fresh_dir, materialize, shared_root
 from clinicflow.sources.tables import ClinicTables, distinct_feed, read_clinic, read_feed
 from clinicflow.streaming import access as access_stream
 from clinicflow.streaming import items as item_stream
@@ -25,12 +25,25 @@ LISTED_INSURER = 1
 LISTED_DAY = "2025-06-16"
 SCHEDULED_DAY = "2026-04-15"
 PURGE_CUTOFF = "2024-07-01 00:00:00"
+AGING_DAY = "2026-03-25"
+OFFERED_DAYS = 14
+SUMMARY_STORE = "monthly_billing_summary"
+"""Folder below the shared root that holds the current summary and its earlier versions."""
 
 
 def _t(spark: SparkSession, root: str) -> ClinicTables:
     return read_clinic(spark, root)
 
 
+BILLED_TABLES = ("appointment", "appointment_procedure", "invoice", "invoice_item")
+"""The tables that billing changes."""
+
+
+def write_tables(t: ClinicTables, out: str, *names: str) -> None:
+    for name in names:
+        getattr(t, name).write.parquet(f"{out}/{name}.parquet")
+
+
 def _requests(spark: SparkSession, root: str, name: str) -> DataFrame:
     return distinct_feed(read_feed(spark, root, name), name)
 
@@ -100,7 +113,7 @@ def invoice_total_drift(spark, root):
 
 
 def refresh_billing_summary(spark, root):
-    return summary.refresh_summary(spark, _t(spark, root), fresh_dir(spark, "monthly_billing_summary"))
+    return summary.refresh_summary(spark, _t(spark, root), f"{shared_root(spark)}/{SUMMARY_STORE}")
 
 
 def purge_appointments(spark, root):
@@ -118,6 +131,26 @@ def insert_ignore_invoice_items(spark, root):
     return changes.insert_ignore(empty, t.invoice_item, [["item_id"], ["appointment_id"]], "item_id")
 
 
+def invoice_aging(spark, root):
+    return receivables.invoice_aging(_t(spark, root), AGING_DAY)
+
+
+def audit_billed_amounts(spark, root):
+    return receivables.audit_billed_amounts(_t(spark, root))
+
+
+def doctor_utilisation(spark, root):
+    return visits.doctor_utilisation(_t(spark, root))
+
+
+def patient_visit_history(spark, root):
+    return visits.patient_visit_history(_t(spark, root))
+
+
+def free_slots(spark, root):
+    return visits.free_slots(_t(spark, root), AS_OF, OFFERED_DAYS)
+
+
 # Data quality
 
 def check_not_null(spark, root):
@@ -199,7 +232,8 @@ def agenda_after_booking(spark, root):
 
 
 def book_in_arrival_batches(spark, root):
-    outcomes, _ = arrival.book_in_arrival_batches(_t(spark, root), _requests(spark, root, "booking_request"), AS_OF)
+    outcomes, after = arrival.book_in_arrival_batches(_t(spark, root), _requests(spark, root, "booking_request"), AS_OF)
+    write_tables(after, fresh_dir(spark, "booking_by_day"), "appointment")
     return outcomes
 
 
@@ -267,7 +301,8 @@ def billing_request_results(spark, root):
 
 
 def bill_in_arrival_batches(spark, root):
-    outcomes, _ = arrival.bill_in_arrival_batches(_t(spark, root), _requests(spark, root, "billing_request"), AS_OF)
+    outcomes, after = arrival.bill_in_arrival_batches(_t(spark, root), _requests(spark, root, "billing_request"), AS_OF)
+    write_tables(after, fresh_dir(spark, "billing_by_day"), *BILLED_TABLES)
     return outcomes
 
 
@@ -288,8 +323,10 @@ def stream_bookings(spark, root):
 
 
 def stream_billing_requests(spark, root):
-    return request_stream.stream_billing_requests(spark, _t(spark, root), root,
-                                                  fresh_dir(spark, "stream_billing"), AS_OF)
+    t, out = _t(spark, root), fresh_dir(spark, "stream_billing")
+    outcomes = request_stream.stream_billing_requests(spark, t, root, out, AS_OF)
+    write_tables(request_stream.billed_tables(spark, t, out), f"{out}/tables", *BILLED_TABLES)
+    return outcomes
 
 
 def stream_invoice_items(spark, root):

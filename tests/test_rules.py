@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from clinicflow.operators import billing, booking, changes, coverage, quality, reports
+from clinicflow.operators import billing, booking, changes, coverage, quality, reports, visits
+from clinicflow.plans import summary
 from clinicflow.schema import APPOINTMENT, INVOICE
 from tests.small_clinic import AS_OF, billings, bookings, clinic, ts
 
@@ -218,3 +220,33 @@ def test_text_export_is_coerced_and_bad_casts_rejected(spark, tmp_path):
     typed, rejected = read_text_export(spark, str(path), "appointment")
     assert [(r.appointment_id, r.starts_at) for r in typed.collect()] == [(1, ts("2026-03-26 10:00:00"))]
     assert sorted(tuple(r.bad_columns) for r in rejected.collect()) == [("appointment_id",), ("starts_at",)]
+
+
+def test_summary_readers_see_the_old_rows_until_a_refresh_ends(spark):
+    store = spark.sparkContext.getCheckpointDir() + "/summary-" + os.urandom(6).hex()
+    first = summary.refresh_summary(spark, clinic(spark), store)
+    before = first.collect()
+    changed = clinic(spark, invoice_item=[(81, 71, 51, Decimal("10.00"))])
+    assert summary.read_summary(spark, store).collect() == before
+    second = summary.refresh_summary(spark, changed, store)
+    assert {r.insurer_id: r.billed_total for r in second.collect()} == {31: Decimal("10.00"), 32: Decimal("0.00")}
+    assert first.collect() == before
+
+
+def test_patient_history_lists_who_was_billed(spark):
+    # Visit 51 is billed twice to insurer 31, once on a paid invoice, and once to insurer 32.
+    march = dt.date(2026, 3, 2)
+    t = clinic(spark, invoice=[(71, 31, march, None, "PENDING"), (72, 32, march, None, None), (73, 31, march, None, "PAID")],
+               invoice_item=[(81, 71, 51, None), (82, 72, 51, None), (83, 73, 51, None), (84, 99, 52, None)])
+    got = {(r.patient_id, r.status): (r.visits, r.first_visit, [tuple(b) for b in r.billed])
+           for r in visits.patient_visit_history(t).collect()}
+    assert got == {(12, "COMPLETED"): (1, dt.date(2026, 2, 10), [(51, 31, True), (51, 32, False)]),
+                   (11, "SCHEDULED"): (1, dt.date(2026, 3, 20), []), (14, "SCHEDULED"): (1, dt.date(2026, 4, 2), []),
+                   (13, "CANCELLED"): (1, dt.date(2026, 2, 10), [])}
+
+
+def test_upsert_keeps_unmatched_rows_and_other_columns(spark):
+    target = spark.createDataFrame([(1, 1, "a"), (1, 1, "b"), (2, 5, "c")], "k int, v int, note string")
+    rows = spark.createDataFrame([(1, None), (3, 9)], "k int, v int")
+    got = sorted(map(tuple, changes.upsert(target, rows, ["k"], ["v"]).collect()), key=repr)
+    assert got == [(1, None, "a"), (1, None, "b"), (2, 5, "c"), (3, 9, None)]

@@ -84,9 +84,12 @@ def test_billing_stream_equals_batch_after_restart(spark, tiny):
         os.rename(os.path.join(hidden, f), os.path.join(landing, f))
     got = request_stream.stream_billing_requests(spark, t, landing, out, AS_OF, "billing_request-*.parquet", 1)
     reqs = distinct_feed(read_feed(spark, tiny, "billing_request"), "billing_request")
-    want = billing.complete_and_bill(t, reqs, AS_OF).outcomes
-    assert got.count() == want.count()
-    assert sorted(got.collect()) == sorted(want.collect())
+    run = billing.complete_and_bill(t, reqs, AS_OF)
+    assert got.count() == run.outcomes.count()
+    assert sorted(got.collect()) == sorted(run.outcomes.collect())
+    tables = request_stream.billed_tables(spark, t, out)
+    for name in jobs.BILLED_TABLES:
+        assert sorted(getattr(tables, name).collect(), key=repr) == sorted(getattr(run.tables, name).collect(), key=repr), name
 
 
 def test_item_stream_admits_like_one_batch(spark, tiny):
