@@ -1,4 +1,4 @@
-"""What insurers still owe, and whether billed amounts match the recorded procedures."""
+"""What insurers still owe, and whether amounts and insurers were billed rightly."""
 
 from __future__ import annotations
 
@@ -44,3 +44,35 @@ def audit_billed_amounts(t: ClinicTables) -> DataFrame:
             .select("item_id", "appointment_id", "amount", F.coalesce("price", F.lit(0)).cast("decimal(38,2)").alias("expected"),
                     number("lines"), number("unpriced_lines"))
             .where(~F.col("amount").eqNullSafe(F.col("expected")) | (F.col("unpriced_lines") > 0)))
+
+
+def audit_billed_coverage(t: ClinicTables, starts: DataFrame) -> DataFrame:
+    """For each billed visit, whether the billed insurer covered the patient that day, and which insurer was due.
+
+    ``verdict`` is the first that applies: UNDATED (visit without a time), COVERED,
+    OTHER_INSURER (only cards of others were in force), NOT_STARTED or EXPIRED (the
+    billed insurer's card was not yet, or no longer, valid), NO_CARD.  Due is the card
+    in force that expires last, open-ended ones after all dated ones.  A missing bound
+    does not limit a card.  Items without their invoice or visit are left out.
+
+    A patient's few cards travel as one array, so visits and cards are never paired as rows.
+    """
+    last = F.coalesce(-F.unix_date("valid_until"), F.lit(2**31 - 1))
+    cards = (t.coverage.where(F.col("patient_id").isNotNull()).join(starts, "coverage_id", "left").groupBy("patient_id")
+             .agg(F.sort_array(F.collect_list(F.struct(last.alias("order"), "coverage_id", "insurer_id", "valid_from", "valid_until")))
+                  .alias("cards")))
+    billed = (t.invoice_item.select("item_id", "invoice_id", "appointment_id")
+              .join(t.invoice.select("invoice_id", F.col("insurer_id").alias("billed_insurer_id")), "invoice_id")
+              .join(t.appointment.select("appointment_id", "patient_id", F.to_date("starts_at").alias("day")), "appointment_id")
+              .join(cards, "patient_id", "left"))
+    in_force = F.filter("cards", lambda c: (c["valid_from"].isNull() | (c["valid_from"] <= F.col("day")))
+                        & (c["valid_until"].isNull() | (c["valid_until"] >= F.col("day"))))
+    own = F.filter("cards", lambda c: c["insurer_id"] == F.col("billed_insurer_id"))
+    verdict = (F.when(F.col("day").isNull(), "UNDATED")
+               .when(F.exists("in_force", lambda c: c["insurer_id"] == F.col("billed_insurer_id")), "COVERED")
+               .when(F.size("in_force") > 0, "OTHER_INSURER")
+               .when(F.exists("own", lambda c: c["valid_from"] > F.col("day")), "NOT_STARTED")
+               .when(F.size("own") > 0, "EXPIRED").otherwise("NO_CARD"))
+    return billed.withColumns({"in_force": in_force, "own": own}).select(
+        "item_id", "appointment_id", "billed_insurer_id", verdict.alias("verdict"),
+        F.when(F.col("day").isNotNull(), F.get("in_force", F.lit(0))["insurer_id"]).alias("due_insurer_id"))

@@ -16,7 +16,7 @@ from clinicflow.operators import access, billing, booking, changes, quality, rec
 from clinicflow.plans import arrival, loading, summary
 from clinicflow.schema import APPOINTMENT, APPOINTMENT_PROCEDURE, INVOICE
 from clinicflow.session import fresh_dir, materialize, shared_root
-from clinicflow.sources.tables import ClinicTables, distinct_feed, read_clinic, read_feed
+from clinicflow.sources.tables import ClinicTables, distinct_feed, read_clinic, read_coverage_starts, read_feed
 from clinicflow.streaming import access as access_stream
 from clinicflow.streaming import items as item_stream
 from clinicflow.streaming import requests as request_stream
@@ -139,6 +139,10 @@ def audit_billed_amounts(spark, root):
     return receivables.audit_billed_amounts(_t(spark, root))
 
 
+def audit_billed_coverage(spark, root):
+    return receivables.audit_billed_coverage(_t(spark, root), read_coverage_starts(spark, root))
+
+
 def doctor_utilisation(spark, root):
     return visits.doctor_utilisation(_t(spark, root))
 

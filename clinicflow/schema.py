@@ -159,6 +159,9 @@ TABLES: dict[str, TableSpec] = {s.name: s for s in (
     INVOICE_ITEM)}
 """The nine clinic tables, in dependency order (parents first)."""
 
+COVERAGE_START = _struct(("coverage_id", LONG), ("valid_from", DATE))
+"""First valid day of a card, kept apart from ``coverage``; a card without a row has no known start."""
+
 BOOKING_REQUEST = _struct(("seq", LONG), ("received_at", NTZ), ("patient_id", LONG),
                           ("doctor_id", LONG), ("starts_at", NTZ), ("note", STR))
 BILLING_REQUEST = _struct(("seq", LONG), ("received_at", NTZ), ("appointment_id", LONG),

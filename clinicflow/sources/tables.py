@@ -13,7 +13,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinicflow.schema import FEED_KEYS, FEEDS, TABLES
+from clinicflow.schema import COVERAGE_START, FEED_KEYS, FEEDS, TABLES
 
 
 def table_path(root: str, name: str) -> str:
@@ -30,6 +30,11 @@ def read_feed(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(FEEDS[name]).parquet(table_path(root, name))
 
 
+def read_coverage_starts(spark: SparkSession, root: str) -> DataFrame:
+    """The first valid day of each insurance card."""
+    return spark.read.schema(COVERAGE_START).parquet(table_path(root, "coverage_start"))
+
+
 def distinct_feed(feed: DataFrame, name: str) -> DataFrame:
     """Collapse redeliveries: rows equal in the feed's event column are copies, keep one."""
     return feed.dropDuplicates([FEED_KEYS[name]])

@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 CLINIC_TABLES = ["patient", "doctor", "insurer", "coverage", "appointment", "price_list", "appointment_procedure",
-                 "invoice", "invoice_item", "booking_request", "billing_request", "access_log"]
+                 "invoice", "invoice_item", "booking_request", "billing_request", "access_log", "coverage_start"]
 
 
 @pytest.fixture(scope="session")
