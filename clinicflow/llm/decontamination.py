@@ -29,7 +29,7 @@ UNITS = frozenset("mm cm m km in ft mi mg g kg t lb oz ml l s sec min h hr hours
 
 NUMBER, NAME, UNIT = 1, 2, 3
 _NUMERIC = re.compile(r"[-+]?[$€£]?\d[\d.,:/]*%?$")
-_UPPER, _ENDS, _NUM, _UNIT = 1, 2, 4, 8
+_UPPER, _NUM, _UNIT = 1, 2, 4
 
 
 class _Words(dict):
@@ -37,8 +37,7 @@ class _Words(dict):
 
     def __missing__(self, word: str) -> tuple[int, int]:
         bare = word.strip(".,;:!?\"'()[]«»")
-        flags = (_UPPER * bare[:1].isupper() | _ENDS * (word[-1] in ".!?:") | _NUM * bool(_NUMERIC.match(bare))
-                 | _UNIT * (bare.lower() in UNITS))
+        flags = _UPPER * bare[:1].isupper() | _NUM * bool(_NUMERIC.match(bare)) | _UNIT * (bare.lower() in UNITS)
         found = self[word] = (xxhash.xxh3_64_intdigest(bare.lower()), flags)
         return found
 
@@ -51,9 +50,8 @@ def template(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     known = list(map(memo.__getitem__, words))
     value = np.fromiter((x[0] for x in known), np.uint64, len(known))
     flags = np.fromiter((x[1] for x in known), np.uint8, len(known))
-    before = np.concatenate([[_ENDS], flags[:-1]]) if len(flags) else flags
-    kind = np.where(flags & _NUM, NUMBER, np.where((flags & _UNIT > 0) & (before & _NUM > 0), UNIT,
-                                                   np.where((flags & _UPPER > 0) & (before & _ENDS == 0), NAME, 0)))
+    before = np.concatenate([[0], flags[:-1]]) if len(flags) else flags
+    kind = np.where(flags & _NUM, NUMBER, np.where((flags & _UNIT > 0) & (before & _NUM > 0), UNIT, np.where(flags & _UPPER, NAME, 0)))
     return np.where(kind > 0, kind.astype(np.uint64), value), kind, value
 
 
@@ -92,9 +90,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least_windows: int = 3, id
     """Pairs of a document and a benchmark item that it contains.
 
     A pair needs ``least_windows`` matching windows in one place, or all but two
-    windows of a shorter item, with consistent placeholder values: whether the
-    first word is a name depends on what stands before it.  ``matched`` counts
-    them, ``share`` is their part of the item, and ``exchanged`` tells whether any
+    windows of a shorter item, with consistent placeholder values.  Every
+    capitalised word counts as a name, also at the start of a sentence, where
+    people are often named.  ``matched`` counts the windows, ``share`` is their part of the item, and ``exchanged`` tells whether any
     value differs from the item's.  Null and empty texts, and an empty benchmark,
     give no pairs; other columns are ignored.
     """

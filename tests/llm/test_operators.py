@@ -154,6 +154,19 @@ def test_reworded_questions_are_found(spark):
     assert decontamination.find_leaks(docs, items.limit(0)).count() == 0
 
 
+def leaks(spark, pairs: list[tuple[str, str]]) -> dict[int, bool]:
+    """The pairs of an item and a text that are found, by their place in the list, and whether values were exchanged."""
+    items = spark.createDataFrame([(k, item) for k, (item, _) in enumerate(pairs)], "item_id long, text string")
+    docs = spark.createDataFrame([(k, text) for k, (_, text) in enumerate(pairs)], "doc_id long, text string")
+    return {r.doc_id: r.exchanged for r in decontamination.find_leaks(docs, items).collect() if r.doc_id == r.item_id}
+
+
+def test_names_at_sentence_starts_can_be_exchanged(spark):
+    question = ("Anna has 12 apples and gives 5 to Ben. Anna then buys 3 more at the shop. "
+                "How many apples does Anna have now?")
+    assert leaks(spark, [(question, question.replace("Anna", "Clara").replace("12", "17"))]) == {0: True}
+
+
 def test_grades_and_toxicity_on_unseen_documents(spark):
     # Made-up documents: the more "!!" words the worse, and "dolt" marks the toxic ones.
     rows = []
