@@ -3,7 +3,9 @@
 Texts are turned into templates: numbers, names and units become typed
 placeholders.  Windows of template words are joined by their hash, and a match
 counts only if each placeholder value of the question stands for one and the
-same value wherever it occurs in the document's passage.
+same value wherever it occurs in the document's passage.  Windows of the words
+themselves are joined too: they find copies of questions that are too short or
+have too few words besides names and numbers for a template.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from pyspark.sql import functions as F
 from clinicflow.llm.text import kept_in_worker, whole_text, window_hashes
 
 WINDOW, SHORTEST = 13, 5
-"""Words per window; shorter items have windows of all words but one, and those below the shortest never match."""
+"""Words per window; shorter items have windows of all words but one, and those below the shortest must occur whole."""
 FILTER_BITS = 22
 """Documents are screened by this many bits of the benchmark's hashes: a fixed 4 million flags at most."""
 UNITS = frozenset("mm cm m km in ft mi mg g kg t lb oz ml l s sec min h hr hours hour minutes seconds days years day year "
@@ -30,6 +32,9 @@ UNITS = frozenset("mm cm m km in ft mi mg g kg t lb oz ml l s sec min h hr hours
 NUMBER, NAME, UNIT = 1, 2, 3
 _NUMERIC = re.compile(r"[-+]?[$€£]?\d[\d.,:/]*%?$")
 _UPPER, _NUM, _UNIT = 1, 2, 4
+_UNSPACED = re.compile("([\u0e00-\u109f\u1780-\u17ff\u3001-\u30ff\u3400-\u9fff\uf900-\ufaff"
+                       "\uff01-\uff0f\uff1a-\uff9f\U00020000-\U0003ffff])")
+"""Characters of scripts written without spaces, such as Chinese, Japanese and Thai."""
 
 
 class _Words(dict):
@@ -42,6 +47,11 @@ class _Words(dict):
         return found
 
 
+def split_words(text: str) -> list[str]:
+    """The words between white space; where a script has no spaces, each character is a word."""
+    return (text if text.isascii() else _UNSPACED.sub(r" \1 ", text)).split()
+
+
 def template(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For each word its hash in the template, its kind of placeholder or 0, and the hash of its own value."""
     memo = kept_in_worker(_Words)
@@ -55,34 +65,46 @@ def template(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.where(kind > 0, kind.astype(np.uint64), value), kind, value
 
 
-def _windows(rows: DataFrame, sizes: list[int], wanted: np.ndarray | None, kind: str) -> DataFrame:
-    """Template windows of each text with where they start and what their placeholders hold."""
+def _sizes(count: int, literal: bool) -> list[int]:
+    """Words per window of an item of so many words."""
+    if count >= SHORTEST:
+        return [min(WINDOW, max(SHORTEST, count - 1))]
+    return [count] if literal and count else []
+
+
+def _windows(rows: DataFrame, sizes: dict[bool, list[int]], wanted: np.ndarray | None, kind: str) -> DataFrame:
+    """Windows of each text, of its words (literal) and of its template, with where they start and what their placeholders hold."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out: dict[str, list] = {"id": [], "window": [], "size": [], "at": [], "slots": [], "total": []}
+            out: dict[str, list] = {"id": [], "literal": [], "window": [], "size": [], "at": [], "slots": [], "total": []}
             for key, text in zip(batch["id"].to_pylist(), batch["text"], strict=True):
-                words, kinds, values = template(text.as_py().split())
-                for size in sizes if wanted is not None else [min(WINDOW, max(SHORTEST, len(words) - 1))]:
-                    if not SHORTEST <= size <= len(words):
-                        continue
-                    hashes = window_hashes(words, size)
-                    at = np.arange(len(hashes)) if wanted is None else np.flatnonzero(wanted[hashes >> np.uint64(64 - FILTER_BITS)])
-                    for start in at.tolist():
-                        slots = kinds[start:start + size]
-                        if 2 * np.count_nonzero(slots) > size:
-                            continue  # hardly any words of its own: such a window matches anything
-                        out["id"].append(key)
-                        out["window"].append(int(hashes[start].view(np.int64)))
-                        out["size"].append(size)
-                        out["at"].append(start)
-                        out["slots"].append(values[start:start + size][slots > 0].view(np.int64).tolist())
-                        out["total"].append(len(hashes))
+                words, kinds, values = template(split_words(text.as_py()))
+                for literal, own in ((True, values), (False, words)):
+                    for size in sizes.get(literal, []) if wanted is not None else _sizes(len(own), literal):
+                        if size > len(own):
+                            continue
+                        hashes = window_hashes(own, size)
+                        at = np.arange(len(hashes)) if wanted is None else np.flatnonzero(wanted[hashes >> np.uint64(64 - FILTER_BITS)])
+                        if size < SHORTEST:  # a whole item, which may be a common word: one place is enough
+                            at = at[np.unique(hashes[at], return_index=True)[1]]
+                        for start in at.tolist():
+                            slots = kinds[start:start + size]
+                            if not literal and 2 * np.count_nonzero(slots) > size:
+                                continue  # hardly any words of its own: such a template matches anything
+                            out["id"].append(key)
+                            out["literal"].append(literal)
+                            out["window"].append(int(hashes[start].view(np.int64)))
+                            out["size"].append(size)
+                            out["at"].append(start)
+                            out["slots"].append([] if literal else values[start:start + size][slots > 0].view(np.int64).tolist())
+                            out["total"].append(len(hashes))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(out["id"], batch["id"].type), pa.array(out["window"], pa.int64()),
-                 pa.array(out["size"], pa.int64()), pa.array(out["at"], pa.int64()), pa.array(out["slots"], pa.list_(pa.int64())), pa.array(out["total"], pa.int64())], list(out))
+                [pa.array(out["id"], batch["id"].type), pa.array(out["literal"], pa.bool_()), pa.array(out["window"], pa.int64()),
+                 pa.array(out["size"], pa.int64()), pa.array(out["at"], pa.int64()), pa.array(out["slots"], pa.list_(pa.int64())),
+                 pa.array(out["total"], pa.int64())], list(out))
 
-    return rows.mapInArrow(run, f"id {kind}, window long, size long, at long, slots array<long>, total long")
+    return rows.mapInArrow(run, f"id {kind}, literal boolean, window long, size long, at long, slots array<long>, total long")
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, least_windows: int = 3, id_column: str = "doc_id",
@@ -92,19 +114,22 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least_windows: int = 3, id
     A pair needs ``least_windows`` matching windows in one place, or all but two
     windows of a shorter item, with consistent placeholder values.  Every
     capitalised word counts as a name, also at the start of a sentence, where
-    people are often named.  ``matched`` counts the windows, ``share`` is their part of the item, and ``exchanged`` tells whether any
+    people are often named.  An item of up to four words is found wherever all of
+    them stand in order, so leave out items of a single common word.  Where a
+    script has no spaces, characters are taken for words.  ``matched`` counts the windows, ``share`` is their part of the item, and ``exchanged`` tells whether any
     value differs from the item's.  Null and empty texts, and an empty benchmark,
     give no pairs; other columns are ignored.
     """
     rows = lambda df, key: df.select(df[key].alias("id"), whole_text(df, text_column).alias("text"))
-    items = _windows(rows(benchmark, item_column), [], None, dict(benchmark.dtypes)[item_column])
-    flags = items.select("size", F.shiftrightunsigned("window", 64 - FILTER_BITS).alias("flag")).distinct().toPandas()
+    items = _windows(rows(benchmark, item_column), {}, None, dict(benchmark.dtypes)[item_column])
+    flags = items.select("literal", "size", F.shiftrightunsigned("window", 64 - FILTER_BITS).alias("flag")).distinct().toPandas()
     wanted = np.zeros(1 << FILTER_BITS, bool)
     wanted[flags["flag"].to_numpy(np.int64)] = True
-    found = _windows(rows(docs, id_column), sorted(set(flags["size"].tolist())), wanted, dict(docs.dtypes)[id_column])
-    items = items.select(F.col("id").alias("item"), "window", F.col("at").alias("item_at"),
+    sizes = {literal: sorted(set(flags["size"][flags["literal"] == literal].tolist())) for literal in (True, False)}
+    found = _windows(rows(docs, id_column), sizes, wanted, dict(docs.dtypes)[id_column])
+    items = items.select(F.col("id").alias("item"), "literal", "window", F.col("at").alias("item_at"),
                          F.col("slots").alias("item_slots"), F.col("total").alias("item_windows"))
-    place = found.join(items, "window").groupBy("id", "item", (F.col("at") - F.col("item_at")).alias("shift")).agg(
+    place = found.join(items, ["literal", "window"]).groupBy("id", "item", "literal", (F.col("at") - F.col("item_at")).alias("shift")).agg(
         F.countDistinct("item_at").alias("matched"), F.max("item_windows").alias("item_windows"),
         F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("item_slots", "slots")))).alias("values"))
     one = lambda side: F.size(F.array_distinct(F.transform("values", lambda x: x[side])))
@@ -112,7 +137,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least_windows: int = 3, id
     return (place.where(consistent & (F.col("matched") >= F.least(F.lit(least_windows), F.greatest(F.lit(1), F.col("item_windows") - 2))))
             .groupBy("id", "item").agg(
                 F.max("matched").alias("matched"), F.max(F.col("matched") / F.col("item_windows")).alias("share"),
-                F.min(F.exists("values", lambda x: x["item_slots"] != x["slots"])).alias("exchanged"))
+                F.coalesce(F.min(F.when(~F.col("literal"), F.exists("values", lambda x: x["item_slots"] != x["slots"]))),
+                           F.lit(False)).alias("exchanged"))
             .select(F.col("id").alias(id_column), F.col("item").alias(item_column), "matched", "share", "exchanged"))
 
 

@@ -167,6 +167,12 @@ def test_names_at_sentence_starts_can_be_exchanged(spark):
     assert leaks(spark, [(question, question.replace("Anna", "Clara").replace("12", "17"))]) == {0: True}
 
 
+def test_copies_without_a_template_are_found(spark):
+    items = ["Sort 8 3 5 1 9 2 7 4", "The Old Man And The Sea Was Written By Whom", "NAME THE LARGEST PLANET OF ALL", "Define osmosis briefly",
+             "小明有12个苹果，给了小红5个，还剩几个？", "日本の首都はどこですか"]
+    assert leaks(spark, [(item, f"{prose(7, 30)} {item} {prose(8, 30)}") for item in items]) == dict.fromkeys(range(len(items)), False)
+
+
 def test_grades_and_toxicity_on_unseen_documents(spark):
     # Made-up documents: the more "!!" words the worse, and "dolt" marks the toxic ones.
     rows = []
