@@ -31,7 +31,9 @@ UNITS = frozenset("mm cm m km in ft mi mg g kg t lb oz ml l s sec min h hr hours
 
 NUMBER, NAME, UNIT = 1, 2, 3
 _NUMERIC = re.compile(r"[-+]?[$€£]?\d[\d.,:/]*%?$")
-_UPPER, _NUM, _UNIT = 1, 2, 4
+_UPPER, _NUM, _UNIT, _STOP = 1, 2, 4, 8
+_SHORTENED = re.compile(r"(?:[^\W\d_]|mr|mrs|ms|dr|st|prof|jr|sr)\.$", re.I)
+"""Initials and titles, whose full stop does not end a name."""
 _UNSPACED = re.compile("([\u0e00-\u109f\u1780-\u17ff\u3001-\u30ff\u3400-\u9fff\uf900-\ufaff"
                        "\uff01-\uff0f\uff1a-\uff9f\U00020000-\U0003ffff])")
 """Characters of scripts written without spaces, such as Chinese, Japanese and Thai."""
@@ -42,7 +44,8 @@ class _Words(dict):
 
     def __missing__(self, word: str) -> tuple[int, int]:
         bare = word.strip(".,;:!?\"'()[]«»")
-        flags = _UPPER * bare[:1].isupper() | _NUM * bool(_NUMERIC.match(bare)) | _UNIT * (bare.lower() in UNITS)
+        flags = (_UPPER * bare[:1].isupper() | _NUM * bool(_NUMERIC.match(bare)) | _UNIT * (bare.lower() in UNITS)
+                 | _STOP * (not word[-1].isalnum() and not _SHORTENED.match(word)))
         found = self[word] = (xxhash.xxh3_64_intdigest(bare.lower()), flags)
         return found
 
@@ -52,17 +55,28 @@ def split_words(text: str) -> list[str]:
     return (text if text.isascii() else _UNSPACED.sub(r" \1 ", text)).split()
 
 
-def template(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each word its hash in the template, its kind of placeholder or 0, and the hash of its own value."""
+def template(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The hash of each word, and for each part of the template its hash, its kind of placeholder or 0, and the hash of its value.
+
+    Capitalised words in a row are one name, up to a punctuation mark, so names of
+    any number of words can stand for each other.
+    """
     memo = kept_in_worker(_Words)
     if len(memo) > 1_000_000:
         memo.clear()
     known = list(map(memo.__getitem__, words))
-    value = np.fromiter((x[0] for x in known), np.uint64, len(known))
+    literal = np.fromiter((x[0] for x in known), np.uint64, len(known))
     flags = np.fromiter((x[1] for x in known), np.uint8, len(known))
     before = np.concatenate([[0], flags[:-1]]) if len(flags) else flags
     kind = np.where(flags & _NUM, NUMBER, np.where((flags & _UNIT > 0) & (before & _NUM > 0), UNIT, np.where(flags & _UPPER, NAME, 0)))
-    return np.where(kind > 0, kind.astype(np.uint64), value), kind, value
+    goes_on = np.zeros(len(kind), bool)
+    goes_on[1:] = (kind[1:] == NAME) & (kind[:-1] == NAME) & (flags[:-1] & _STOP == 0)
+    value = literal
+    if goes_on.any():
+        starts = np.flatnonzero(~goes_on)
+        nth = np.arange(len(kind)) - np.repeat(starts, np.diff(starts, append=len(kind)))
+        value, kind = np.add.reduceat(literal * (2 * nth + 1).astype(np.uint64), starts), kind[starts]
+    return literal, np.where(kind > 0, kind.astype(np.uint64), value), kind, value
 
 
 def _sizes(count: int, literal: bool) -> list[int]:
@@ -79,8 +93,8 @@ def _windows(rows: DataFrame, sizes: dict[bool, list[int]], wanted: np.ndarray |
         for batch in batches:
             out: dict[str, list] = {"id": [], "literal": [], "window": [], "size": [], "at": [], "slots": [], "total": []}
             for key, text in zip(batch["id"].to_pylist(), batch["text"], strict=True):
-                words, kinds, values = template(split_words(text.as_py()))
-                for literal, own in ((True, values), (False, words)):
+                words, parts, kinds, values = template(split_words(text.as_py()))
+                for literal, own in ((True, words), (False, parts)):
                     for size in sizes.get(literal, []) if wanted is not None else _sizes(len(own), literal):
                         if size > len(own):
                             continue
@@ -89,15 +103,15 @@ def _windows(rows: DataFrame, sizes: dict[bool, list[int]], wanted: np.ndarray |
                         if size < SHORTEST:  # a whole item, which may be a common word: one place is enough
                             at = at[np.unique(hashes[at], return_index=True)[1]]
                         for start in at.tolist():
-                            slots = kinds[start:start + size]
-                            if not literal and 2 * np.count_nonzero(slots) > size:
+                            slots = kinds[start:start + (0 if literal else size)]
+                            if 2 * np.count_nonzero(slots) > size:
                                 continue  # hardly any words of its own: such a template matches anything
                             out["id"].append(key)
                             out["literal"].append(literal)
                             out["window"].append(int(hashes[start].view(np.int64)))
                             out["size"].append(size)
                             out["at"].append(start)
-                            out["slots"].append([] if literal else values[start:start + size][slots > 0].view(np.int64).tolist())
+                            out["slots"].append(values[start:start + len(slots)][slots > 0].view(np.int64).tolist())
                             out["total"].append(len(hashes))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(out["id"], batch["id"].type), pa.array(out["literal"], pa.bool_()), pa.array(out["window"], pa.int64()),

@@ -167,6 +167,11 @@ def test_names_at_sentence_starts_can_be_exchanged(spark):
     assert leaks(spark, [(question, question.replace("Anna", "Clara").replace("12", "17"))]) == {0: True}
 
 
+def test_names_of_more_words_can_be_exchanged(spark):
+    question = "how long does the fast train that leaves from the port of Paris at noon need to reach the northern coast"
+    assert leaks(spark, [(question, question.replace("Paris", "New York")), (question, question.replace("Paris", "J. R. Smith"))]) == {0: True, 1: True}
+
+
 def test_copies_without_a_template_are_found(spark):
     items = ["Sort 8 3 5 1 9 2 7 4", "The Old Man And The Sea Was Written By Whom", "NAME THE LARGEST PLANET OF ALL", "Define osmosis briefly",
              "小明有12个苹果，给了小红5个，还剩几个？", "日本の首都はどこですか"]
