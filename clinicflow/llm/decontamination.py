@@ -1,9 +1,9 @@
 """Finds benchmark questions in documents, also with their numbers, names and units exchanged.
 
 Texts are turned into templates: numbers, names and units become typed
-placeholders.  Windows of template words are joined by their hash, and a match
-counts only if each placeholder value of the question stands for one and the
-same value wherever it occurs in the document's passage.  Windows of the words
+placeholders.  Windows of template words are joined by their hash, and matches
+count together only if each placeholder value of the question has one and the
+same replacement in all of them.  Windows of the words
 themselves are joined too: they find copies of questions that are too short or
 have too few words besides names and numbers for a template.
 """
@@ -11,6 +11,7 @@ have too few words besides names and numbers for a template.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -121,12 +122,50 @@ def _windows(rows: DataFrame, sizes: dict[bool, list[int]], wanted: np.ndarray |
     return rows.mapInArrow(run, f"id {kind}, literal boolean, window long, size long, at long, slots array<long>, total long")
 
 
+def longest_series(hits: list[dict]) -> int:
+    """Most matching windows in a row, by ``item_at``, in which each value of the item has one replacement."""
+    best, first, places = 0, 0, []
+    kept: list[dict[int, int]] = []
+    replacement: dict[int, int] = {}
+    uses: Counter[int] = Counter()
+    for hit in hits:
+        own = dict(zip(hit["item_slots"], hit["slots"]))
+        if any(own[a] != b for a, b in zip(hit["item_slots"], hit["slots"])):
+            continue
+        while any(uses[a] and replacement[a] != b for a, b in own.items()):
+            uses.subtract(kept[first].keys())
+            first += 1
+        replacement.update(own)
+        uses.update(own.keys())
+        kept.append(own)
+        places.append(places[-1] + (hit["item_at"] != last) if places else 0)
+        last = hit["item_at"]
+        best = max(best, places[-1] - places[first] + 1)
+    return best
+
+
+def _judged(places: DataFrame) -> DataFrame:
+    """Each place with the length of its longest series as ``matched``, and whether any value differs from the item's."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            hits = batch["hits"].to_pylist()
+            matched = pa.array([longest_series(x) for x in hits], pa.int64())
+            exchanged = pa.array([any(hit["item_slots"] != hit["slots"] for hit in x) for x in hits], pa.bool_())
+            yield pa.RecordBatch.from_arrays([*(batch[c] for c in kept), matched, exchanged], [*kept, "matched", "exchanged"])
+
+    kept = ["id", "item", "literal", "item_windows"]
+    kinds = dict(places.dtypes)
+    return places.select(*kept, "hits").mapInArrow(run, ", ".join(f"{c} {kinds[c]}" for c in kept) + ", matched long, exchanged boolean")
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, least_windows: int = 3, id_column: str = "doc_id",
                text_column: str = "text", item_column: str = "item_id") -> DataFrame:
     """Pairs of a document and a benchmark item that it contains.
 
     A pair needs ``least_windows`` matching windows in one place, or all but two
-    windows of a shorter item, with consistent placeholder values.  Every
+    windows of a shorter item, that are unchanged or replace each value of the
+    item by one value; two values may have the same replacement.  Every
     capitalised word counts as a name, also at the start of a sentence, where
     people are often named.  An item of up to four words is found wherever all of
     them stand in order, so leave out items of a single common word.  Where a
@@ -143,17 +182,15 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least_windows: int = 3, id
     found = _windows(rows(docs, id_column), sizes, wanted, dict(docs.dtypes)[id_column])
     items = items.select(F.col("id").alias("item"), "literal", "window", F.col("at").alias("item_at"),
                          F.col("slots").alias("item_slots"), F.col("total").alias("item_windows"))
-    place = found.join(items, ["literal", "window"]).groupBy("id", "item", "literal", (F.col("at") - F.col("item_at")).alias("shift")).agg(
-        F.countDistinct("item_at").alias("matched"), F.max("item_windows").alias("item_windows"),
-        F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("item_slots", "slots")))).alias("values"))
-    one = lambda side: F.size(F.array_distinct(F.transform("values", lambda x: x[side])))
-    consistent = (one("item_slots") == F.size("values")) & (one("slots") == F.size("values"))
-    return (place.where(consistent & (F.col("matched") >= F.least(F.lit(least_windows), F.greatest(F.lit(1), F.col("item_windows") - 2))))
-            .groupBy("id", "item").agg(
-                F.max("matched").alias("matched"), F.max(F.col("matched") / F.col("item_windows")).alias("share"),
-                F.coalesce(F.min(F.when(~F.col("literal"), F.exists("values", lambda x: x["item_slots"] != x["slots"]))),
-                           F.lit(False)).alias("exchanged"))
-            .select(F.col("id").alias(id_column), F.col("item").alias(item_column), "matched", "share", "exchanged"))
+    places = found.join(items, ["literal", "window"]).groupBy("id", "item", "literal", (F.col("at") - F.col("item_at")).alias("shift")).agg(
+        F.max("item_windows").alias("item_windows"), F.sort_array(F.collect_set(F.struct("item_at", "item_slots", "slots"))).alias("hits"))
+    needed = F.least(F.lit(least_windows), F.greatest(F.lit(1), F.col("item_windows") - 2))
+    best = F.max(F.struct((F.col("matched") / F.col("item_windows")).alias("share"), "matched"))
+    # Part of an item's words says nothing of the rest; all of them tell a copy even where a name before it joins its first word.
+    telling = F.when(~F.col("literal") | (F.col("matched") == F.col("item_windows")), F.col("exchanged"))
+    return (_judged(places.where(F.size("hits") >= needed)).where(F.col("matched") >= needed)
+            .groupBy("id", "item").agg(best.alias("best"), F.coalesce(F.min(telling), F.lit(False)).alias("exchanged"))
+            .select(F.col("id").alias(id_column), F.col("item").alias(item_column), "best.matched", "best.share", "exchanged"))
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

@@ -164,7 +164,7 @@ def leaks(spark, pairs: list[tuple[str, str]]) -> dict[int, bool]:
 def test_names_at_sentence_starts_can_be_exchanged(spark):
     question = ("Anna has 12 apples and gives 5 to Ben. Anna then buys 3 more at the shop. "
                 "How many apples does Anna have now?")
-    assert leaks(spark, [(question, question.replace("Anna", "Clara").replace("12", "17"))]) == {0: True}
+    assert leaks(spark, [(question, question.replace("Anna", "Clara").replace("12", "17")), (question, f"by Ben {question}")]) == {0: True, 1: False}
 
 
 def test_names_of_more_words_can_be_exchanged(spark):
@@ -172,6 +172,14 @@ def test_names_of_more_words_can_be_exchanged(spark):
     assert leaks(spark, [(question, question.replace("Paris", "New York")), (question, question.replace("Paris", "J. R. Smith"))]) == {0: True, 1: True}
 
 
+def test_values_need_one_replacement_each(spark):
+    short = "if a farmer has 3 cows and buys 4 goats how many legs do the animals have"
+    long = f"{short} when each of them has lost one leg in a fight with 3 wolves that came down from the hills"
+    again = "a box holds 3 red and 3 blue balls so how many are there"
+    assert leaks(spark, [(short, short.replace("3", "5").replace("4", "5")), (long, long.replace("3 wolves", "8 wolves")),
+                         (again, again.replace("3 blue", "7 blue"))]) == {0: True, 1: True}
+
+
 def test_copies_without_a_template_are_found(spark):
     items = ["Sort 8 3 5 1 9 2 7 4", "The Old Man And The Sea Was Written By Whom", "NAME THE LARGEST PLANET OF ALL", "Define osmosis briefly",
              "小明有12个苹果，给了小红5个，还剩几个？", "日本の首都はどこですか"]
