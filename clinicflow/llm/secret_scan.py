@@ -28,12 +28,20 @@ _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x
 _ASSIGN_WORDS = ("password", "passwd", "secret", "token", "apikey", "api_key")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{24,}")
-_ENCODED = re.compile(r"[A-Za-z0-9+/_-]{40,}={0,2}")
 _ANY_HEX = re.compile(r"(?:[0-9a-fA-F]{2}){32,}")
-_PEM = re.compile(r"-----BEGIN [A-Z0-9 ]*PRIVATE KEY-----([A-Za-z0-9+/=\s]+)-----END [A-Z0-9 ]*PRIVATE KEY-----", re.A)
+_BREAK = r"""(?:[\s"'`,]|\\++[nrt\s]|(?<=["'`\s])[+.](?=["'`\s]))"""
+"""What parts the lines of a key, also in JSON and in strings of source code, where line breaks are written as backslash-n."""
+_BREAKS = re.compile(_BREAK + "++")
+_PEM = re.compile(r"-----BEGIN [A-Z0-9 ]*PRIVATE KEY-----((?:" + _BREAK + r"|[A-Za-z0-9+/=]|\\++/)++)-----END [A-Z0-9 ]*PRIVATE KEY-----")
+_KEY_START = re.compile(r"[Mb](?:(?<![A-Za-z0-9+/_-].)|(?<=\\[nrt].))(?:(?<=M)[A-P]|(?<=b)3BlbnNzaC1rZXkt)(?=[A-Za-z0-9+/_-]{10})")
+"""How base64 of a DER sequence or an OpenSSH key starts."""
+_LINE = re.compile(r"(?:[A-Za-z0-9+/_-]++|\\++/)++")
 _SIGNED = re.compile(r"ey[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
 
 INTEGER, OCTETS, OBJECT_ID, SEQUENCE = 0x02, 0x04, 0x06, 0x30
+_PASSWORD_BASED = (bytes.fromhex("2a864886f70d0105"), bytes.fromhex("2a864886f70d010c01"))
+"""Object ids of encryption by a password start with these: PKCS#5 and PKCS#12."""
+_OPENSSH = b"openssh-key-v1\0"
 
 
 def decode64(text: str) -> bytes:
@@ -67,10 +75,9 @@ def der_items(data: bytes) -> list[tuple[int, bytes]] | None:
 
 
 def is_private_key(data: bytes) -> bool:
-    """Whether these bytes are an RSA, elliptic-curve, wrapped or OpenSSH private key."""
-    magic = b"openssh-key-v1\0"
-    if data.startswith(magic):
-        at, strings = len(magic), 0
+    """Whether these bytes are an RSA, DSA, elliptic-curve, wrapped, encrypted or OpenSSH private key."""
+    if data.startswith(_OPENSSH):
+        at, strings = len(_OPENSSH), 0
         while at + 4 <= len(data):
             if strings == 3:  # after cipher, derivation and its options comes the number of keys
                 at += 4
@@ -81,15 +88,56 @@ def is_private_key(data: bytes) -> bool:
         return False
     items = der_items(outer[0][1]) or []
     tags = [tag for tag, _ in items]
+    if tags == [SEQUENCE, OCTETS]:
+        return bool(inner := der_items(items[0][1])) and inner[0][0] == OBJECT_ID and inner[0][1].startswith(_PASSWORD_BASED)
     if tags[:1] != [INTEGER] or items[0][1] not in (b"\0", b"\1"):
         return False
-    if len(tags) >= 9 and set(tags[:9]) == {INTEGER}:
+    if (len(tags) >= 9 or len(tags) == 6) and set(tags[:9]) == {INTEGER}:
         return True
     if tags[1:3] == [SEQUENCE, OCTETS]:
         return bool(inner := der_items(items[1][1])) and inner[0][0] == OBJECT_ID
     return tags[1:2] == [OCTETS] and items[0][1] == b"\1" and len(items[1][1]) >= 20
 
 
+def key_size(data: bytes) -> int | None:
+    """Bytes that a key starting like this says it has; None if that takes more bytes to tell.
+
+    Lengths of more than two bytes, 64 kB, are no key's and give 0.
+    """
+    if data[:1] == b"\x30":
+        width = data[1] & 0x7F if data[1] & 0x80 else 0
+        return 0 if width > 2 else 2 + width + (int.from_bytes(data[2:2 + width], "big") if width else data[1])
+    at = len(_OPENSSH)
+    for string in range(5):
+        at += 4 * (string == 3)
+        if at + 4 > len(data):
+            return None
+        length = int.from_bytes(data[at:at + 4], "big")
+        if length >> 16:
+            return 0
+        at += 4 + length
+    return at
+
+
+def encoded_key_end(text: str, start: int) -> int | None:
+    """Where the base64 key that starts here ends, if it is one; it may go on over several lines."""
+    encoded, at, size = "", start, None
+    while line := _LINE.match(text, at):
+        encoded += line[0].replace("\\", "")
+        at = line.end()
+        if size is None:
+            size = key_size(decode64(encoded[:len(encoded) // 4 * 4]))
+        whole = -(-(size or 0) * 4 // 3)
+        if size == 0 or size and len(encoded) >= whole:
+            fits = size and len(encoded) == whole and is_private_key(decode64(encoded))
+            return at + len(re.match("={0,2}", text[at:at + 2])[0]) if fits else None
+        gap = _BREAKS.match(text, at)
+        if not gap or not re.search(r"[\n\r\\]", gap[0]):
+            return None
+        at = gap.end()
+    return None
+
+
 def is_signed_token(text: str) -> bool:
     """Whether the first part of a dotted token is a JSON header with an algorithm, the second a JSON object."""
     try:
@@ -107,10 +155,12 @@ def scan(text: str) -> list[tuple[str, int, int]]:
         found += [("assign", *m.span()) for m in _ASSIGN.finditer(text) if len(m[2]) >= 6]
     found += [("access", *m.span()) for m in _ACCESS.finditer(text) if len(m[0]) >= 20]
     found += [("hex", *m.span()) for m in _HEX.finditer(text)]
-    keys = [m.span() for m in _PEM.finditer(text) if is_private_key(decode64(m[1]))]
+    keys = [m.span() for m in _PEM.finditer(text) if is_private_key(decode64(_BREAKS.sub("", m[1]).replace("\\", "")))]
     inside = lambda m: any(start <= m.start() < end for start, end in keys)
     keys += [m.span() for m in _ANY_HEX.finditer(text) if is_private_key(bytes.fromhex(m[0]))]
-    keys += [m.span() for m in _ENCODED.finditer(text) if not inside(m) and is_private_key(decode64(m[0]))]
+    for m in _KEY_START.finditer(text):
+        if not inside(m) and (end := encoded_key_end(text, m.start())):
+            keys.append((m.start(), end))
     found += [("private_key", *span) for span in keys]
     if "ey" in text and "." in text:
         found += [("signed_token", *m.span()) for m in _SIGNED.finditer(text) if is_signed_token(m[0])]

@@ -143,6 +143,32 @@ def test_secrets_need_their_structure():
     assert secret_scan.scan(key[:-12]) == [] and secret_scan.scan("") == []
 
 
+def test_private_keys_in_strings_and_over_lines():
+    def item(tag: int, body: bytes) -> bytes:
+        size = len(body)
+        return bytes([tag]) + (bytes([size]) if size < 128 else b"\x82" + size.to_bytes(2, "big")) + body
+
+    # All keys here are made up for the test.
+    number = lambda k: item(2, bytes([k] * 40))
+    rsa = item(0x30, item(2, b"\0") + b"".join(map(number, range(1, 9))))
+    dsa = item(0x30, item(2, b"\0") + b"".join(map(number, range(1, 6))))
+    locked = item(0x30, item(0x30, item(6, bytes.fromhex("2a864886f70d01050d")) + item(0x30, b"")) + item(4, b"x" * 90))
+    string = lambda body: len(body).to_bytes(4, "big") + body
+    ssh = b"openssh-key-v1\0" + string(b"none") + string(b"none") + string(b"") + b"\0\0\0\1" + string(b"p" * 51) + string(b"s" * 136)
+    found = lambda text: [text[a:b] for kind, a, b in secret_scan.scan(text) if kind == "private_key"]
+    for key in (rsa, dsa, locked, ssh):
+        code = base64.b64encode(key).decode()
+        lines = [code[at:at + 64] for at in range(0, len(code), 64)]
+        body = "\n".join(lines)
+        pem = f"-----BEGIN PRIVATE KEY-----\n{body}\n-----END PRIVATE KEY-----"
+        assert found(f"a {code} b") == [code] and found(f"a\n{body}\nand more") == [body] and found(pem) == [pem]
+        for quoted in (json.dumps(pem)[1:-1], json.dumps(json.dumps(pem))[3:-3], json.dumps(pem)[1:-1].replace("/", "\\/"),
+                       pem.replace("\n", '\\n" +\n  "')):
+            assert found(f'{{"key": "{quoted}\\n"}}') == [quoted]
+        assert found(json.dumps(f"a\n{body}\nand more")) == [json.dumps(body)[1:-1]]
+        assert found("\n".join(lines[:-1])) == [] and found("\n".join(lines[1:])) == []
+
+
 def test_reworded_questions_are_found(spark):
     question = "a train leaves the old station at 9 km from Paris and reaches Rome after 12 hours of slow travel in total"
     swapped = question.replace("Paris", "Oslo").replace("12", "15").replace("Rome", "Bern")
