@@ -16,7 +16,7 @@ from clinicflow.functions.calendar import as_of_date
 from clinicflow.schema import TableSpec
 
 ROWS_PER_ID_BUCKET = 4_000_000
-"""Rows numbered by one task when dense ids are assigned; buckets are balanced by quantiles."""
+"""Most rows numbered by one task when dense ids are assigned; buckets are balanced by quantiles."""
 
 
 def next_id_base(table: DataFrame, id_col: str) -> int:
@@ -26,12 +26,14 @@ def next_id_base(table: DataFrame, id_col: str) -> int:
 
 
 def _bucket_expr(col: Column, splits: list[float]) -> Column:
-    """Index of the quantile bucket of ``col``: a balanced tree of comparisons, monotone in ``col``."""
+    """Index of the quantile bucket of ``col``: a balanced tree of comparisons, monotone in ``col``, nulls first."""
+    value = F.coalesce(col.cast("double"), F.lit(float("-inf")))
+
     def tree(lo: int, hi: int) -> Column:
         if lo == hi:
             return F.lit(lo)
         mid = (lo + hi) // 2
-        return F.when(col.cast("double") < F.lit(splits[mid]), tree(lo, mid)).otherwise(tree(mid + 1, hi))
+        return F.when(value < F.lit(splits[mid]), tree(lo, mid)).otherwise(tree(mid + 1, hi))
     return tree(0, len(splits))
 
 
@@ -43,21 +45,17 @@ def assign_dense_ids(df: DataFrame, order_col: str, id_col: str, base: int,
     split into quantile buckets of ``order_col``; each bucket is numbered by its
     own task and shifted by the row count of the buckets before it.  Bucket
     counts form a tiny table, so the shift is a broadcast join.  The result is
-    the same however the input is partitioned.  ``max_rows``, an upper bound on
-    the row count when the caller knows one, saves counting; when it allows a
-    single bucket ``df`` is read once by the numbering, otherwise it is also
-    sampled for the bucket bounds, so pass a materialised frame.
+    the same however the input is partitioned.  There is a bucket for each shuffle
+    partition, and more if they would exceed ``rows_per_bucket``.  ``max_rows``, an
+    upper bound on the row count when the caller knows one, saves counting.
+    ``df`` is also read for the bucket bounds, so pass a materialised frame.
     """
     n = df.count() if max_rows is None else max_rows
-    buckets = max(1, math.ceil(n / rows_per_bucket))
-    if buckets == 1:
-        # At most one bucket of rows: one task numbers them, no offsets are needed.
-        rank = F.row_number().over(Window.orderBy(order_col))
-        return df.withColumn(id_col, (F.lit(base) + rank).cast("bigint"))
-    else:
-        probs = [i / buckets for i in range(1, buckets)]
-        splits = df.approxQuantile(order_col, probs, 1.0 / (4 * buckets))
-        bucket = _bucket_expr(F.col(order_col), sorted(splits))
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = max(1, min(n, partitions), math.ceil(n / rows_per_bucket))
+    probs = [i / buckets for i in range(1, buckets)]
+    splits = df.approxQuantile(order_col, probs, 1.0 / (4 * buckets)) if probs else []
+    bucket = _bucket_expr(F.col(order_col), sorted(splits))
     tagged = df.withColumn("_bucket", bucket)
     counts = tagged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select("_bucket", (F.sum("_n").over(Window.orderBy("_bucket")) - F.col("_n")).alias("_offset"))

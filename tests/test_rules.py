@@ -72,6 +72,13 @@ def test_dense_ids_across_many_buckets(spark):
     assert [n for _, n in got] == list(range(101, 101 + len(got)))
 
 
+def test_few_dense_ids_are_numbered_by_several_tasks(spark):
+    df = spark.range(0, 5000).select((F.col("id") * 7919 % 100003).alias("seq")).checkpoint()
+    numbered = changes.assign_dense_ids(df, "seq", "new_id", 100)
+    assert [r.new_id for r in numbered.orderBy("seq").collect()] == list(range(101, 5101))
+    assert "row_number() windowspecdefinition(_bucket" in numbered._jdf.queryExecution().analyzed().toString()
+
+
 def test_parse_and_price_edges(spark):
     reqs = billings(spark, [(1, 2, "{}"), (2, 2, "[]"), (3, 2, "[1,2,3,4]"), (4, 2, "[7]"),
                             (5, 2, '[{"procedure_id": 1.5}]'), (6, 2, '[{"procedure_id": "2"}]'),
