@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 
 from clinicflow.functions.calendar import as_of_date
 from clinicflow.functions.payload import MAX_PROCEDURES, array_length, parsed_elements
-from clinicflow.operators.changes import assign_dense_ids, next_id_base, update_where, upsert
+from clinicflow.operators.changes import next_id_base, number_rows, update_where, upsert
 from clinicflow.operators.coverage import with_coverage
 from clinicflow.schema import MONEY, MONEY_LIMIT, TOTAL
 from clinicflow.session import materialize
@@ -177,18 +177,17 @@ def open_invoices(invoice: DataFrame, as_of: str) -> DataFrame:
 
 
 def find_or_open_invoices(invoice: DataFrame, accepted: DataFrame, as_of: str, base: int | None = None,
-                          max_rows: int | None = None) -> DataFrame:
+                          order: tuple[str, ...] = ("seq",)) -> DataFrame:
     """Per insurer billed by ``accepted``: the highest pending invoice issued in the month of
     ``as_of`` (``is_new`` false), or a new invoice numbered above the largest id, ordered by
-    the insurer's lowest accepted seq.  ``invoice`` may be the whole table or any part of it
-    that holds its open invoices; ``base`` is then required."""
-    billed = accepted.groupBy("insurer_id").agg(F.min("seq").alias("_first_seq"))
+    the insurer's first accepted request in the order of the columns ``order``.  ``invoice`` may be
+    the whole table or any part of it that holds its open invoices; ``base`` is then required."""
+    billed = accepted.groupBy("insurer_id").agg(F.min(F.struct(*order)).alias("_first"))
     open_now = open_invoices(invoice, as_of).groupBy("insurer_id").agg(F.max("invoice_id").alias("_open_id"))
-    chosen = billed.join(open_now, "insurer_id", "left")
+    chosen = materialize(billed.join(open_now, "insurer_id", "left"))
     if base is None:
         base = next_id_base(invoice, "invoice_id")
-    fresh = assign_dense_ids(chosen.where(F.col("_open_id").isNull()).select("insurer_id", "_first_seq"),
-                             "_first_seq", "invoice_id", base, max_rows=max_rows)
+    fresh = number_rows(chosen.where(F.col("_open_id").isNull()), ["_first"], "invoice_id", base + 1)
     return (chosen.where(F.col("_open_id").isNotNull())
             .select("insurer_id", F.col("_open_id").alias("invoice_id"), F.lit(False).alias("is_new"))
             .unionByName(fresh.select("insurer_id", "invoice_id", F.lit(True).alias("is_new"))))
@@ -244,10 +243,9 @@ class BillingRun:
                         F.col("invoice_total").cast(TOTAL).alias("invoice_total")))
 
 
-def number_items(accepted: DataFrame, chosen: DataFrame, item_base: int, max_rows: int | None = None) -> DataFrame:
-    """One new item per accepted request, ids above ``item_base`` in seq order, on the chosen invoice."""
-    return (assign_dense_ids(accepted.select("seq", "appointment_id", "insurer_id", "amount"), "seq", "item_id",
-                             item_base, max_rows=max_rows)
+def number_items(accepted: DataFrame, chosen: DataFrame, item_base: int, order: tuple[str, ...] = ("seq",)) -> DataFrame:
+    """One new item per accepted request, ids above ``item_base`` in the given order, on the chosen invoice."""
+    return (number_rows(accepted.select(*order, "appointment_id", "insurer_id", "amount"), list(order), "item_id", item_base + 1)
             .join(chosen.select("insurer_id", "invoice_id"), "insurer_id")
             .select("item_id", "invoice_id", "appointment_id", F.col("amount").cast(MONEY).alias("amount")))
 
@@ -260,24 +258,15 @@ def opened_invoices(chosen: DataFrame, as_of: str) -> DataFrame:
 
 
 def apply_accepted(t: ClinicTables, judged: DataFrame, as_of: str, invoice_base: int | None = None,
-                   item_base: int | None = None, max_rows: int | None = None,
-                   summed_items: DataFrame | None = None) -> tuple[DataFrame, DataFrame, ClinicTables]:
-    """The five effects of the accepted requests in ``judged`` (a materialised frame).
-
-    ``max_rows`` bounds the number of requests in ``judged`` when the caller
-    knows it; ``summed_items`` gives ``(invoice_id, amount)`` rows equivalent to
-    the existing items for re-summing totals (default: the item table).
-    """
+                   item_base: int | None = None, order: tuple[str, ...] = ("seq",)) -> tuple[DataFrame, DataFrame, ClinicTables]:
+    """The five effects of the accepted requests in ``judged`` (a materialised frame), numbered in the given order."""
     accepted = judged.where(F.col("outcome") == "ACCEPTED")
-    chosen = materialize(find_or_open_invoices(t.invoice, accepted, as_of, invoice_base, max_rows))
+    chosen = find_or_open_invoices(t.invoice, accepted, as_of, invoice_base, order)
     if item_base is None:
         item_base = next_id_base(t.invoice_item, "item_id")
-    items = number_items(accepted, chosen, item_base, max_rows)
-    opened = opened_invoices(chosen, as_of)
+    items = number_items(accepted, chosen, item_base, order)
     all_items = t.invoice_item.unionByName(items.select(*t.invoice_item.columns))
-    summed = all_items if summed_items is None else summed_items.select("invoice_id", "amount").unionByName(
-        items.select("invoice_id", "amount"))
-    invoice = refresh_touched_totals(t.invoice.unionByName(opened), summed, items)
+    invoice = refresh_touched_totals(t.invoice.unionByName(opened_invoices(chosen, as_of)), all_items, items)
     appointment = update_where(t.appointment, accepted, ["appointment_id"], {"status": F.lit("COMPLETED")})
     lines = upsert(t.appointment_procedure, billed_lines(accepted), ["appointment_id", "procedure_id"], ["quantity"])
     tables = t.with_tables(appointment=appointment, appointment_procedure=lines, invoice=invoice,

@@ -19,12 +19,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clinicflow.functions.calendar import calendar_failure
-from clinicflow.operators.changes import assign_dense_ids, next_id_base
+from clinicflow.operators.changes import next_id_base, number_rows
 from clinicflow.sources.tables import ClinicTables
 from clinicflow.session import materialize
 
@@ -68,8 +67,7 @@ def resolve_slots(requests: DataFrame, appointment: DataFrame) -> DataFrame:
 def assign_booking_ids(requests: DataFrame, appointment: DataFrame) -> DataFrame:
     """Every distinct seq numbered above the current largest visit id, dense and in seq order."""
     base = next_id_base(appointment, "appointment_id")
-    seqs = materialize(requests.select("seq").distinct())
-    return assign_dense_ids(seqs, "seq", "new_id", base)
+    return number_rows(requests.select("seq").distinct(), ["seq"], "new_id", base + 1)
 
 
 def decide(t: ClinicTables, requests: DataFrame, as_of: str) -> DataFrame:
@@ -94,16 +92,11 @@ def decide(t: ClinicTables, requests: DataFrame, as_of: str) -> DataFrame:
             .withColumn("failure", failure).drop("_patient", "_doctor", "_held"))
 
 
-def settle(decided: DataFrame, won: DataFrame | None, base: int, max_rows: int | None = None
-           ) -> tuple[DataFrame, DataFrame]:
-    """Apply the slot rule among requests and number the winners.
+def settle(decided: DataFrame, won: DataFrame | None = None) -> DataFrame:
+    """Apply the slot rule among requests: ``decided`` with its final ``outcome``.
 
-    Returns ``(outcomes, new_visits)``: one ``(seq, outcome, appointment_id)`` per
-    request and one scheduled visit per accepted request, ids ``base+1, ...`` in
-    seq order.  ``won`` lists the (doctor_id, starts_at) booked since the
-    starting tables were read (by earlier batches); ``max_rows`` bounds the
-    number of requests when the caller knows it.  The decisions are
-    materialised once and both results read them.
+    ``won`` lists the (doctor_id, starts_at) booked since the starting tables
+    were read (by earlier batches).  ``decided`` is read twice.
     """
     flagged = decided
     if won is not None:
@@ -112,28 +105,22 @@ def settle(decided: DataFrame, won: DataFrame | None, base: int, max_rows: int |
         flagged = flagged.withColumn("failure", failure).drop("_held")
     winners = (flagged.where(F.col("failure").isNull())
                .groupBy(*SLOT).agg(F.min("seq").alias("_winner")))
-    judged = (flagged.join(winners, SLOT, "left")
-              .withColumn("outcome", F.coalesce(
-                  F.col("failure"),
-                  F.when(F.col("seq") == F.col("_winner"), F.lit("ACCEPTED")).otherwise(F.lit("SLOT_TAKEN"))))
-              .drop("_winner"))
-    # Both branches of the union below read the decisions: with a known bound they are only cached
-    # until the checkpoint of the union is written, otherwise they are checkpointed for the id sampling.
-    kept = judged.persist(StorageLevel.MEMORY_AND_DISK) if max_rows is not None else None
-    if max_rows is None:
-        judged = materialize(judged)
-    accepted = assign_dense_ids(judged.where(F.col("outcome") == "ACCEPTED"), "seq", "appointment_id", base,
-                                max_rows=max_rows)
-    decided_all = materialize(judged.where(F.col("outcome") != "ACCEPTED")
-                              .withColumn("appointment_id", F.lit(None).cast("bigint"))
-                              .unionByName(accepted))
-    if kept is not None:
-        kept.unpersist()
-    outcomes = decided_all.select(*OUTCOME_COLUMNS)
-    new_visits = (decided_all.where(F.col("outcome") == "ACCEPTED")
-                  .select("appointment_id", "patient_id", "doctor_id", "starts_at",
-                          F.lit("SCHEDULED").alias("status"), "note"))
-    return outcomes, new_visits
+    return (flagged.join(winners, SLOT, "left")
+            .withColumn("outcome", F.coalesce(
+                F.col("failure"),
+                F.when(F.col("seq") == F.col("_winner"), F.lit("ACCEPTED")).otherwise(F.lit("SLOT_TAKEN"))))
+            .drop("_winner"))
+
+
+def number_visits(judged: DataFrame, base: int, order: list[str]) -> tuple[DataFrame, DataFrame]:
+    """``(requests, new_visits)`` of a materialised ``judged``: every request with the
+    ``appointment_id`` it got, and one scheduled visit per accepted request, ids ``base+1, ...`` in
+    the order of the columns ``order``."""
+    accepted = number_rows(judged.where(F.col("outcome") == "ACCEPTED"), order, "appointment_id", base + 1)
+    rejected = judged.where(F.col("outcome") != "ACCEPTED").withColumn("appointment_id", F.lit(None).cast("bigint"))
+    new_visits = accepted.select("appointment_id", "patient_id", "doctor_id", "starts_at",
+                                 F.lit("SCHEDULED").alias("status"), "note")
+    return rejected.unionByName(accepted), new_visits
 
 
 @dataclass(frozen=True)
@@ -148,9 +135,10 @@ class BookingRun:
 def book_appointments(t: ClinicTables, requests: DataFrame, as_of: str) -> BookingRun:
     """Book a batch of distinct requests against the starting tables."""
     base = next_id_base(t.appointment, "appointment_id")
-    outcomes, new_visits = settle(materialize(decide(t, requests, as_of)), None, base)
+    judged = materialize(settle(materialize(decide(t, requests, as_of))))
+    served, new_visits = number_visits(judged, base, ["seq"])
     appointment = t.appointment.unionByName(new_visits)
-    return BookingRun(outcomes, new_visits, t.with_tables(appointment=appointment))
+    return BookingRun(served.select(*OUTCOME_COLUMNS), new_visits, t.with_tables(appointment=appointment))
 
 
 def outcome_counts(outcomes: DataFrame) -> DataFrame:

@@ -7,16 +7,15 @@ writes it to a fresh folder and never overwrites a path it is reading.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clinicflow.functions.calendar import as_of_date
 from clinicflow.schema import TableSpec
+from clinicflow.session import materialize
 
-ROWS_PER_ID_BUCKET = 4_000_000
-"""Most rows numbered by one task when dense ids are assigned; buckets are balanced by quantiles."""
+PLACE_BITS = 33
+"""``monotonically_increasing_id`` keeps a row's place within its partition in so many low bits."""
 
 
 def next_id_base(table: DataFrame, id_col: str) -> int:
@@ -25,44 +24,26 @@ def next_id_base(table: DataFrame, id_col: str) -> int:
     return 1 if top is None else int(top)
 
 
-def _bucket_expr(col: Column, splits: list[float]) -> Column:
-    """Index of the quantile bucket of ``col``: a balanced tree of comparisons, monotone in ``col``, nulls first."""
-    value = F.coalesce(col.cast("double"), F.lit(float("-inf")))
-
-    def tree(lo: int, hi: int) -> Column:
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(value < F.lit(splits[mid]), tree(lo, mid)).otherwise(tree(mid + 1, hi))
-    return tree(0, len(splits))
-
-
-def assign_dense_ids(df: DataFrame, order_col: str, id_col: str, base: int,
-                     rows_per_bucket: int = ROWS_PER_ID_BUCKET, max_rows: int | None = None) -> DataFrame:
-    """Add ``id_col`` = ``base`` + rank of ``order_col`` (unique, non-null), dense and in order.
+def number_rows(df: DataFrame, order: list[str], name: str, first: int = 0) -> DataFrame:
+    """Add ``name`` = ``first``, ``first`` + 1, ... in the order of the columns ``order``, nulls first.
 
-    A global ``row_number`` would sort everything in one task.  Instead rows are
-    split into quantile buckets of ``order_col``; each bucket is numbered by its
-    own task and shifted by the row count of the buckets before it.  Bucket
-    counts form a tiny table, so the shift is a broadcast join.  The result is
-    the same however the input is partitioned.  There is a bucket for each shuffle
-    partition, and more if they would exceed ``rows_per_bucket``.  ``max_rows``, an
-    upper bound on the row count when the caller knows one, saves counting.
-    ``df`` is also read for the bucket bounds, so pass a materialised frame.
+    Rows are range-partitioned by these columns, numbered within each
+    partition by its own task, and shifted by the row counts of the partitions
+    before it, so no task sees more than its range.  Where ``order`` tells all
+    rows apart the result is the same however the input is partitioned.  Range
+    bounds come from a sample, which reads ``df`` once more: pass a stored frame
+    if its plan is costly.
     """
-    n = df.count() if max_rows is None else max_rows
-    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    buckets = max(1, min(n, partitions), math.ceil(n / rows_per_bucket))
-    probs = [i / buckets for i in range(1, buckets)]
-    splits = df.approxQuantile(order_col, probs, 1.0 / (4 * buckets)) if probs else []
-    bucket = _bucket_expr(F.col(order_col), sorted(splits))
-    tagged = df.withColumn("_bucket", bucket)
-    counts = tagged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select("_bucket", (F.sum("_n").over(Window.orderBy("_bucket")) - F.col("_n")).alias("_offset"))
-    rank = F.row_number().over(Window.partitionBy("_bucket").orderBy(order_col))
-    return (tagged.join(F.broadcast(offsets), "_bucket")
-            .withColumn(id_col, (F.lit(base) + F.col("_offset") + rank).cast("bigint"))
-            .drop("_bucket", "_offset"))
+    # Bounds are sampled anew in each run of a plan, so partitions and places are stored together.
+    placed = materialize(df.repartitionByRange(*order).sortWithinPartitions(*order)
+                         .withColumn("_place", F.monotonically_increasing_id())
+                         .withColumn("_range", F.shiftright("_place", PLACE_BITS)))
+    counts = placed.groupBy("_range").agg(F.count(F.lit(1)).alias("_rows"))
+    before = counts.select("_range", (F.sum("_rows").over(Window.orderBy("_range")) - F.col("_rows")).alias("_before"))
+    place = F.col("_place").bitwiseAND(F.lit((1 << PLACE_BITS) - 1))
+    return (placed.join(F.broadcast(before), "_range")  # one row for each partition
+            .withColumn(name, (F.lit(first) + F.col("_before") + place).cast("bigint"))
+            .drop("_range", "_place", "_before"))
 
 
 def insert_ignore(target: DataFrame, rows: DataFrame, keys: list[list[str]], order_col: str) -> DataFrame:

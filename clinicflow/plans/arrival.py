@@ -4,25 +4,28 @@ Requests are grouped by the calendar date on which the client sent them and
 the batches run in date order, each against the tables left by the batches
 before it.  The checks that depend only on the starting tables are
 evaluated once for the whole feed; each batch then applies the rules that
-depend on earlier batches (slots already won, visits already completed,
-invoices already opened, ids already used) to its own rows, read from a
-staging table partitioned by receive date.  The state
-carried from batch to batch is what the earlier batches changed (new
-visits, completions, lines, items and the invoice table), materialised with
-``checkpoint()`` after every batch so lineage stays one batch deep.
+depend on earlier batches (slots already won, visits already completed) to
+its own rows, read from a staging table partitioned by receive date.  What a
+batch changes is materialised with ``checkpoint()``, so lineage stays one batch
+deep.  Ids follow the order of dates and, within a date, of ``seq``, whatever
+the batches decide, so new visits, invoices and items are numbered once, after
+the last batch.
 """
 
 from __future__ import annotations
 
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clinicflow.operators import billing, booking
-from clinicflow.operators.changes import next_id_base, update_where, upsert
-from clinicflow.sources.tables import ClinicTables
+from clinicflow.operators.changes import next_id_base
 from clinicflow.session import fresh_dir, materialize
+from clinicflow.sources.tables import ClinicTables
+
+BY_DAY = ("batch_day", "seq")
 
 
 def _staged_by_day(decided: DataFrame) -> DataFrame:
@@ -34,11 +37,9 @@ def _staged_by_day(decided: DataFrame) -> DataFrame:
     return spark.read.schema(decided.schema).parquet(path)
 
 
-def _batch_days(decided: DataFrame) -> list[tuple]:
-    """``(day, requests)`` per calendar day of the feed, in date order: one row per day, so the
-    list stays small whatever the volume."""
-    counts = decided.groupBy("batch_day").agg(F.count(F.lit(1)).alias("n")).orderBy("batch_day")
-    return [(r[0], int(r[1])) for r in counts.collect()]
+def _batch_days(decided: DataFrame) -> list[date]:
+    """The calendar days of the feed in order: a short list whatever the volume."""
+    return sorted(r[0] for r in decided.select("batch_day").distinct().collect())
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -53,23 +54,16 @@ def book_in_arrival_batches(t: ClinicTables, requests: DataFrame, as_of: str) ->
     """
     dated = requests.withColumn("batch_day", F.to_date("received_at"))
     decided = _staged_by_day(booking.decide(t, dated, as_of))
-    final = decided.where(F.col("failure").isNotNull()).select(
-        "seq", "batch_day", F.col("failure").alias("outcome"), F.lit(None).cast("bigint").alias("appointment_id"))
+    judged = [decided.where(F.col("failure").isNotNull()).withColumn("outcome", F.col("failure"))]
     contenders = decided.where(F.col("failure").isNull())
-    won = None
-    base = next_id_base(t.appointment, "appointment_id")
-    appointment = t.appointment
-    outcomes = [final]
-    for day, size in _batch_days(contenders):
+    won: list[DataFrame] = []
+    for day in _batch_days(contenders):
         batch = contenders.where(F.col("batch_day") == F.lit(day))
-        out, new_visits = booking.settle(batch, won, base, max_rows=size)
-        base += new_visits.count()
-        appointment = appointment.unionByName(new_visits)
-        slots = new_visits.select(*booking.SLOT)
-        won = slots if won is None else won.unionByName(slots)
-        outcomes.append(out.withColumn("batch_day", F.lit(day)).select("seq", "batch_day", "outcome",
-                                                                       "appointment_id"))
-    return _union(outcomes), t.with_tables(appointment=appointment)
+        judged.append(materialize(booking.settle(batch, _union(won) if won else None)))
+        won.append(judged[-1].where(F.col("outcome") == "ACCEPTED").select(*booking.SLOT))
+    served, new_visits = booking.number_visits(_union(judged), next_id_base(t.appointment, "appointment_id"), list(BY_DAY))
+    return (served.select("seq", "batch_day", "outcome", "appointment_id"),
+            t.with_tables(appointment=t.appointment.unionByName(new_visits)))
 
 
 def bill_in_arrival_batches(t: ClinicTables, requests: DataFrame, as_of: str) -> tuple[DataFrame, ClinicTables]:
@@ -78,47 +72,17 @@ def bill_in_arrival_batches(t: ClinicTables, requests: DataFrame, as_of: str) ->
     decided = _staged_by_day(billing.decide(t, dated))
     # A request whose visit cannot be completed at the start keeps that outcome in every batch; the
     # others can still lose their visit to an earlier request, so they go through the batches.
-    visit_final = ["MISSING_FIELD", "UNKNOWN_APPOINTMENT", "ALREADY_COMPLETED", "CANCELLED", "ALREADY_BILLED"]
-    final = decided.where(F.col("failure").isin(visit_final)).select(
-        "seq", "batch_day", "appointment_id", F.col("failure").alias("outcome"))
-    decided = decided.where(~F.coalesce(F.col("failure").isin(visit_final), F.lit(False)))
-    invoice = t.invoice
-    invoice_base = next_id_base(t.invoice, "invoice_id")
-    # Only pending invoices of the reference month can receive items, and every invoice a batch opens
-    # is one of them, so they are selected from the invoice table once and carried on their own.
-    receiving = materialize(billing.open_invoices(t.invoice, as_of))
-    item_base = next_id_base(t.invoice_item, "item_id")
-    completed = None
-    items_so_far = None
-    lines = []
-    outcomes = [final]
-    for day, size in _batch_days(decided):
-        batch = decided.where(F.col("batch_day") == F.lit(day))
-        judged = materialize(billing.settle(batch, completed))
-        accepted = judged.where(F.col("outcome") == "ACCEPTED")
-        chosen = materialize(billing.find_or_open_invoices(receiving, accepted, as_of, invoice_base, size))
-        # Items read only checkpointed frames (the batch decisions and the chosen invoices), so they
-        # need no checkpoint of their own.
-        items = billing.number_items(accepted, chosen, item_base, size)
-        item_base += items.count()
-        # The invoice table carried to the next batch: invoices opened so far are pending this month,
-        # so later batches reuse them.  Totals are re-summed once, after the last batch.
-        opened = billing.opened_invoices(chosen, as_of)
-        invoice = invoice.unionByName(opened)
-        receiving = receiving.unionByName(opened)
-        invoice_base = max(invoice_base, next_id_base(chosen.where(F.col("is_new")), "invoice_id"))
-        done = accepted.select("appointment_id")
-        completed = done if completed is None else completed.unionByName(done)
-        items_so_far = items if items_so_far is None else items_so_far.unionByName(items)
-        lines.append(billing.billed_lines(accepted))
-        outcomes.append(judged.select("seq", "batch_day", "appointment_id", "outcome"))
-    if completed is None:
-        return _union(outcomes), t
-    all_items = t.invoice_item.unionByName(items_so_far.select(*t.invoice_item.columns))
-    after_all = t.with_tables(
-        appointment=update_where(t.appointment, completed, ["appointment_id"], {"status": F.lit("COMPLETED")}),
-        appointment_procedure=upsert(t.appointment_procedure, _union(lines), ["appointment_id", "procedure_id"],
-                                     ["quantity"]),
-        invoice=billing.refresh_touched_totals(invoice, all_items, items_so_far),
-        invoice_item=all_items)
-    return _union(outcomes), after_all
+    visit_final = F.coalesce(F.col("failure").isin(
+        "MISSING_FIELD", "UNKNOWN_APPOINTMENT", "ALREADY_COMPLETED", "CANCELLED", "ALREADY_BILLED"), F.lit(False))
+    judged = [decided.where(visit_final).withColumn("outcome", F.col("failure"))]
+    contenders = decided.where(~visit_final)
+    completed: list[DataFrame] = []
+    for day in _batch_days(contenders):
+        batch = contenders.where(F.col("batch_day") == F.lit(day))
+        judged.append(materialize(billing.settle(batch, _union(completed) if completed else None)))
+        completed.append(judged[-1].where(F.col("outcome") == "ACCEPTED").select("appointment_id"))
+    served = _union(judged)
+    # Invoices that a batch opens are pending in the month of as_of, so later batches add to them: each
+    # insurer's items go to one invoice, the one chosen for its first item.
+    _, _, after = billing.apply_accepted(t, served, as_of, order=BY_DAY)
+    return served.select("seq", "batch_day", "appointment_id", "outcome"), after

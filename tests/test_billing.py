@@ -60,6 +60,16 @@ def test_effects_match_serial_model(small_run):
 def test_arrival_batches_match_serial_model_by_day(small_run):
     t, reqs, tables, requests = small_run
     by_day = sorted(requests, key=lambda r: (r["received_at"].date(), r["seq"]))
-    expected, _, _, _ = bill_serially(tables, by_day, AS_OF_TS)
-    outcomes, _ = arrival.bill_in_arrival_batches(t, reqs, AS_OF)
+    expected, items, invoices, lines = bill_serially(tables, by_day, AS_OF_TS)
+    outcomes, after = arrival.bill_in_arrival_batches(t, reqs, AS_OF)
     assert {r.seq: r.outcome for r in outcomes.collect()} == expected
+    before = {r["item_id"] for r in tables["invoice_item"]}
+    assert sorted((r.item_id, r.invoice_id, r.appointment_id, r.amount) for r in after.invoice_item.collect()
+                  if r.item_id not in before) == sorted(items)
+    assert {r.invoice_id: (r.insurer_id, r.issued_on, r.total, r.status) for r in after.invoice.collect()} == {
+        k: (v["insurer_id"], v["issued_on"], v["total"], v["status"]) for k, v in invoices.items()}
+    assert sorted((r.appointment_id, r.procedure_id, r.quantity) for r in after.appointment_procedure.collect()) == sorted(
+        (a, p, q) for (a, p), quantities in lines.items() for q in quantities)
+    completed = {r["appointment_id"] for r in requests if expected[r["seq"]] == "ACCEPTED"}
+    assert {r.appointment_id: r.status for r in after.appointment.collect()} == {
+        r["appointment_id"]: "COMPLETED" if r["appointment_id"] in completed else r["status"] for r in tables["appointment"]}

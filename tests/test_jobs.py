@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from clinicflow import AS_OF
-from clinicflow.plans import jobs, reference
+from clinicflow.plans import arrival, jobs, reference
 from clinicflow.schema import TABLES
 from clinicflow.sources.tables import distinct_feed, read_clinic, read_feed
 from tests.conftest import duck_over
@@ -55,6 +55,21 @@ def test_booking_matches_serial_model(spark, sf_small):
     assert len({o for o, _ in got.values()}) == 9
 
 
+def test_booking_by_day_matches_serial_model(spark, sf_small):
+    t = read_clinic(spark, sf_small)
+    reqs = distinct_feed(read_feed(spark, sf_small, "booking_request"), "booking_request")
+    tables = {n: _plain(df) for n, df in t.as_dict().items()}
+    requests = sorted(_plain(reqs), key=lambda r: (r["received_at"].date(), r["seq"]))
+    expected = book_serially(tables, requests, dt.datetime.fromisoformat(AS_OF))
+    outcomes, after = arrival.book_in_arrival_batches(t, reqs, AS_OF)
+    assert {r.seq: (r.outcome, r.appointment_id) for r in outcomes.collect()} == expected
+    booked = {expected[r["seq"]][1]: (r["patient_id"], r["doctor_id"], r["starts_at"], "SCHEDULED", r["note"])
+              for r in requests if expected[r["seq"]][0] == "ACCEPTED"}
+    columns = ("patient_id", "doctor_id", "starts_at", "status", "note")
+    assert {r["appointment_id"]: tuple(r[c] for c in columns) for r in _plain(after.appointment)} == booked | {
+        r["appointment_id"]: tuple(r[c] for c in columns) for r in tables["appointment"]}
+
+
 def test_billing_results_carry_item_and_new_total(spark, sf_small):
     t = read_clinic(spark, sf_small)
     reqs = distinct_feed(read_feed(spark, sf_small, "billing_request"), "billing_request")

@@ -65,18 +65,16 @@ def test_first_id_on_empty_table_is_two(spark):
     assert [r.appointment_id for r in run.outcomes.collect()] == [2]
 
 
-def test_dense_ids_across_many_buckets(spark):
-    df = spark.range(0, 5000).select((F.col("id") * 7919 % 100003).alias("seq")).distinct()
-    numbered = changes.assign_dense_ids(df.checkpoint(), "seq", "new_id", 100, rows_per_bucket=300)
-    got = sorted((r.seq, r.new_id) for r in numbered.collect())
-    assert [n for _, n in got] == list(range(101, 101 + len(got)))
-
-
-def test_few_dense_ids_are_numbered_by_several_tasks(spark):
-    df = spark.range(0, 5000).select((F.col("id") * 7919 % 100003).alias("seq")).checkpoint()
-    numbered = changes.assign_dense_ids(df, "seq", "new_id", 100)
-    assert [r.new_id for r in numbered.orderBy("seq").collect()] == list(range(101, 5101))
-    assert "row_number() windowspecdefinition(_bucket" in numbered._jdf.queryExecution().analyzed().toString()
+def test_rows_are_numbered_across_many_tasks(spark):
+    df = spark.range(0, 5000).select((F.col("id") * 7919 % 100003).alias("seq"))
+    df = df.unionByName(spark.createDataFrame([(None,)], "seq long"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        numbered = changes.number_rows(df, ["seq"], "new_id", 101)
+        assert numbered.groupBy(F.spark_partition_id()).count().count() > 1
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert [(r.new_id, r.seq is None) for r in numbered.orderBy("seq").collect()] == [(k, k == 101) for k in range(101, 5102)]
 
 
 def test_parse_and_price_edges(spark):
