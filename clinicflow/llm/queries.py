@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinicflow.llm import (
     decontamination,
     exact_dedup,
+    fingerprints,
     jaccard_join,
+    merkle_manifest,
     packing,
     quality,
     secret_scan,
@@ -16,6 +20,7 @@ from clinicflow.llm import (
     token_archive,
     token_counts,
     toxicity,
+    vector_codes,
 )
 from clinicflow.llm.text import read_table, tokenizer_path
 from clinicflow.session import fresh_dir
@@ -87,3 +92,32 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document repeat passages of earlier ones, and a digest of what is left."""
     return substring_dedup.remove_repeats(read_table(spark, folder, "documents")).select(
         "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprint of each document, and the group of documents with nearly the same one."""
+    return fingerprints.near_copies(read_table(spark, folder, "documents"))
+
+
+def vector_codes_of_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Code and error of each embedding, the error of all with its label, and a digest of the codebooks."""
+    rows, stored = read_table(spark, folder, "embeddings"), fresh_dir(spark, "vector-codes")
+    books = vector_codes.train_codebooks(rows)
+    vector_codes.encode(rows.select("vec_id", "label", "embedding"), books).write.parquet(stored)
+    coded = spark.read.parquet(stored)
+    by_label = coded.groupBy("label").agg(F.sum("error").alias("label_error")).withColumnRenamed("label", "of_label")
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    return coded.join(by_label, F.col("label").eqNullSafe(F.col("of_label"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Proof for each document that it belongs to the dataset's root, checked on documents of which some have a changed length."""
+    docs = read_table(spark, folder, "documents")
+    leaf = lambda n_chars: merkle_manifest.leaf_digest(docs["doc_id"], docs["source"], docs["lang"], n_chars, docs["text"])
+    changed = F.crc32(docs["doc_id"].cast("string").cast("binary")) % 7 == 0
+    rows = docs.select("doc_id", "lang", F.when(changed, leaf(docs["n_chars"] + 1)).alias("changed_leaf"), leaf(docs["n_chars"]).alias("own_leaf"))
+    listed = merkle_manifest.manifest(rows, F.col("own_leaf"))
+    folded = merkle_manifest.fold(F.coalesce("changed_leaf", "leaf"), F.col("steps"))
+    return (listed.withColumn("proof_sha256", merkle_manifest.proof_digest(F.col("steps"))).withColumn("folded_root", folded)
+            .select("doc_id", "leaf", "subroot", "root", "proof_sha256", "folded_root", (F.col("folded_root") == F.col("root")).alias("verified")))
