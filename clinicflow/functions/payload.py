@@ -20,13 +20,16 @@ ELEMENT_FIELDS = "struct<procedure_id:string,quantity:string>"
 
 INT_TEXT = r"^[+-]?[0-9]+\z"
 
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+"""Spark's reader accepts 'text' and NaN by default, which are not JSON."""
+
 
 def elements(payload: Column) -> Column:
     """The array elements as JSON text, in array order; null when the payload is null, not valid JSON or not an array.
 
     The payload is read as the only element of another array, so that text after it is an error.
     """
-    around = F.from_json(F.concat(F.lit("["), payload, F.lit("]")), "array<array<string>>", {"allowSingleQuotes": "false"})
+    around = F.from_json(F.concat(F.lit("["), payload, F.lit("]")), "array<array<string>>", STRICT)
     return F.when(F.size(around) == 1, around[0])
 
 
@@ -41,15 +44,26 @@ def int_value(text: Column) -> Column:
     return F.when(text.rlike(INT_TEXT), text.try_cast("int"))
 
 
-def element_verdict(element: Column, position: Column) -> Column:
+def has_fields(payload: Column, position: int) -> Column:
+    """Whether the element at a position is an object with a value in one of the two fields.
+
+    The text of a string element can itself read like an object.  To do so it has to quote its
+    keys, which takes a backslash in the payload; a path then tells the two apart, as it
+    leads into objects only.
+    """
+    values = [F.get_json_object(payload, f"$[{position - 1}].{name}") for name in ("procedure_id", "quantity")]
+    return ~F.contains(payload, F.lit("\\")) | F.coalesce(*values).isNotNull()
+
+
+def element_verdict(payload: Column, element: Column, position: int) -> Column:
     """Parse one element text into ``struct(position, procedure_id, quantity, outcome)``.
 
     outcome is BAD_NUMBER, MISSING_PROCEDURE_ID, BAD_QUANTITY or OK; the two
     values are set only when their text is a good number (quantity 1 when
     absent or null).
     """
-    is_object = F.json_object_keys(element).isNotNull()
-    fields = F.when(is_object, F.from_json(element, ELEMENT_FIELDS))
+    is_object = F.json_object_keys(element).isNotNull() & has_fields(payload, position)
+    fields = F.when(is_object, F.from_json(element, ELEMENT_FIELDS, STRICT))
     pid_text = fields.getField("procedure_id")
     qty_text = fields.getField("quantity")
     pid = int_value(pid_text)
@@ -60,13 +74,13 @@ def element_verdict(element: Column, position: Column) -> Column:
                .when(pid.isNull(), F.lit("MISSING_PROCEDURE_ID"))
                .when(qty <= 0, F.lit("BAD_QUANTITY"))
                .otherwise(F.lit("OK")))
-    return F.struct(position.alias("position"), pid.alias("procedure_id"), qty.alias("quantity"),
+    return F.struct(F.lit(position).alias("position"), pid.alias("procedure_id"), qty.alias("quantity"),
                     outcome.alias("outcome"))
 
 
 def parsed_elements(payload: Column) -> Column:
     """``array<struct(position, procedure_id, quantity, outcome)>`` for payloads of 1 to 3
     elements, else null.  Positions are 1-based."""
-    n = array_length(payload)
-    return F.when(n.between(1, MAX_PROCEDURES),
-                  F.transform(elements(payload), lambda e, i: element_verdict(e, i + 1)))
+    n, found = array_length(payload), elements(payload)
+    verdicts = [F.when(n >= k, element_verdict(payload, F.try_element_at(found, F.lit(k)), k)) for k in range(1, MAX_PROCEDURES + 1)]
+    return F.when(n.between(1, MAX_PROCEDURES), F.array_compact(F.array(*verdicts)))

@@ -334,24 +334,19 @@ def stream_billing_requests(spark, root):
 
 
 def stream_invoice_items(spark, root):
-    t = _t(spark, root)
-    return item_stream.stream_invoice_items(spark, t.with_tables(invoice_item=t.invoice_item.limit(0)), root,
-                                            fresh_dir(spark, "stream_items"))
+    return item_stream.stream_invoice_items(spark, _t(spark, root), root, fresh_dir(spark, "stream_items"))
 
 
 def invoice_totals_after_item_stream(spark, root):
-    t = _t(spark, root)
-    out = fresh_dir(spark, "stream_items")
-    item_stream.stream_invoice_items(spark, t.with_tables(invoice_item=t.invoice_item.limit(0)), root, out)
-    return item_stream.latest_snapshot(spark, out, "invoice_totals", item_stream.TOTALS).select(
-        "invoice_id", "total", "received")
+    t, out = _t(spark, root), fresh_dir(spark, "stream_items")
+    item_stream.stream_invoice_items(spark, t, root, out)
+    return item_stream.invoice_totals(spark, t, out)
 
 
 def stream_monthly_billing(spark, root):
-    t = _t(spark, root)
-    out = fresh_dir(spark, "stream_items")
-    item_stream.stream_invoice_items(spark, t.with_tables(invoice_item=t.invoice_item.limit(0)), root, out)
-    return item_stream.latest_snapshot(spark, out, "monthly_billing", item_stream.SUMMARY)
+    t, out = _t(spark, root), fresh_dir(spark, "stream_items")
+    item_stream.stream_invoice_items(spark, t, root, out)
+    return item_stream.monthly_summary(spark, t, out)
 
 
 def stream_access_audit(spark, root):

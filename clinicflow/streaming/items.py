@@ -14,27 +14,26 @@ batch's per-group counts and sums instead of being rebuilt.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clinicflow.operators.reports import monthly_billing
 from clinicflow.schema import INVOICE_ITEM, MONEY_LIMIT, TOTAL
 from clinicflow.sources.tables import ClinicTables
-from clinicflow.streaming.state import all_batches, earlier, one_dataset, read_landing, run_until_drained, write_batch
+from clinicflow.streaming.state import State, all_batches, one_dataset, read_landing, run_until_drained, write_batch
 from clinicflow.session import materialize
 
 ITEM_OUTCOME = T.StructType([T.StructField("item_id", T.LongType()), T.StructField("outcome", T.StringType())])
 ADMITTED = T.StructType([T.StructField("item_id", T.LongType()), T.StructField("invoice_id", T.LongType()),
                          T.StructField("appointment_id", T.LongType()), T.StructField("amount", T.DecimalType(12, 2))])
-TOTALS = T.StructType([T.StructField("invoice_id", T.LongType()), T.StructField("insurer_id", T.LongType()),
-                       T.StructField("issued_on", T.DateType()), T.StructField("total", TOTAL),
-                       T.StructField("status", T.StringType()), T.StructField("received", T.LongType()),
-                       T.StructField("snapshot", T.LongType())])
-"""The invoice table with totals kept current, plus the number of admitted items per invoice."""
-SUMMARY = T.StructType([T.StructField("insurer_id", T.LongType()), T.StructField("insurer", T.StringType()),
-                        T.StructField("month", T.DateType()), T.StructField("billed_appointments", T.LongType()),
-                        T.StructField("billed_total", TOTAL), T.StructField("snapshot", T.LongType())])
+VISIT = T.StructType([T.StructField("appointment_id", T.LongType())])
+RECEIVED = T.StructType([T.StructField("invoice_id", T.LongType()), T.StructField("total", TOTAL), T.StructField("received", T.LongType())])
+"""Sum and number of the items admitted to an invoice."""
+MONTH = T.StructType([T.StructField("insurer_id", T.LongType()), T.StructField("month", T.DateType()),
+                      T.StructField("billed_appointments", T.LongType()), T.StructField("billed_total", TOTAL)])
 
 
 def judge_items(t: ClinicTables, items: DataFrame, admitted_before: DataFrame) -> DataFrame:
@@ -66,66 +65,69 @@ def item_stream(spark: SparkSession, source: str, file_glob: str | None = None,
     return read_landing(spark, source, INVOICE_ITEM.schema, file_glob or one_dataset("invoice_item"), files_per_trigger)
 
 
+def received_totals(spark: SparkSession, out: str) -> State:
+    """Sum and number of admitted items for each invoice that has one."""
+    return State(spark, out, "invoice_total", RECEIVED, ("invoice_id",))
+
+
+def billed_months(spark: SparkSession, out: str) -> State:
+    """Visits and amounts for each insurer and month with an admitted item."""
+    return State(spark, out, "monthly_billing", MONTH, ("insurer_id", "month"))
+
+
 def stream_invoice_items(spark: SparkSession, t: ClinicTables, source: str, out: str,
                          file_glob: str | None = None, files_per_trigger: int | None = None) -> DataFrame:
     """Admit the item feed under ``source``; returns one outcome per item_id.
 
-    After every micro-batch it writes the admitted items, the invoice table
-    with updated totals (the sum of its admitted items for every invoice that
-    received one, else the stored total, with the admitted count) and the
-    monthly summary.
+    Every micro-batch writes the items it admits and the new totals of their invoices
+    and of their insurers' months; :func:`invoice_totals` and :func:`monthly_summary` give
+    the whole tables.
     """
-    stored = t.invoice.select("invoice_id", "insurer_id", "issued_on", F.col("total").cast(TOTAL).alias("total"),
-                              "status")
-    insurer_months = monthly_billing(t.with_tables(invoice_item=t.invoice_item.limit(0)))
-    invoice_groups = (t.invoice.select("invoice_id", "insurer_id", F.trunc("issued_on", "month").alias("month")))
+    months = t.invoice.select("invoice_id", "insurer_id", F.trunc("issued_on", "month").alias("month"))
+    visits, totals, billed = State(spark, out, "billed_visit", VISIT), received_totals(spark, out), billed_months(spark, out)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        seen = earlier(spark, out, "item_outcome", ITEM_OUTCOME, batch_id)
-        admitted_before = earlier(spark, out, "admitted", ADMITTED, batch_id)
-        fresh = batch.dropDuplicates(["item_id"]).join(seen.select("item_id"), "item_id", "left_anti")
-        judged = materialize(judge_items(t, fresh, admitted_before))
+        batch = materialize(batch)  # each further use would run the deduplication again
+        judged = materialize(judge_items(t, batch, visits.before(batch_id)))
         admitted = judged.where(F.col("outcome") == "ADMITTED").drop("outcome")
         write_batch(admitted, out, "admitted", batch_id)
         write_batch(judged.select("item_id", "outcome"), out, "item_outcome", batch_id)
-        before = earlier(spark, out, "invoice_totals", TOTALS, batch_id)
-        last_totals = before.agg(F.max("snapshot")).first()[0]
-        prev = (stored.withColumn("received", F.lit(0).cast("long")) if last_totals is None
-                else before.where(F.col("snapshot") == last_totals).drop("snapshot"))
-        got = admitted.groupBy("invoice_id").agg(F.sum("amount").alias("_sum"), F.count(F.lit(1)).alias("_n"))
-        # An invoice's first admitted item replaces its stored total; later ones add to it.
-        totals = (prev.join(got, "invoice_id", "left")
-                  .select("invoice_id", "insurer_id", "issued_on",
-                          F.when(F.col("_n").isNull(), F.col("total"))
-                           .when(F.col("received") > 0, F.col("total") + F.col("_sum"))
-                           .otherwise(F.col("_sum")).cast(TOTAL).alias("total"), "status",
-                          (F.col("received") + F.coalesce("_n", F.lit(0))).cast("long").alias("received"),
-                          F.lit(batch_id).cast("long").alias("snapshot")))
-        write_batch(totals, out, "invoice_totals", batch_id)
-        summaries = earlier(spark, out, "monthly_billing", SUMMARY, batch_id)
-        last = summaries.agg(F.max("snapshot")).first()[0]
-        current = (insurer_months if last is None
-                   else summaries.where(F.col("snapshot") == last).drop("snapshot"))
-        delta = (admitted.join(invoice_groups, "invoice_id")
-                 .groupBy("insurer_id", "month")
-                 .agg(F.count(F.lit(1)).alias("_n"), F.sum("amount").alias("_amount")))
-        keys = ["insurer_id", "month"]
-        summary = (current.join(delta, [current[k].eqNullSafe(delta[k]) for k in keys], "left")
-                   .select(current.insurer_id, "insurer", current.month,
-                           (F.col("billed_appointments") + F.coalesce("_n", F.lit(0))).cast("long")
-                           .alias("billed_appointments"),
-                           (F.col("billed_total") + F.coalesce("_amount", F.lit(0))).cast(TOTAL).alias("billed_total"),
-                           F.lit(batch_id).cast("long").alias("snapshot")))
-        write_batch(summary, out, "monthly_billing", batch_id)
-
-    query = (item_stream(spark, source, file_glob, files_per_trigger)
+        got = admitted.groupBy("invoice_id").agg(F.sum("amount").cast(TOTAL).alias("total"), F.count(F.lit(1)).alias("received"))
+        totals.change(_added(totals.before(batch_id), got, ["invoice_id"], ["total", "received"]), batch_id)
+        delta = (admitted.join(months, "invoice_id").groupBy("insurer_id", "month")
+                 .agg(F.count(F.lit(1)).alias("billed_appointments"), F.sum("amount").cast(TOTAL).alias("billed_total")))
+        billed.change(_added(billed.before(batch_id), delta, ["insurer_id", "month"], ["billed_appointments", "billed_total"]), batch_id)
+        visits.change(admitted, batch_id)
+
+    query = (item_stream(spark, source, file_glob, files_per_trigger).dropDuplicates(["item_id"])
              .writeStream.foreachBatch(handle).option("checkpointLocation", f"{out}/_checkpoint")
              .trigger(availableNow=True).start())
     run_until_drained(query)
     return all_batches(spark, out, "item_outcome", ITEM_OUTCOME)
 
 
-def latest_snapshot(spark: SparkSession, out: str, table: str, schema: T.StructType) -> DataFrame:
-    rows = all_batches(spark, out, table, schema)
-    last = rows.agg(F.max("snapshot")).first()[0]
-    return rows.where(F.col("snapshot") == last).drop("snapshot")
+def _same(left: DataFrame, right: DataFrame, key: list[str]) -> Column:
+    """Equal keys, null being a value like any other."""
+    return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in key])
+
+
+def _added(before: DataFrame, delta: DataFrame, key: list[str], sums: list[str]) -> DataFrame:
+    """``delta`` with what stood before under the same key added to it."""
+    return delta.join(before, _same(delta, before, key), "left").select(
+        *[delta[c] for c in key], *[(delta[c] + F.coalesce(before[c], F.lit(0))).cast(delta.schema[c].dataType).alias(c) for c in sums])
+
+
+def invoice_totals(spark: SparkSession, t: ClinicTables, out: str) -> DataFrame:
+    """Every invoice with its total after an item stream: the sum of its admitted items, else the stored total."""
+    totals = received_totals(spark, out).latest().withColumnRenamed("total", "_sum")
+    return t.invoice.join(totals, "invoice_id", "left").select(
+        "invoice_id", F.coalesce("_sum", "total").cast(TOTAL).alias("total"), F.coalesce("received", F.lit(0)).cast("long").alias("received"))
+
+
+def monthly_summary(spark: SparkSession, t: ClinicTables, out: str) -> DataFrame:
+    """The monthly billing summary over the items that an item stream has admitted."""
+    empty = monthly_billing(t.with_tables(invoice_item=t.invoice_item.limit(0)))
+    billed = billed_months(spark, out).latest()
+    return empty.join(billed, _same(empty, billed, ["insurer_id", "month"]), "left").select(
+        empty["insurer_id"], "insurer", empty["month"],
+        *[F.coalesce(billed[c], empty[c]).cast(kind).alias(c) for c, kind in (("billed_appointments", "long"), ("billed_total", TOTAL))])

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
+import random
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -11,6 +13,7 @@ from pyspark.sql import functions as F
 from clinicflow.operators import billing, booking, changes, coverage, quality, reports, visits
 from clinicflow.plans import summary
 from clinicflow.schema import APPOINTMENT, INVOICE
+from tests.serial_model import element_verdict, parse_payload
 from tests.small_clinic import AS_OF, billings, bookings, clinic, ts
 
 
@@ -77,6 +80,24 @@ def test_rows_are_numbered_across_many_tasks(spark):
     assert [(r.new_id, r.seq is None) for r in numbered.orderBy("seq").collect()] == [(k, k == 101) for k in range(101, 5102)]
 
 
+def test_payloads_read_like_the_serial_model(spark):
+    # Made-up payloads, many of them not quite JSON.
+    pick = random.Random(4)
+    values = ["1", "2", '"3"', "-1", "0", "1.5", "1e2", "true", "null", '"x"', '"+4"', "NaN", "[1]", '{"a": "\\\\"}', "99999999999"]
+
+    def element() -> str:
+        fields = ", ".join(f'"{pick.choice(["procedure_id", "quantity", "other"])}": {pick.choice(values)}' for _ in range(pick.randrange(4)))
+        return pick.choice([f"{{{fields}}}"] * 4 + [json.dumps(f"{{{fields}}}"), pick.choice(values), f"{{{fields}".replace('"', "'")])
+
+    payloads = ["[" + ", ".join(element() for _ in range(pick.randrange(5))) + "]" + pick.choice([""] * 9 + ["x"]) for _ in range(1500)]
+    got: dict = {}
+    for r in billing.parse_procedures(billings(spark, [(k, 2, p) for k, p in enumerate(payloads)])).orderBy("seq", "position").collect():
+        got.setdefault(r.seq, []).append(r.element_outcome)
+    want = {k: parse_payload(p) for k, p in enumerate(payloads)}
+    assert got == {k: [element_verdict(e)[0] for e in found] for k, found in want.items() if found and len(found) <= 3}
+    assert len({o for outcomes in got.values() for o in outcomes}) == 4
+
+
 def test_parse_and_price_edges(spark):
     reqs = billings(spark, [(1, 2, "{}"), (2, 2, "[]"), (3, 2, "[1,2,3,4]"), (4, 2, "[7]"),
                             (5, 2, '[{"procedure_id": 1.5}]'), (6, 2, '[{"procedure_id": "2"}]'),
@@ -85,13 +106,15 @@ def test_parse_and_price_edges(spark):
                             (9, 2, '[{"procedure_id": true}]'), (10, 2, '[{"quantity": 99999999999}]'),
                             (11, 2, '[{"procedure_id": 1, "quantity": 3'), (12, 2, "[{'procedure_id': 1}]"),
                             (13, 2, '[{"procedure_id": 1}] x'), (14, 2, '[{"procedure_id": "12\\n"}]'),
-                            (15, 2, '[{"procedure_id": 1}], [{"procedure_id": 1}]')])
+                            (15, 2, '[{"procedure_id": 1}], [{"procedure_id": 1}]'),
+                            (16, 2, "[NaN]"), (17, 2, '[{"procedure_id": -Infinity}]'),
+                            (18, 2, '["{\\"procedure_id\\": 1}", {"procedure_id": "\\u0031"}]')])
     parsed = {(r.seq, r.position): (r.procedure_id, r.quantity, r.element_outcome)
               for r in billing.parse_procedures(reqs).collect()}
     assert parsed == {(4, 1): (None, 1, "MISSING_PROCEDURE_ID"), (5, 1): (None, 1, "BAD_NUMBER"),
                       (6, 1): (2, 1, "OK"), (7, 1): (1, 0, "BAD_QUANTITY"), (8, 1): (3, 2, "OK"),
                       (9, 1): (None, 1, "BAD_NUMBER"), (10, 1): (None, None, "BAD_NUMBER"),
-                      (14, 1): (None, 1, "BAD_NUMBER")}
+                      (14, 1): (None, 1, "BAD_NUMBER"), (18, 1): (None, 1, "MISSING_PROCEDURE_ID"), (18, 2): (1, 1, "OK")}
     t = clinic(spark, price_list=[(1, "a", Decimal("100.00")), (2, "b", None), (3, "c", Decimal("99999999.00")),
                                   (4, "big", Decimal("123456789.00"))])
     priced = billing.price_procedures(

@@ -9,6 +9,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from clinicflow import AS_OF
 from clinicflow.operators import access, billing, booking
@@ -18,6 +19,7 @@ from clinicflow.sources.tables import distinct_feed, read_clinic, read_feed, rea
 from clinicflow.streaming import access as access_stream
 from clinicflow.streaming import items as item_stream
 from clinicflow.streaming import requests as request_stream
+from clinicflow.streaming import state
 
 
 def _split(df, key, parts, dest, name, redeliver=True):
@@ -56,6 +58,11 @@ def _landing(spark, tiny, name, key, parts=3, redeliver=True):
     return dest
 
 
+@pytest.fixture(autouse=True)
+def compact_often(monkeypatch):
+    monkeypatch.setattr(state, "COMPACTED_EVERY", 2)
+
+
 def _out(spark):
     return spark.sparkContext.getCheckpointDir() + "/stream-" + os.urandom(6).hex()
 
@@ -94,28 +101,38 @@ def test_billing_stream_equals_batch_after_restart(spark, tiny):
 
 def test_item_stream_admits_like_one_batch(spark, tiny):
     t = read_clinic(spark, tiny)
-    landing = _landing(spark, tiny, "invoice_item", "item_id", parts=3, redeliver=False)
-    empty = t.with_tables(invoice_item=t.invoice_item.limit(0))
+    landing = _landing(spark, tiny, "invoice_item", "item_id", parts=5)
     out = _out(spark)
-    got = item_stream.stream_invoice_items(spark, empty, landing, out, "invoice_item-*.parquet", 1)
+    got = item_stream.stream_invoice_items(spark, t, landing, out, "invoice_item-*.parquet", 1)
     items = read_table(spark, tiny, "invoice_item")
-    whole = item_stream.judge_items(empty, items, items.limit(0))
+    whole = item_stream.judge_items(t, items, items.limit(0))
     assert sorted(got.collect()) == sorted(whole.select("item_id", "outcome").collect())
-    totals = item_stream.latest_snapshot(spark, out, "invoice_totals", item_stream.TOTALS)
     admitted = whole.where(F.col("outcome") == "ADMITTED")
     sums = {r.invoice_id: (r.s, r.n) for r in admitted.groupBy("invoice_id").agg(
         F.sum("amount").alias("s"), F.count("*").alias("n")).collect()}
-    for r in totals.collect():
-        if r.invoice_id in sums:
-            assert (r.total, r.received) == sums[r.invoice_id]
-        else:
-            assert r.received == 0
-    summary = item_stream.latest_snapshot(spark, out, "monthly_billing", item_stream.SUMMARY)
+    assert {r.invoice_id: (r.total, r.received) for r in item_stream.invoice_totals(spark, t, out).collect()} == {
+        r.invoice_id: sums.get(r.invoice_id, (r.total, 0)) for r in t.invoice.collect()}
+    summary = item_stream.monthly_summary(spark, t, out)
     from clinicflow.operators.reports import monthly_billing
     want = monthly_billing(t.with_tables(invoice_item=admitted.drop("outcome")))
     assert sorted(summary.collect(), key=repr) == sorted(want.collect(), key=repr)
 
 
+def test_state_holds_the_latest_row_of_each_key(spark):
+    out = _out(spark)
+    kept = state.State(spark, out, "total", StructType([StructField("k", LongType()), StructField("v", LongType())]), ("k",))
+    assert kept.before(0).count() == 0 and kept.latest().count() == 0
+    want: dict = {}
+    for batch in range(7):
+        assert {r.k: r.v for r in kept.before(batch).collect()} == want
+        changed = {None: batch, batch: 0, batch // 2: batch}
+        for _ in range(2):  # a batch that is run again leaves the same
+            kept.change(spark.createDataFrame(list(changed.items()), "k long, v long"), batch)
+        want |= changed
+    assert {r.k: r.v for r in kept.latest().collect()} == want
+    assert len(kept.before(7).inputFiles()) <= len(kept.before(1).inputFiles()) + 8  # one compacted batch, one of changes
+
+
 def test_item_rules_on_made_up_rows(spark):
     # Made-up rows: visit 1 completed, visit 2 scheduled; invoice 10 exists, invoice 99 does not.
     t = read_clinic_stub(spark)
