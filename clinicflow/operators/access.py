@@ -56,10 +56,6 @@ def grants() -> list[tuple[str, str, str]]:
                    for role, rules in POLICY.items() for objs, acts in rules for obj in objs for act in acts})
 
 
-def grants_table(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame(grants(), "role string, object string, action string")
-
-
 def _norm(c: Column) -> Column:
     return F.lower(F.trim(c))
 
@@ -77,11 +73,15 @@ def is_allowed(roles: Column, obj: Column, action: Column) -> Column:
     return F.coalesce(F.exists(roles, granted) & action.isNotNull() & obj.isNotNull(), F.lit(False))
 
 
+def access_allowed() -> Column:
+    """Whether the roles of a log row's account allow the access."""
+    allowed = F.col("user_name").isNotNull() & is_allowed(F.col("role_names"), F.col("object_name"), F.col("action"))
+    return F.coalesce(allowed, F.lit(False))
+
+
 def label_accesses(log: DataFrame) -> DataFrame:
     """Each log row with ``allowed``; rows are not collapsed."""
-    allowed = F.col("user_name").isNotNull() & is_allowed(F.col("role_names"), F.col("object_name"), F.col("action"))
-    return log.select("event_id", "user_name", "object_name", "action",
-                      F.coalesce(allowed, F.lit(False)).alias("allowed"))
+    return log.select("event_id", "user_name", "object_name", "action", access_allowed().alias("allowed"))
 
 
 def audit_access(log: DataFrame) -> DataFrame:

@@ -70,26 +70,33 @@ def assign_booking_ids(requests: DataFrame, appointment: DataFrame) -> DataFrame
     return number_rows(requests.select("seq").distinct(), ["seq"], "new_id", base + 1)
 
 
-def decide(t: ClinicTables, requests: DataFrame, as_of: str) -> DataFrame:
-    """Requests with ``failure``: the first failing check against the starting tables (null if none).
-
-    This covers checks 1 to 7 and a slot held by a scheduled visit of the
-    starting table; only slots won by other requests are left to ``settle``.
-    """
+def check_requests(t: ClinicTables, requests: DataFrame, as_of: str) -> DataFrame:
+    """Requests with ``failure``: the first failing check of 1 to 7, which no booking can change (null if none)."""
     patients = t.patient.select("patient_id").distinct().withColumn("_patient", F.lit(True))
     doctors = t.doctor.select("doctor_id").distinct().withColumn("_doctor", F.lit(True))
     missing = F.col("patient_id").isNull() | F.col("doctor_id").isNull() | F.col("starts_at").isNull()
     failure = (F.when(missing, F.lit("MISSING_FIELD"))
                .when(F.col("_patient").isNull(), F.lit("UNKNOWN_PATIENT"))
                .when(F.col("_doctor").isNull(), F.lit("UNKNOWN_DOCTOR"))
-               .otherwise(F.coalesce(calendar_failure(F.col("starts_at"), as_of),
-                                     F.when(F.col("_held"), F.lit("SLOT_TAKEN")))))
-    # Requests for a time up to as_of have failed already, so the scan can skip all earlier visits.
-    future = t.appointment.where(F.col("starts_at") > F.lit(as_of).cast("timestamp_ntz"))
-    held = scheduled_slots(future).withColumn("_held", F.lit(True))
+               .otherwise(calendar_failure(F.col("starts_at"), as_of)))
     return (requests.join(patients, "patient_id", "left").join(doctors, "doctor_id", "left")
-            .join(held, SLOT, "left")
-            .withColumn("failure", failure).drop("_patient", "_doctor", "_held"))
+            .withColumn("failure", failure).drop("_patient", "_doctor"))
+
+
+def future_visits(appointment: DataFrame, as_of: str) -> DataFrame:
+    """Visits after ``as_of``: requests for an earlier time have failed already, so the scan can skip all others."""
+    return appointment.where(F.col("starts_at") > F.lit(as_of).cast("timestamp_ntz"))
+
+
+def decide(t: ClinicTables, requests: DataFrame, as_of: str) -> DataFrame:
+    """Requests with ``failure``: the first failing check against the starting tables (null if none).
+
+    This covers checks 1 to 7 and a slot held by a scheduled visit of the
+    starting table; only slots won by other requests are left to ``settle``.
+    """
+    held = scheduled_slots(future_visits(t.appointment, as_of)).withColumn("_held", F.lit(True))
+    return (check_requests(t, requests, as_of).join(held, SLOT, "left")
+            .withColumn("failure", F.coalesce("failure", F.when(F.col("_held"), F.lit("SLOT_TAKEN")))).drop("_held"))
 
 
 def settle(decided: DataFrame, won: DataFrame | None = None) -> DataFrame:

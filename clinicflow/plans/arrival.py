@@ -28,7 +28,7 @@ from clinicflow.sources.tables import ClinicTables
 BY_DAY = ("batch_day", "seq")
 
 
-def _staged_by_day(decided: DataFrame) -> DataFrame:
+def staged_by_day(decided: DataFrame) -> DataFrame:
     """Write the decisions to the shared folder partitioned by receive date and read them back, so
     each batch scans only its own day's files (partition pruning) instead of the whole feed."""
     spark = decided.sparkSession
@@ -37,12 +37,12 @@ def _staged_by_day(decided: DataFrame) -> DataFrame:
     return spark.read.schema(decided.schema).parquet(path)
 
 
-def _batch_days(decided: DataFrame) -> list[date]:
+def batch_days(decided: DataFrame) -> list[date]:
     """The calendar days of the feed in order: a short list whatever the volume."""
     return sorted(r[0] for r in decided.select("batch_day").distinct().collect())
 
 
-def _union(frames: list[DataFrame]) -> DataFrame:
+def union_all(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
@@ -53,15 +53,15 @@ def book_in_arrival_batches(t: ClinicTables, requests: DataFrame, as_of: str) ->
     whatever earlier batches did, so only the others go through the batches.
     """
     dated = requests.withColumn("batch_day", F.to_date("received_at"))
-    decided = _staged_by_day(booking.decide(t, dated, as_of))
+    decided = staged_by_day(booking.decide(t, dated, as_of))
     judged = [decided.where(F.col("failure").isNotNull()).withColumn("outcome", F.col("failure"))]
     contenders = decided.where(F.col("failure").isNull())
     won: list[DataFrame] = []
-    for day in _batch_days(contenders):
+    for day in batch_days(contenders):
         batch = contenders.where(F.col("batch_day") == F.lit(day))
-        judged.append(materialize(booking.settle(batch, _union(won) if won else None)))
+        judged.append(materialize(booking.settle(batch, union_all(won) if won else None)))
         won.append(judged[-1].where(F.col("outcome") == "ACCEPTED").select(*booking.SLOT))
-    served, new_visits = booking.number_visits(_union(judged), next_id_base(t.appointment, "appointment_id"), list(BY_DAY))
+    served, new_visits = booking.number_visits(union_all(judged), next_id_base(t.appointment, "appointment_id"), list(BY_DAY))
     return (served.select("seq", "batch_day", "outcome", "appointment_id"),
             t.with_tables(appointment=t.appointment.unionByName(new_visits)))
 
@@ -69,7 +69,7 @@ def book_in_arrival_batches(t: ClinicTables, requests: DataFrame, as_of: str) ->
 def bill_in_arrival_batches(t: ClinicTables, requests: DataFrame, as_of: str) -> tuple[DataFrame, ClinicTables]:
     """Outcomes ``(seq, batch_day, appointment_id, outcome)`` and the tables after the last batch."""
     dated = requests.withColumn("batch_day", F.to_date("received_at"))
-    decided = _staged_by_day(billing.decide(t, dated))
+    decided = staged_by_day(billing.decide(t, dated))
     # A request whose visit cannot be completed at the start keeps that outcome in every batch; the
     # others can still lose their visit to an earlier request, so they go through the batches.
     visit_final = F.coalesce(F.col("failure").isin(
@@ -77,11 +77,11 @@ def bill_in_arrival_batches(t: ClinicTables, requests: DataFrame, as_of: str) ->
     judged = [decided.where(visit_final).withColumn("outcome", F.col("failure"))]
     contenders = decided.where(~visit_final)
     completed: list[DataFrame] = []
-    for day in _batch_days(contenders):
+    for day in batch_days(contenders):
         batch = contenders.where(F.col("batch_day") == F.lit(day))
-        judged.append(materialize(billing.settle(batch, _union(completed) if completed else None)))
+        judged.append(materialize(billing.settle(batch, union_all(completed) if completed else None)))
         completed.append(judged[-1].where(F.col("outcome") == "ACCEPTED").select("appointment_id"))
-    served = _union(judged)
+    served = union_all(judged)
     # Invoices that a batch opens are pending in the month of as_of, so later batches add to them: each
     # insurer's items go to one invoice, the one chosen for its first item.
     _, _, after = billing.apply_accepted(t, served, as_of, order=BY_DAY)

@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinicflow import AS_OF
-from clinicflow.operators import access, billing, booking, changes, quality, receivables, reports, visits
-from clinicflow.plans import arrival, loading, summary
+from clinicflow.operators import access, billing, booking, changes, imports, quality, rebooking, receivables, reports, sessions, visits
+from clinicflow.plans import arrival, clinic_days, loading, summary
 from clinicflow.schema import APPOINTMENT, APPOINTMENT_PROCEDURE, INVOICE
 from clinicflow.session import fresh_dir, materialize, shared_root
-from clinicflow.sources.tables import ClinicTables, distinct_feed, read_clinic, read_coverage_starts, read_feed
+from clinicflow.sources.tables import (ClinicTables, distinct_feed, read_clinic, read_coverage_starts, read_feed, read_login_sessions,
+                                       read_visit_exports)
 from clinicflow.streaming import access as access_stream
 from clinicflow.streaming import items as item_stream
 from clinicflow.streaming import requests as request_stream
@@ -197,6 +198,17 @@ def load_clinic_tables(spark, root):
     return loading.load_clinic_tables(spark, root, fresh_dir(spark, "clinic"))
 
 
+def import_visit_exports(spark, root):
+    """Add exported visits to the appointment table and set the other lines aside, with what is wrong with them."""
+    t, out = _t(spark, root), fresh_dir(spark, "visit_import")
+    imports.import_visits(read_visit_exports(spark, root), t.appointment).write.parquet(f"{out}/lines.parquet")
+    lines = spark.read.parquet(f"{out}/lines.parquet")
+    loaded = lines.where("outcome = 'LOADED'").select(*t.appointment.columns)
+    t.appointment.unionByName(loaded).write.parquet(f"{out}/appointment.parquet")
+    lines.where("outcome != 'LOADED'").select("file_name", "line_id", "outcome", "line").write.parquet(f"{out}/set_aside.parquet")
+    return lines.select("line_id", "outcome", *t.appointment.columns)
+
+
 # Booking
 
 def check_calendar(spark, root):
@@ -241,6 +253,15 @@ def book_in_arrival_batches(spark, root):
     return outcomes
 
 
+def rebook_taken_slots(spark, root):
+    """Offer each request that lost its slot the doctor's next free one."""
+    requests = materialize(_requests(spark, root, "booking_request").select("seq", "patient_id", "doctor_id", "starts_at", "note"))
+    run = booking.book_appointments(_t(spark, root), requests, AS_OF)
+    lost = requests.join(run.outcomes.where("outcome = 'SLOT_TAKEN'").select("seq"), "seq")
+    taken = booking.scheduled_slots(booking.future_visits(run.tables.appointment, AS_OF))
+    return rebooking.offer_next_slots(lost, taken)
+
+
 # Billing
 
 def check_completable(spark, root):
@@ -320,6 +341,34 @@ def access_denials_by_user(spark, root):
     return access.denials_by_user(access.audit_access(read_feed(spark, root, "access_log")))
 
 
+def audit_login_sessions(spark, root):
+    """Accesses and denials of each login session, and of each account outside its sessions."""
+    log = distinct_feed(read_feed(spark, root, "access_log"), "access_log")
+    return sessions.audit_sessions(log.select("user_name", "logged_at", (~access.access_allowed()).alias("denied")),
+                                   read_login_sessions(spark, root))
+
+
+# Days
+
+def _clinic_days(spark, root) -> clinic_days.ClinicDays:
+    out = fresh_dir(spark, "clinic_days")
+    run = clinic_days.run_clinic_days(_t(spark, root), _requests(spark, root, "booking_request"),
+                                      _requests(spark, root, "billing_request"), AS_OF, out)
+    write_tables(run.tables, out, *BILLED_TABLES)
+    run.outcomes.write.parquet(f"{out}/outcomes.parquet")
+    return run
+
+
+def run_clinic_days(spark, root):
+    """Book and bill day by day, keeping the monthly summary current; returns each day's closing figures."""
+    return _clinic_days(spark, root).figures
+
+
+def log_status_changes(spark, root):
+    """Every change of a visit's status while the clinic runs day by day, with the request that caused it."""
+    return _clinic_days(spark, root).status_log
+
+
 # Streams (the feed files under ``root`` are read as they land)
 
 def stream_bookings(spark, root):

@@ -162,6 +162,9 @@ TABLES: dict[str, TableSpec] = {s.name: s for s in (
 COVERAGE_START = _struct(("coverage_id", LONG), ("valid_from", DATE))
 """First valid day of a card, kept apart from ``coverage``; a card without a row has no known start."""
 
+LOGIN_SESSION = _struct(("session_id", LONG), ("user_name", STR), ("client_address", STR), ("opened_at", NTZ), ("closed_at", NTZ))
+VISIT_EXPORT = _struct(("line_id", LONG), ("file_name", STR), ("line", STR))
+
 BOOKING_REQUEST = _struct(("seq", LONG), ("received_at", NTZ), ("patient_id", LONG),
                           ("doctor_id", LONG), ("starts_at", NTZ), ("note", STR))
 BILLING_REQUEST = _struct(("seq", LONG), ("received_at", NTZ), ("appointment_id", LONG),

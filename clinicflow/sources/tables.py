@@ -13,7 +13,8 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinicflow.schema import COVERAGE_START, FEED_KEYS, FEEDS, TABLES
+from clinicflow.schema import COVERAGE_START, FEED_KEYS, FEEDS, LOGIN_SESSION, TABLES, VISIT_EXPORT
+from clinicflow.sources.exports import by_header, read_lines
 
 
 def table_path(root: str, name: str) -> str:
@@ -35,6 +36,16 @@ def read_coverage_starts(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(COVERAGE_START).parquet(table_path(root, "coverage_start"))
 
 
+def read_visit_exports(spark: SparkSession, root: str) -> DataFrame:
+    """The lines of the text files in which branch offices export visits."""
+    return spark.read.schema(VISIT_EXPORT).parquet(table_path(root, "visit_export"))
+
+
+def read_login_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """When staff accounts were logged in, and from where."""
+    return spark.read.schema(LOGIN_SESSION).parquet(table_path(root, "login_session"))
+
+
 def distinct_feed(feed: DataFrame, name: str) -> DataFrame:
     """Collapse redeliveries: rows equal in the feed's event column are copies, keep one."""
     return feed.dropDuplicates([FEED_KEYS[name]])
@@ -91,13 +102,17 @@ def coerce_to_layout(rows: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
     return typed, rejected
 
 
-def read_text_export(spark: SparkSession, path: str, name: str, fmt: str = "csv",
-                     options: dict[str, str] | None = None) -> tuple[DataFrame, DataFrame]:
-    """Read a CSV or JSON export of a clinic table as text and coerce it to the fixed layout."""
-    reader = spark.read.options(**({"header": "true"} if fmt == "csv" else {}), **(options or {}))
+def read_text_export(spark: SparkSession, path: str, name: str, fmt: str = "csv") -> tuple[DataFrame, DataFrame]:
+    """Read CSV or JSON exports of a clinic table as text and coerce them to the fixed layout.
+
+    CSV columns are found by each file's own header.  A line that can't be split like its header
+    is rejected with ``line`` as its failing column.
+    """
     if fmt == "csv":
-        rows = reader.schema(", ".join(f"{c} string" for c in TABLES[name].columns)).csv(path)
-    else:
-        rows = reader.json(path)
-        rows = rows.select(*[F.col(c).cast("string").alias(c) for c in rows.columns])
-    return coerce_to_layout(rows, name)
+        rows = by_header(read_lines(spark, path), TABLES[name].columns)
+        typed, rejected = coerce_to_layout(rows.where("not broken"), name)
+        broken = spark.createDataFrame([], rejected.schema).unionByName(
+            rows.where("broken").select(F.array(F.lit("line")).alias("bad_columns")), allowMissingColumns=True)
+        return typed, rejected.unionByName(broken)
+    rows = spark.read.json(path)
+    return coerce_to_layout(rows.select(*[F.col(c).cast("string").alias(c) for c in rows.columns]), name)
