@@ -24,6 +24,8 @@ from clinicflow.llm.text import kept_in_worker, whole_text, window_hashes
 
 WINDOW, SHORTEST = 13, 5
 """Words per window; shorter items have windows of all words but one, and those below the shortest must occur whole."""
+LEAST_CHARACTERS = 15
+"""Letters and marks that such a short item must have; with fewer it says nothing of its own."""
 FILTER_BITS = 22
 """Documents are screened by this many bits of the benchmark's hashes: a fixed 4 million flags at most."""
 UNITS = frozenset("mm cm m km in ft mi mg g kg t lb oz ml l s sec min h hr hours hour minutes seconds days years day year "
@@ -94,7 +96,10 @@ def _windows(rows: DataFrame, sizes: dict[bool, list[int]], wanted: np.ndarray |
         for batch in batches:
             out: dict[str, list] = {"id": [], "literal": [], "window": [], "size": [], "at": [], "slots": [], "total": []}
             for key, text in zip(batch["id"].to_pylist(), batch["text"], strict=True):
-                words, parts, kinds, values = template(split_words(text.as_py()))
+                own_words = split_words(text.as_py())
+                if wanted is None and len(own_words) < SHORTEST and sum(map(len, own_words)) < LEAST_CHARACTERS:
+                    continue
+                words, parts, kinds, values = template(own_words)
                 for literal, own in ((True, words), (False, parts)):
                     for size in sizes.get(literal, []) if wanted is not None else _sizes(len(own), literal):
                         if size > len(own):
@@ -168,10 +173,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least_windows: int = 3, id
     item by one value; two values may have the same replacement.  Every
     capitalised word counts as a name, also at the start of a sentence, where
     people are often named.  An item of up to four words is found wherever all of
-    them stand in order, so leave out items of a single common word.  Where a
-    script has no spaces, characters are taken for words.  ``matched`` counts the windows, ``share`` is their part of the item, and ``exchanged`` tells whether any
-    value differs from the item's.  Null and empty texts, and an empty benchmark,
-    give no pairs; other columns are ignored.
+    them stand in order; one of under ``LEAST_CHARACTERS`` letters and marks, such as "What is
+    it?", is never found, since any text may say the same.  Where a script has no
+    spaces, characters are taken for words.  ``matched`` counts the windows, ``share``
+    is their part of the item, and ``exchanged`` tells whether any value differs from
+    the item's.  Null and empty texts, and an empty benchmark, give no pairs; rows that
+    repeat an id count as one document or item; other columns are ignored.
     """
     rows = lambda df, key: df.select(df[key].alias("id"), whole_text(df, text_column).alias("text"))
     items = _windows(rows(benchmark, item_column), {}, None, dict(benchmark.dtypes)[item_column])
@@ -195,5 +202,5 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least_windows: int = 3, id
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """The documents that contain no benchmark item, in their own columns."""
-    leaked = find_leaks(docs, benchmark, id_column=id_column, text_column=text_column).select(F.col(id_column).alias("leaked"))
-    return docs.join(leaked.distinct(), docs[id_column].eqNullSafe(F.col("leaked")), "left_anti")
+    leaked = find_leaks(docs, benchmark, id_column=id_column, text_column=text_column).select(F.col(id_column).alias("leaked")).distinct()
+    return docs.join(leaked, docs[id_column].eqNullSafe(leaked["leaked"]), "left_anti")

@@ -103,7 +103,7 @@ def distinct_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str
             yield from table.combine_chunks().to_batches(max_chunksize=4096)
 
     text = whole_text(docs, text_column)
-    rest = [docs[c].alias(c) for c in docs.columns if c != text_column]
+    rest = [docs[f"`{c}`"].alias(c) for c in docs.columns if c != text_column]
     rows = docs.select(F.xxhash64(text).alias("hash"), text.cast("binary").alias("text"), docs[id_column].alias("id"),
                        F.lit(1).cast("long").alias("copies"), F.struct(*rest).alias("row"))
     return (rows.mapInArrow(fold, rows.schema).repartition("hash").mapInArrow(fold, rows.schema)

@@ -202,13 +202,10 @@ def link(keys: list[np.ndarray], sizes: np.ndarray) -> np.ndarray:
     points = np.stack([np.bincount((k % np.uint64(groups)).astype(np.int64), minlength=groups) for k in keys])
     tree, label = CountTree(points, sizes), np.arange(len(keys))
     for row in range(len(keys)):
-        apart = np.flatnonzero(label != label[row])
-        if not len(apart):
+        if (label == label[row]).all():
             break
-        if len(apart) > 2 * LEAF:
-            apart = tree.search(row)
+        apart = tree.search(row)
         apart = apart[apart > row]
-        apart = apart[reaches(np.minimum(points[row], points[apart]).sum(axis=1), sizes[row], sizes[apart])]
         while len(apart := apart[label[apart] != label[row]]):
             other, apart = apart[0], apart[1:]
             if reaches(len(np.intersect1d(keys[row], keys[other], assume_unique=True)), sizes[row], sizes[other]):
@@ -283,7 +280,10 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: s
 
 
 def one_of_each(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """The documents without near copies: of each linked group the one with the smallest id stays, in its own columns."""
+    """The documents without near copies: of each linked group the one with the smallest id stays, in its own columns.
+
+    Rows that repeat this id all stay, and so do rows without an id.
+    """
     found = similar_documents(docs, id_column, text_column)
     copies = found.where(F.col(id_column) != F.col("component_id")).select(F.col(id_column).alias("copy")).distinct()
-    return docs.join(copies, docs[id_column] == F.col("copy"), "left_anti")
+    return docs.join(copies, docs[id_column] == copies["copy"], "left_anti")

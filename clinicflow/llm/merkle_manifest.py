@@ -90,7 +90,7 @@ def manifest(rows: DataFrame, leaf: Column, group: str = "lang", order: str = "d
     An empty table gives an empty result.
     """
     spark, folder = rows.sparkSession, fresh_dir(rows.sparkSession, "manifest")
-    kept = [c for c in rows.columns if c.lower() not in ("leaf", "subroot", "root", "steps")]
+    kept = [f"`{c}`" for c in rows.columns if c.lower() not in ("leaf", "subroot", "root", "steps")]
     rows.select(F.struct(*kept).alias("row"), rows[group].alias("group"), rows[order].alias("id"), leaf.alias("node")).write.parquet(
         f"{folder}/leaves")
     placed = number_rows(spark.read.parquet(f"{folder}/leaves"), ["group", "id", "node"], "rank")

@@ -15,6 +15,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from clinicflow.llm.text import whole_text
 
@@ -111,13 +112,8 @@ def train(docs: DataFrame, ratings: DataFrame, rating_column: str, id_column: st
     return fit_ordinal(np.repeat(np.arange(len(sizes)), sizes), flat("buckets"), flat("values"), found["rating"].to_numpy())
 
 
-def grade(docs: DataFrame, model: OrdinalModel, least_grade: float, least_chance: float = 0.3) -> DataFrame:
-    """The documents with ``expected_grade``, ``tail_probability`` (of ``least_grade`` or better) and ``kept``.
-
-    Expects columns doc_id and text; all columns stay, and one of the new names
-    replaces a column of that name.  Null and empty texts score 0, so they get
-    the grades that a document without any evidence has.
-    """
+def _with_chances(docs: DataFrame, model: OrdinalModel, least_grade: float) -> DataFrame:
+    """Each document as ``row``, with its ``expected`` grade and the chance (``tail``) of ``least_grade`` or better."""
     text = whole_text(docs)
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(model)  # a fixed number of weights
@@ -139,7 +135,22 @@ def grade(docs: DataFrame, model: OrdinalModel, least_grade: float, least_chance
             chance = np.ones(len(scores)) if tail == 0 else tails[:, tail - 1] if tail <= tails.shape[1] else np.zeros(len(scores))
             yield pa.RecordBatch.from_arrays([batch["row"], pa.array(expected), pa.array(chance)], ["row", "expected", "tail"])
 
-    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), text.alias("text_"))
-    graded = rows.mapInArrow(run, f"row {rows.schema['row'].dataType.simpleString()}, expected double, tail double")
+    rows = docs.select(F.struct("*").alias("row"), text.alias("text_"))
+    kinds = StructType([rows.schema["row"], StructField("expected", DoubleType()), StructField("tail", DoubleType())])
+    return rows.mapInArrow(run, kinds)
+
+
+def grade(docs: DataFrame, model: OrdinalModel, least_grade: float, least_chance: float = 0.3) -> DataFrame:
+    """The documents with ``expected_grade``, ``tail_probability`` (of ``least_grade`` or better) and ``kept``.
+
+    Expects columns doc_id and text; all columns stay, and one of the new names
+    replaces a column of that name.  Null and empty texts score 0, so they get
+    the grades that a document without any evidence has.  Repeated rows are graded alike.
+    """
     new = {"expected_grade": F.col("expected"), "tail_probability": F.col("tail"), "kept": F.col("tail") >= least_chance}
-    return graded.select(*[F.col("row")[c].alias(c) for c in docs.columns if c not in new], *[x.alias(c) for c, x in new.items()])
+    return _with_chances(docs.drop(*new), model, least_grade).select("row.*", *[x.alias(c) for c, x in new.items()])
+
+
+def keep_good(docs: DataFrame, model: OrdinalModel, least_grade: float, least_chance: float = 0.3) -> DataFrame:
+    """The documents that are of ``least_grade`` or better with at least this chance, in their own columns."""
+    return _with_chances(docs, model, least_grade).where(F.col("tail") >= least_chance).select("row.*")

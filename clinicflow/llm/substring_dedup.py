@@ -60,25 +60,28 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, id_column: str = "doc_
 
     Returns ``n_words``, ``n_removed`` and ``text``, the remaining words joined by
     one space, for each input row.  Words are split at ASCII white space.  All
-    windows are judged on the input.  Null and empty texts have no words; a null
-    id is neither earlier nor later than any other, and rows that repeat an id
-    count as one document.  Other columns are ignored.
+    windows are judged on the input.  Null and empty texts have no words.  A null
+    id is neither earlier nor later than any other, and of rows that repeat an id none
+    is earlier than the other.  Other columns are ignored.
     """
     kind = dict(docs.dtypes)[id_column]
-    rows = docs.select(docs[id_column].alias("id"), whole_text(docs, text_column).cast("binary").alias("text"))
+    text = whole_text(docs, text_column)
+    # Rows with one id are told apart by their texts.
+    rows = docs.select(docs[id_column].alias("id"), F.xxhash64(text).alias("print"), text.cast("binary").alias("text"))
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [np.unique(minimisers(text.as_py().split(), window)) for text in batch["text"]]
             owner = np.repeat(np.arange(len(found)), [len(f) for f in found])
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([*found, np.zeros(0, np.int64)])).cast(pa.int64()),
-                                              batch["id"].take(pa.array(owner))], ["minimiser", "id"])
+                                              batch["id"].take(pa.array(owner)), batch["print"].take(pa.array(owner))],
+                                             ["minimiser", "id", "print"])
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: dict[int, tuple] = {}
         for batch in batches:
             out: list[tuple] = []
-            for key, text, wanted in zip(batch["id"].to_pylist(), batch["text"], batch["wanted"], strict=True):
+            for key, own, text, wanted in zip(batch["id"].to_pylist(), batch["print"].to_pylist(), batch["text"], batch["wanted"], strict=True):
                 if not wanted.is_valid:
                     continue
                 words = text.as_py().split()
@@ -88,30 +91,32 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, id_column: str = "doc_
                     packed = b" ".join(words[begin:end + window - 1])
                     known = seen.get(digest := xxhash.xxh3_64_intdigest(packed))
                     if known and known[1] == packed and known[0] < key:
-                        out.append((hash(key), key, begin, end, None))
+                        out.append((hash(key), key, own, begin, end, None))
                         continue
                     if len(seen) >= SEEN_STRINGS:
                         seen.clear()
                     seen[digest] = (key, packed)
-                    out.append((int(values[begin]), key, begin, end, packed))
-            columns = list(zip(*out)) or [[]] * 5
+                    out.append((int(values[begin]), key, own, begin, end, packed))
+            columns = list(zip(*out)) or [[]] * 6
             yield pa.RecordBatch.from_arrays(
                 [pa.array(columns[0], pa.int64()), pa.array(columns[1], batch["id"].type), pa.array(columns[2], pa.int64()),
-                 pa.array(columns[3], pa.int64()), pa.array(columns[4], pa.binary())], ["minimiser", "id", "begin", "end", "packed"])
+                 pa.array(columns[3], pa.int64()), pa.array(columns[4], pa.int64()), pa.array(columns[5], pa.binary())],
+                ["minimiser", "id", "print", "begin", "end", "packed"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers: dict[bytes, int] = {}
-        ids, begins, sizes, words = [], [], [], []
+        ids, prints, begins, sizes, words = [], [], [], [], []
         for batch in batches:
             known = batch.filter(batch["packed"].is_null())
             if known.num_rows:
-                yield pa.RecordBatch.from_arrays([known["id"], known["begin"], pa.array(known["end"].to_numpy() + window - 1)],
-                                                 ["id", "begin", "end"])
-            for key, begin, packed in zip(*(batch[c].to_pylist() for c in ("id", "begin", "packed")), strict=True):
+                yield pa.RecordBatch.from_arrays([known["id"], known["print"], known["begin"], pa.array(known["end"].to_numpy() + window - 1)],
+                                                 ["id", "print", "begin", "end"])
+            for key, own, begin, packed in zip(*(batch[c].to_pylist() for c in ("id", "print", "begin", "packed")), strict=True):
                 if packed is not None:
                     split = packed.split(b" ")
                     words.append(np.fromiter((numbers.setdefault(w, len(numbers)) for w in split), np.int64, len(split)))
                     ids.append(key)
+                    prints.append(own)
                     begins.append(begin)
                     sizes.append(len(split))
         if not ids:
@@ -130,8 +135,9 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, id_column: str = "doc_
             first, last = runs_of(removed - np.arange(len(removed)) + owner[removed] * len(same))
             at, to = removed[first], removed[last - 1]
             begin = np.array(begins)[owner[at]]
-            yield pa.RecordBatch.from_arrays([pa.array([ids[k] for k in owner[at]]), pa.array(begin + within[at]),
-                                              pa.array(begin + within[to] + window)], ["id", "begin", "end"])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([ids[k] for k in owner[at]], batch["id"].type), pa.array(np.array(prints)[owner[at]]), pa.array(begin + within[at]),
+                 pa.array(begin + within[to] + window)], ["id", "print", "begin", "end"])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -149,14 +155,15 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, id_column: str = "doc_
             yield pa.RecordBatch.from_arrays([batch["id"], pa.array(total, pa.int64()), pa.array(gone, pa.int64()), pa.array(texts, pa.binary())],
                                              ["id", "n_words", "n_removed", "text"])
 
-    chosen = rows.where("id is not null").mapInArrow(choose, f"minimiser long, id {kind}").repartition("minimiser")
+    row = ["id", "print"]
+    chosen = rows.where("id is not null").mapInArrow(choose, f"minimiser long, id {kind}, print long").repartition("minimiser")
     shared = chosen.groupBy("minimiser").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low != high").select("minimiser")
-    wanted = chosen.join(shared, "minimiser").groupBy("id").agg(F.collect_list("minimiser").alias("wanted"))
+    wanted = chosen.join(shared, "minimiser").groupBy(*row).agg(F.collect_list("minimiser").alias("wanted"))
     # Both joins keep every document, so that they can share one exchange of the texts.
-    sent = rows.join(wanted, "id", "left").select("id", "text", "wanted").mapInArrow(
-        send, f"minimiser long, id {kind}, begin long, end long, packed binary")
-    spans = sent.repartition("minimiser").mapInArrow(compare, f"id {kind}, begin long, end long")
-    spans = spans.groupBy("id").agg(F.collect_list(F.struct("begin", "end")).alias("spans"))
-    kept = rows.join(spans, "id", "left").select("id", "text", "spans").mapInArrow(
+    sent = rows.join(wanted, row, "left").select(*row, "text", "wanted").mapInArrow(
+        send, f"minimiser long, id {kind}, print long, begin long, end long, packed binary")
+    spans = sent.repartition("minimiser").mapInArrow(compare, f"id {kind}, print long, begin long, end long")
+    spans = spans.groupBy(*row).agg(F.collect_list(F.struct("begin", "end")).alias("spans"))
+    kept = rows.join(spans, row, "left").select("id", "text", "spans").mapInArrow(
         cut, f"id {kind}, n_words long, n_removed long, text binary")
     return kept.select(F.col("id").alias(id_column), "n_words", "n_removed", F.col("text").cast("string").alias("text"))

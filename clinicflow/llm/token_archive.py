@@ -38,9 +38,16 @@ SAMPLE_DOCUMENTS, SAMPLE_CHARACTERS, DICTIONARY_BYTES = 1000, 6000, 64 << 10
 """The dictionary is trained on a passage from each of so many documents; it affects only the files' size."""
 
 
+def arrow_uri(path: str) -> str:
+    """A local path or a URI as Spark writes them, such as file:/x or s3a://bucket/x, in the form that Arrow reads."""
+    for theirs, ours in (("file:/+", "file:///"), ("s3[an]:", "s3:"), ("dbfs:/+", "file:///dbfs/")):
+        path = re.sub(f"^{theirs}", ours, path)
+    return path
+
+
 def _open(path: str) -> tuple[fs.FileSystem, str]:
-    """The file system and path within it of a local path or a URI such as file:/x or hdfs://host/x."""
-    return fs.FileSystem.from_uri(re.sub(r"^file:/+", "file:///", path))
+    """The file system of a path, and the path within it."""
+    return fs.FileSystem.from_uri(arrow_uri(path))
 
 
 def train_dictionary(samples: list[bytes]) -> bytes:

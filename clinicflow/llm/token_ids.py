@@ -30,9 +30,12 @@ class TokenIds:
         self._memo: dict[str, bytes] = {}
 
     def _learn(self, new: set[str]) -> None:
-        """Remember words; a comma or full stop after a letter is a token of its own, so one entry serves both forms."""
+        """Remember words; a comma or full stop after a letter is a token of its own, so one entry serves both forms.
+
+        The letter counts as the library reads it, in lower case: a dotted capital I ends in a mark that joins the comma.
+        """
         memo = self._memo
-        ended = {c for c in new if c[-1] in ",." and c[-2:-1].isalpha()}
+        ended = {c for c in new if c[-1] in ",." and c[-2:-1].isalpha() and c[-2].lower()[-1].isalpha()}
         words = [c for c in (new - ended) | {c[:-1] for c in ended} | {",", "."} if c not in memo]
         for word, found in zip(words, self.tokenizer.encode_batch_fast(words, add_special_tokens=False), strict=True):
             memo[word] = np.array(found.ids, "<u4").tobytes()

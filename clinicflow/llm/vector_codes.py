@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 SCALE, PARTS, ENTRIES, ROUNDS = 4096, 8, 16, 6
 """Steps per unit of a component, parts of a vector, codebook entries of a part, and rounds of training."""
@@ -123,8 +124,8 @@ def encode(rows: DataFrame, books: np.ndarray, vector_column: str = "embedding")
     """The usable rows with ``code`` in place of the vector, two hexadecimal digits for each part, and ``error``,
     the squared distance to what the code stands for.  Columns of ``rows`` with these names are replaced."""
     kept = rows.where(usable(rows[vector_column]))
-    others = [c for c in rows.columns if c.lower() not in (vector_column.lower(), "code", "error")]
-    packed = kept.select(F.struct(*others).alias("row"), rows[vector_column].alias("vector"))
+    others = kept.withColumn("vector_", rows[vector_column]).drop(vector_column, "code", "error")
+    packed = others.select(F.struct(*[F.col(f"`{c}`") for c in others.columns[:-1]]).alias("row"), F.col("vector_").alias("vector"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         nearest = [NearestEntry(book) for book in books]
@@ -136,4 +137,5 @@ def encode(rows: DataFrame, books: np.ndarray, vector_column: str = "embedding")
                 yield pa.RecordBatch.from_arrays(
                     [batch["row"], pa.array([code.tobytes().hex() for code in codes]), pa.array(sum(errors))], ["row", "code", "error"])
 
-    return packed.mapInArrow(run, f"row {packed.schema['row'].dataType.simpleString()}, code string, error long").select("row.*", "code", "error")
+    kinds = StructType([packed.schema["row"], StructField("code", StringType()), StructField("error", LongType())])
+    return packed.mapInArrow(run, kinds).select("row.*", "code", "error")

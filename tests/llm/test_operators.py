@@ -24,6 +24,7 @@ from clinicflow.llm import (
     toxicity,
 )
 from clinicflow.llm.text import tokenizer_path
+from clinicflow.llm.token_ids import TokenIds
 
 SCHEMA = "doc_id long, text string, id string, row string"
 WORDS = [a + b for a in ("ba", "to", "ri", "sun", "Mel", "gro") for b in ("ka", "ven", "lo", "t", "rish", "é")]
@@ -236,3 +237,64 @@ def test_empty_tables(spark):
     for result in (token_counts.count_tokens(docs, path), packing.pack(docs, path), exact_dedup.copy_groups(docs),
                    jaccard_join.similar_documents(docs), substring_dedup.remove_repeats(docs), secret_scan.find_secrets(docs)):
         assert result.count() == 0
+
+
+def test_ids_of_words_that_lower_case_changes():
+    pick = random.Random(8)
+    parts = ["İ", "I", "ı", "ß", "é", "e\u0301", "ΑΣ", "ﬁ", "a", "Ω", "\u0307", ",", ".", "'s", " ", "  ", "\n", "<|endoftext|>", "[UNK]", "7"]
+    texts = ["BELEDİYESİ, ve İ."] + ["".join(pick.choice(parts) for _ in range(pick.randrange(1, 12))) for _ in range(4000)]
+    for name in ("word_bpe_49k.json", "byte_bpe_50k.json"):
+        encoder, library = TokenIds(tokenizer_path(name)), Tokenizer.from_file(tokenizer_path(name))
+        for text in texts:
+            assert np.frombuffer(encoder.encode(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids, text
+
+
+def test_linked_groups_are_found_by_the_tree():
+    # Made-up sets: one group of 300 near copies, 60 smaller groups and sets that share less than is needed.
+    rng = np.random.default_rng(4)
+    keys = []
+    for group in [300, *[5] * 60]:
+        base = rng.integers(0, 1 << 63, 60, np.uint64)
+        keys += [np.unique(np.concatenate([base[rng.permutation(60)[:54]], rng.integers(0, 1 << 63, 3, np.uint64)])) for _ in range(group)]
+        keys.append(np.unique(np.concatenate([base[:25], rng.integers(0, 1 << 63, 35, np.uint64)])))
+    sizes = np.array([len(k) for k in keys])
+    label = jaccard_join.link(keys, sizes)
+    plain = np.arange(len(keys))
+    sets = [set(k.tolist()) for k in keys]
+    for a in range(len(sets)):
+        for b in range(a):
+            if plain[a] != plain[b] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
+                plain[plain == max(plain[a], plain[b])] = min(plain[a], plain[b])
+    assert label.tolist() == plain.tolist() and len(set(plain)) > 100
+
+
+def test_rows_that_repeat_an_id_keep_their_words(spark):
+    first, second = prose(11, 120), prose(12, 160)
+    rows = [(1, "short"), (1, f"{prose(13, 70)} {first}"), (2, first), (2, second), (3, f"x {second}"), (3, second), (None, first)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string")
+    got = sorted((r.doc_id or 0, r.n_words, r.n_removed) for r in substring_dedup.remove_repeats(docs).collect())
+    assert got == sorted([(1, 1, 0), (1, 190, 0), (2, 120, 120), (2, 160, 0), (3, 161, 160), (3, 160, 160), (0, 120, 0)])
+
+
+def test_columns_of_any_name_return_unchanged(spark):
+    names = ["doc_id", "text", "copy", "leaked", "kept", "source-url", "a.b", "row", "id", "expected", "tail", "u", "v", "node"]
+    question = "which of the three old mills by the river was the first one that burned down in the great fire"
+    rows = [(k, text, *[f"{k} {c}" for c in names[2:]]) for k, text in enumerate([prose(20, 80), prose(20, 80), prose(21, 80), question])]
+    docs = spark.createDataFrame(rows, ", ".join(f"`{c}` {'long' if c == 'doc_id' else 'string'}" for c in names))
+    plain = lambda df: sorted(tuple(r) for r in df.collect())
+    items = spark.createDataFrame([(1, question)], "item_id long, text string")
+    model = quality.train(docs.selectExpr("doc_id", "text"), docs.selectExpr("doc_id", "doc_id % 2 as rating"), "rating")
+    assert plain(quality.keep_good(docs, model, least_grade=0)) == rows
+    assert plain(jaccard_join.one_of_each(docs)) == [rows[0], *rows[2:]]
+    assert plain(decontamination.without_leaks(docs, items)) == rows[:3]
+    assert plain(exact_dedup.deduplicate(docs)) == rows[1:]
+
+
+def test_items_that_say_nothing_of_their_own(spark):
+    assert leaks(spark, [("What is it?", "so what is it then"), ("Define osmosis briefly", "define osmosis briefly, please")]) == {1: False}
+
+
+def test_archives_open_where_spark_writes():
+    assert {p: token_archive.arrow_uri(p) for p in ("s3a://bucket/x", "dbfs:/mnt/x", "file:/tmp/x", "hdfs://host/x", "/tmp/x")} == {
+        "s3a://bucket/x": "s3://bucket/x", "dbfs:/mnt/x": "file:///dbfs/mnt/x", "file:/tmp/x": "file:///tmp/x", "hdfs://host/x": "hdfs://host/x",
+        "/tmp/x": "/tmp/x"}
