@@ -17,7 +17,7 @@ from clinicflow.session import fresh_dir
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that a classifier, trained on the ratings in ``labels``, finds good enough."""
     model = quality.train(docs, read_table(spark, folder, "labels"), "quality")
-    return quality.grade(docs, model, least_grade=1).where("kept").select(*docs.columns)
+    return quality.keep_good(docs, model, least_grade=1)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
