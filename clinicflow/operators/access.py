@@ -94,3 +94,20 @@ def denials_by_user(audited: DataFrame) -> DataFrame:
     return (audited.groupBy("user_name")
             .agg(F.count(F.lit(1)).alias("events"),
                  F.sum(F.when(F.col("allowed"), 0).otherwise(1)).cast("bigint").alias("denied")))
+
+
+def review_user_roles(log: DataFrame) -> DataFrame:
+    """Per account and role it held: the accesses made with it, those it allows, and those that only it allows.
+
+    Withdrawing a role would deny exactly its ``needed`` accesses, so a role with none can go.
+    Role names compare as in the audit; rows without an account are left out.
+    """
+    roles = F.array_distinct(F.filter(F.transform("role_names", _norm), lambda r: r != ""))
+    allowing = F.filter("roles", lambda r: is_allowed(F.array(r), F.col("object_name"), F.col("action")))
+    held = (distinct_feed(log, "access_log").where(F.col("user_name").isNotNull())
+            .withColumn("roles", roles).withColumn("allowing", allowing)
+            .select("user_name", "logged_at", "allowing", F.explode("roles").alias("role")))
+    used = F.array_contains("allowing", F.col("role"))
+    return held.groupBy("user_name", "role").agg(
+        F.count("*").alias("held"), F.count_if(used).alias("used"), F.count_if(used & (F.size("allowing") == 1)).alias("needed"),
+        F.max(F.when(used, F.col("logged_at"))).alias("last_used"))

@@ -257,21 +257,29 @@ def opened_invoices(chosen: DataFrame, as_of: str) -> DataFrame:
         F.lit("PENDING").alias("status"))
 
 
-def apply_accepted(t: ClinicTables, judged: DataFrame, as_of: str, invoice_base: int | None = None,
-                   item_base: int | None = None, order: tuple[str, ...] = ("seq",)) -> tuple[DataFrame, DataFrame, ClinicTables]:
-    """The five effects of the accepted requests in ``judged`` (a materialised frame), numbered in the given order."""
-    accepted = judged.where(F.col("outcome") == "ACCEPTED")
+def add_items(t: ClinicTables, accepted: DataFrame, as_of: str, invoice_base: int | None = None, item_base: int | None = None,
+              order: tuple[str, ...] = ("seq",)) -> tuple[DataFrame, DataFrame, ClinicTables]:
+    """Bill each row ``(*order, appointment_id, insurer_id, amount)`` of a materialised frame, numbered in the given order.
+
+    Returns the invoices chosen, the new items, and the tables with both and with fresh totals.
+    """
     chosen = find_or_open_invoices(t.invoice, accepted, as_of, invoice_base, order)
     if item_base is None:
         item_base = next_id_base(t.invoice_item, "item_id")
     items = number_items(accepted, chosen, item_base, order)
     all_items = t.invoice_item.unionByName(items.select(*t.invoice_item.columns))
     invoice = refresh_touched_totals(t.invoice.unionByName(opened_invoices(chosen, as_of)), all_items, items)
+    return chosen, items, t.with_tables(invoice=invoice, invoice_item=all_items)
+
+
+def apply_accepted(t: ClinicTables, judged: DataFrame, as_of: str, invoice_base: int | None = None,
+                   item_base: int | None = None, order: tuple[str, ...] = ("seq",)) -> tuple[DataFrame, DataFrame, ClinicTables]:
+    """The five effects of the accepted requests in ``judged`` (a materialised frame), numbered in the given order."""
+    accepted = judged.where(F.col("outcome") == "ACCEPTED")
+    chosen, items, billed = add_items(t, accepted, as_of, invoice_base, item_base, order)
     appointment = update_where(t.appointment, accepted, ["appointment_id"], {"status": F.lit("COMPLETED")})
     lines = upsert(t.appointment_procedure, billed_lines(accepted), ["appointment_id", "procedure_id"], ["quantity"])
-    tables = t.with_tables(appointment=appointment, appointment_procedure=lines, invoice=invoice,
-                           invoice_item=all_items)
-    return chosen, items, tables
+    return chosen, items, billed.with_tables(appointment=appointment, appointment_procedure=lines)
 
 
 def complete_and_bill(t: ClinicTables, requests: DataFrame, as_of: str) -> BillingRun:

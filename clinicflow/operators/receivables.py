@@ -46,8 +46,8 @@ def audit_billed_amounts(t: ClinicTables) -> DataFrame:
             .where(~F.col("amount").eqNullSafe(F.col("expected")) | (F.col("unpriced_lines") > 0)))
 
 
-def audit_billed_coverage(t: ClinicTables, starts: DataFrame) -> DataFrame:
-    """For each billed visit, whether the billed insurer covered the patient that day, and which insurer was due.
+def judge_billed_insurers(t: ClinicTables, starts: DataFrame) -> DataFrame:
+    """Each billed item with its invoice, whether the billed insurer covered the patient that day, and which insurer was due.
 
     ``verdict`` is the first that applies: UNDATED (visit without a time), COVERED,
     OTHER_INSURER (only cards of others were in force), NOT_STARTED or EXPIRED (the
@@ -55,24 +55,29 @@ def audit_billed_coverage(t: ClinicTables, starts: DataFrame) -> DataFrame:
     in force that expires last, open-ended ones after all dated ones.  A missing bound
     does not limit a card.  Items without their invoice or visit are left out.
 
-    A patient's few cards travel as one array, so visits and cards are never paired as rows.
+    Cards are joined as rows, so that adaptive execution can split a patient with very many
+    visits.  Of a patient's cards that are equal but for their id and number, one is enough.
     """
     last = F.coalesce(-F.unix_date("valid_until"), F.lit(2**31 - 1))
-    cards = (t.coverage.where(F.col("patient_id").isNotNull()).join(starts, "coverage_id", "left").groupBy("patient_id")
-             .agg(F.sort_array(F.collect_list(F.struct(last.alias("order"), "coverage_id", "insurer_id", "valid_from", "valid_until")))
-                  .alias("cards")))
+    cards = (t.coverage.where(F.col("patient_id").isNotNull()).join(starts, "coverage_id", "left")
+             .groupBy("patient_id", F.col("insurer_id").alias("card_insurer_id"), "valid_from", "valid_until")
+             .agg(F.min("coverage_id").alias("coverage_id")))
     billed = (t.invoice_item.select("item_id", "invoice_id", "appointment_id")
               .join(t.invoice.select("invoice_id", F.col("insurer_id").alias("billed_insurer_id")), "invoice_id")
-              .join(t.appointment.select("appointment_id", "patient_id", F.to_date("starts_at").alias("day")), "appointment_id")
-              .join(cards, "patient_id", "left"))
-    in_force = F.filter("cards", lambda c: (c["valid_from"].isNull() | (c["valid_from"] <= F.col("day")))
-                        & (c["valid_until"].isNull() | (c["valid_until"] >= F.col("day"))))
-    own = F.filter("cards", lambda c: c["insurer_id"] == F.col("billed_insurer_id"))
-    verdict = (F.when(F.col("day").isNull(), "UNDATED")
-               .when(F.exists("in_force", lambda c: c["insurer_id"] == F.col("billed_insurer_id")), "COVERED")
-               .when(F.size("in_force") > 0, "OTHER_INSURER")
-               .when(F.exists("own", lambda c: c["valid_from"] > F.col("day")), "NOT_STARTED")
-               .when(F.size("own") > 0, "EXPIRED").otherwise("NO_CARD"))
-    return billed.withColumns({"in_force": in_force, "own": own}).select(
-        "item_id", "appointment_id", "billed_insurer_id", verdict.alias("verdict"),
-        F.when(F.col("day").isNotNull(), F.get("in_force", F.lit(0))["insurer_id"]).alias("due_insurer_id"))
+              .join(t.appointment.select("appointment_id", "patient_id", F.to_date("starts_at").alias("day")), "appointment_id"))
+    in_force = (F.coalesce(F.col("valid_from") <= F.col("day"), F.col("coverage_id").isNotNull())
+                & F.coalesce(F.col("valid_until") >= F.col("day"), F.lit(True)))
+    own = F.col("card_insurer_id") == F.col("billed_insurer_id")
+    found = lambda condition: F.coalesce(F.bool_or(condition), F.lit(False))
+    item = ["item_id", "invoice_id", "appointment_id", "billed_insurer_id", "day"]
+    judged = billed.join(cards, "patient_id", "left").groupBy(*item).agg(
+        found(own & in_force).alias("covered"), found(own).alias("own"), found(own & (F.col("valid_from") > F.col("day"))).alias("early"),
+        F.min(F.when(in_force, F.struct(last.alias("order"), "coverage_id", "card_insurer_id"))).alias("due"))
+    verdict = (F.when(F.col("day").isNull(), "UNDATED").when(F.col("covered"), "COVERED").when(F.col("due").isNotNull(), "OTHER_INSURER")
+               .when(F.col("early"), "NOT_STARTED").when(F.col("own"), "EXPIRED").otherwise("NO_CARD"))
+    return judged.select(*item[:4], verdict.alias("verdict"), F.when(F.col("day").isNotNull(), F.col("due.card_insurer_id")).alias("due_insurer_id"))
+
+
+def audit_billed_coverage(t: ClinicTables, starts: DataFrame) -> DataFrame:
+    """For each billed visit, whether the billed insurer covered the patient that day, and which insurer was due."""
+    return judge_billed_insurers(t, starts).drop("invoice_id")

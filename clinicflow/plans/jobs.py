@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinicflow import AS_OF
-from clinicflow.operators import access, billing, booking, changes, imports, quality, rebooking, receivables, reports, sessions, visits
+from clinicflow.operators import (access, billing, booking, changes, corrections, coverage, imports, quality, rebooking, receivables, repairs,
+                                  reports, sessions, statements, visits)
 from clinicflow.plans import arrival, clinic_days, loading, summary
 from clinicflow.schema import APPOINTMENT, APPOINTMENT_PROCEDURE, INVOICE
 from clinicflow.session import fresh_dir, materialize, shared_root
@@ -144,6 +145,26 @@ def audit_billed_coverage(spark, root):
     return receivables.audit_billed_coverage(_t(spark, root), read_coverage_starts(spark, root))
 
 
+def merge_coverage_periods(spark, root):
+    """Write each patient's coverage history and the cards that can't be part of one."""
+    out = fresh_dir(spark, "coverage_periods")
+    periods, set_aside = coverage.coverage_periods(_t(spark, root).coverage, read_coverage_starts(spark, root))
+    periods.write.parquet(f"{out}/coverage_period.parquet")
+    set_aside.write.parquet(f"{out}/set_aside.parquet")
+    return spark.read.parquet(f"{out}/coverage_period.parquet")
+
+
+def itemise_invoices(spark, root):
+    """Write the itemised invoices, one folder per insurer, and the procedures behind each item as a table of their own."""
+    out = fresh_dir(spark, "statements")
+    lines = statements.itemise_invoices(_t(spark, root))
+    # Rows of one insurer go to few files; adaptive execution splits the largest insurers.
+    lines.hint("rebalance", "insurer_id").write.partitionBy("insurer_id").parquet(f"{out}/statement.parquet")
+    written = spark.read.schema(lines.schema).parquet(f"{out}/statement.parquet")
+    written.select("item_id", F.inline("procedures")).write.parquet(f"{out}/statement_procedure.parquet")
+    return written.drop("insurer_id")
+
+
 def doctor_utilisation(spark, root):
     return visits.doctor_utilisation(_t(spark, root))
 
@@ -198,6 +219,15 @@ def load_clinic_tables(spark, root):
     return loading.load_clinic_tables(spark, root, fresh_dir(spark, "clinic"))
 
 
+def repair_clinic_tables(spark, root):
+    """Write the tables with their misspelt statuses and tax ids repaired, and report every change."""
+    out = fresh_dir(spark, "repair")
+    changed, tables = repairs.repair_clinic_tables(_t(spark, root))
+    write_tables(tables, out, *repairs.REPAIRS)
+    changed.write.parquet(f"{out}/changes.parquet")
+    return spark.read.parquet(f"{out}/changes.parquet")
+
+
 def import_visit_exports(spark, root):
     """Add exported visits to the appointment table and set the other lines aside, with what is wrong with them."""
     t, out = _t(spark, root), fresh_dir(spark, "visit_import")
@@ -331,6 +361,20 @@ def bill_in_arrival_batches(spark, root):
     return outcomes
 
 
+def bill_backlog(spark, root):
+    """Bill the completed visits that were never billed and write the tables."""
+    outcomes, after = corrections.bill_backlog(_t(spark, root), AS_OF)
+    write_tables(after, fresh_dir(spark, "backlog"), "invoice", "invoice_item")
+    return outcomes
+
+
+def correct_billed_insurers(spark, root):
+    """Move wrongly billed visits to the insurer that covered the patient and write the tables."""
+    outcomes, after = corrections.correct_billed_insurers(_t(spark, root), read_coverage_starts(spark, root), AS_OF)
+    write_tables(after, fresh_dir(spark, "insurer_correction"), "invoice", "invoice_item")
+    return outcomes
+
+
 # Access
 
 def audit_access(spark, root):
@@ -341,6 +385,10 @@ def access_denials_by_user(spark, root):
     return access.denials_by_user(access.audit_access(read_feed(spark, root, "access_log")))
 
 
+def review_user_roles(spark, root):
+    return access.review_user_roles(read_feed(spark, root, "access_log"))
+
+
 def audit_login_sessions(spark, root):
     """Accesses and denials of each login session, and of each account outside its sessions."""
     log = distinct_feed(read_feed(spark, root, "access_log"), "access_log")
