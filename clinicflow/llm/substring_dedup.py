@@ -23,6 +23,8 @@ WINDOW, GRAM = 50, 8
 """Words of a window, and of the sequences that its minimiser is chosen from."""
 SEEN_STRINGS = 200_000
 """Packed strings that a task remembers, so that of many copies in its input one is sent."""
+HELD_WORDS = 2_000_000
+"""Words that a task compares at a time, whole minimisers always together."""
 
 
 def minimisers(words: list[bytes], window: int = WINDOW) -> np.ndarray:
@@ -55,7 +57,8 @@ def equal_windows(words: np.ndarray, window: int) -> np.ndarray:
     return rank
 
 
-def remove_repeats(docs: DataFrame, window: int = WINDOW, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def remove_repeats(docs: DataFrame, window: int = WINDOW, id_column: str = "doc_id", text_column: str = "text",
+                   held_words: int = HELD_WORDS) -> DataFrame:
     """The documents without the words of windows that also start in a document with a smaller id.
 
     Returns ``n_words``, ``n_removed`` and ``text``, the remaining words joined by
@@ -63,6 +66,9 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, id_column: str = "doc_
     windows are judged on the input.  Null and empty texts have no words.  A null
     id is neither earlier nor later than any other, and of rows that repeat an id none
     is earlier than the other.  Other columns are ignored.
+
+    Spark sorts each task's strings by minimiser, on disk where they are many, so a task
+    holds ``held_words`` words and the rest of one minimiser's strings at a time.
     """
     kind = dict(docs.dtypes)[id_column]
     text = whole_text(docs, text_column)
@@ -103,25 +109,10 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, id_column: str = "doc_
                  pa.array(columns[3], pa.int64()), pa.array(columns[4], pa.int64()), pa.array(columns[5], pa.binary())],
                 ["minimiser", "id", "print", "begin", "end", "packed"])
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers: dict[bytes, int] = {}
-        ids, prints, begins, sizes, words = [], [], [], [], []
-        for batch in batches:
-            known = batch.filter(batch["packed"].is_null())
-            if known.num_rows:
-                yield pa.RecordBatch.from_arrays([known["id"], known["print"], known["begin"], pa.array(known["end"].to_numpy() + window - 1)],
-                                                 ["id", "print", "begin", "end"])
-            for key, own, begin, packed in zip(*(batch[c].to_pylist() for c in ("id", "print", "begin", "packed")), strict=True):
-                if packed is not None:
-                    split = packed.split(b" ")
-                    words.append(np.fromiter((numbers.setdefault(w, len(numbers)) for w in split), np.int64, len(split)))
-                    ids.append(key)
-                    prints.append(own)
-                    begins.append(begin)
-                    sizes.append(len(split))
-        if not ids:
-            return
-        sizes = np.array(sizes)
+    def repeats(held: list[tuple], kind: pa.DataType) -> pa.RecordBatch:
+        """The stretches of words that windows of smaller ids have too, within strings of the same minimisers."""
+        ids, prints, begins, words = zip(*held)
+        sizes = np.array([len(w) for w in words])
         start = np.cumsum(sizes) - sizes
         count = sizes - window + 1
         owner = np.repeat(np.arange(len(ids)), count)
@@ -131,13 +122,33 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, id_column: str = "doc_
         least = np.full(same.max() + 1, len(order))
         np.minimum.at(least, same, place[owner])
         removed = np.flatnonzero(least[same] < place[owner])
-        if len(removed):
-            first, last = runs_of(removed - np.arange(len(removed)) + owner[removed] * len(same))
-            at, to = removed[first], removed[last - 1]
-            begin = np.array(begins)[owner[at]]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([ids[k] for k in owner[at]], batch["id"].type), pa.array(np.array(prints)[owner[at]]), pa.array(begin + within[at]),
-                 pa.array(begin + within[to] + window)], ["id", "print", "begin", "end"])
+        first, last = runs_of(removed - np.arange(len(removed)) + owner[removed] * len(same))
+        at, to = removed[first], removed[last - 1]
+        begin = np.array(begins)[owner[at]]
+        return pa.RecordBatch.from_arrays(
+            [pa.array([ids[k] for k in owner[at]], kind), pa.array(np.array(prints)[owner[at]]), pa.array(begin + within[at]),
+             pa.array(begin + within[to] + window)], ["id", "print", "begin", "end"])
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[tuple] = []
+        numbers: dict[bytes, int] = {}
+        size, last = 0, None
+        for batch in batches:
+            known = batch.filter(batch["packed"].is_null())
+            if known.num_rows:
+                yield pa.RecordBatch.from_arrays([known["id"], known["print"], known["begin"], pa.array(known["end"].to_numpy() + window - 1)],
+                                                 ["id", "print", "begin", "end"])
+            for minimiser, key, own, begin, packed in zip(*(batch[c].to_pylist() for c in ("minimiser", "id", "print", "begin", "packed")), strict=True):
+                if packed is None:
+                    continue
+                if size >= held_words and minimiser != last:
+                    yield repeats(held, batch["id"].type)
+                    held, numbers, size = [], {}, 0
+                split = packed.split(b" ")
+                held.append((key, own, begin, np.fromiter((numbers.setdefault(w, len(numbers)) for w in split), np.int64, len(split))))
+                size, last = size + len(split), minimiser
+        if held:
+            yield repeats(held, batch["id"].type)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -162,7 +173,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, id_column: str = "doc_
     # Both joins keep every document, so that they can share one exchange of the texts.
     sent = rows.join(wanted, row, "left").select(*row, "text", "wanted").mapInArrow(
         send, f"minimiser long, id {kind}, print long, begin long, end long, packed binary")
-    spans = sent.repartition("minimiser").mapInArrow(compare, f"id {kind}, print long, begin long, end long")
+    spans = sent.repartition("minimiser").sortWithinPartitions("minimiser").mapInArrow(compare, f"id {kind}, print long, begin long, end long")
     spans = spans.groupBy(*row).agg(F.collect_list(F.struct("begin", "end")).alias("spans"))
     kept = rows.join(spans, row, "left").select("id", "text", "spans").mapInArrow(
         cut, f"id {kind}, n_words long, n_removed long, text binary")

@@ -117,13 +117,14 @@ def test_linked_documents_equal_brute_force(docs, texts):
     assert got == {k: (len(sets[k]), smallest[k]) for k in texts}
 
 
-def test_repeated_windows_are_cut(docs, texts):
+@pytest.mark.parametrize("held_words", [1, substring_dedup.HELD_WORDS])
+def test_repeated_windows_are_cut(docs, texts, held_words):
     words = {k: (t or "").encode().split() for k, t in texts.items()}
     first: dict[tuple, int] = {}
     for key in sorted(words):
         for at in range(len(words[key]) - 49):
             first.setdefault(tuple(words[key][at:at + 50]), key)
-    got = {r.doc_id: r.text.encode() for r in substring_dedup.remove_repeats(docs).collect()}
+    got = {r.doc_id: r.text.encode() for r in substring_dedup.remove_repeats(docs, held_words=held_words).collect()}
     for key, own in words.items():
         gone = {at + k for at in range(len(own) - 49) if first[tuple(own[at:at + 50])] < key for k in range(50)}
         assert got[key] == b" ".join(w for at, w in enumerate(own) if at not in gone)
