@@ -10,6 +10,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from clinicflow.functions.payload import MAX_PROCEDURES, parsed_elements
 from clinicflow.operators import billing, booking, changes, coverage, quality, reports, visits
 from clinicflow.plans import summary
 from clinicflow.schema import APPOINTMENT, INVOICE
@@ -98,6 +99,10 @@ def test_payloads_read_like_the_serial_model(spark):
     assert len({o for outcomes in got.values() for o in outcomes}) == 4
 
 
+def test_a_payload_is_read_once_and_so_is_each_element(spark):
+    assert str(parsed_elements(F.col("payload"))).count("from_json") == 1 + MAX_PROCEDURES
+
+
 def test_parse_and_price_edges(spark):
     reqs = billings(spark, [(1, 2, "{}"), (2, 2, "[]"), (3, 2, "[1,2,3,4]"), (4, 2, "[7]"),
                             (5, 2, '[{"procedure_id": 1.5}]'), (6, 2, '[{"procedure_id": "2"}]'),
