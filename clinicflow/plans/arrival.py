@@ -46,6 +46,14 @@ def union_all(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
+def carried(frames: list[DataFrame]) -> DataFrame:
+    """The rows of all batches so far, read by as many tasks as run at once.
+
+    A plain union has the partitions of all its frames, so each batch would start more tasks than the one before.
+    """
+    return union_all(frames).coalesce(frames[0].sparkSession.sparkContext.defaultParallelism)
+
+
 def book_in_arrival_batches(t: ClinicTables, requests: DataFrame, as_of: str) -> tuple[DataFrame, ClinicTables]:
     """Outcomes ``(seq, batch_day, outcome, appointment_id)`` and the tables after the last batch.
 
@@ -54,14 +62,15 @@ def book_in_arrival_batches(t: ClinicTables, requests: DataFrame, as_of: str) ->
     """
     dated = requests.withColumn("batch_day", F.to_date("received_at"))
     decided = staged_by_day(booking.decide(t, dated, as_of))
-    judged = [decided.where(F.col("failure").isNotNull()).withColumn("outcome", F.col("failure"))]
+    rejected = decided.where(F.col("failure").isNotNull()).withColumn("outcome", F.col("failure"))
     contenders = decided.where(F.col("failure").isNull())
+    judged: list[DataFrame] = []
     won: list[DataFrame] = []
     for day in batch_days(contenders):
         batch = contenders.where(F.col("batch_day") == F.lit(day))
-        judged.append(materialize(booking.settle(batch, union_all(won) if won else None)))
+        judged.append(materialize(booking.settle(batch, carried(won) if won else None)))
         won.append(judged[-1].where(F.col("outcome") == "ACCEPTED").select(*booking.SLOT))
-    served, new_visits = booking.number_visits(union_all(judged), next_id_base(t.appointment, "appointment_id"), list(BY_DAY))
+    served, new_visits = booking.number_visits(union_all([rejected, *([carried(judged)] if judged else [])]), next_id_base(t.appointment, "appointment_id"), list(BY_DAY))
     return (served.select("seq", "batch_day", "outcome", "appointment_id"),
             t.with_tables(appointment=t.appointment.unionByName(new_visits)))
 
@@ -74,14 +83,15 @@ def bill_in_arrival_batches(t: ClinicTables, requests: DataFrame, as_of: str) ->
     # others can still lose their visit to an earlier request, so they go through the batches.
     visit_final = F.coalesce(F.col("failure").isin(
         "MISSING_FIELD", "UNKNOWN_APPOINTMENT", "ALREADY_COMPLETED", "CANCELLED", "ALREADY_BILLED"), F.lit(False))
-    judged = [decided.where(visit_final).withColumn("outcome", F.col("failure"))]
+    rejected = decided.where(visit_final).withColumn("outcome", F.col("failure"))
     contenders = decided.where(~visit_final)
+    judged: list[DataFrame] = []
     completed: list[DataFrame] = []
     for day in batch_days(contenders):
         batch = contenders.where(F.col("batch_day") == F.lit(day))
-        judged.append(materialize(billing.settle(batch, union_all(completed) if completed else None)))
+        judged.append(materialize(billing.settle(batch, carried(completed) if completed else None)))
         completed.append(judged[-1].where(F.col("outcome") == "ACCEPTED").select("appointment_id"))
-    served = union_all(judged)
+    served = union_all([rejected, *([carried(judged)] if judged else [])])
     # Invoices that a batch opens are pending in the month of as_of, so later batches add to them: each
     # insurer's items go to one invoice, the one chosen for its first item.
     _, _, after = billing.apply_accepted(t, served, as_of, order=BY_DAY)

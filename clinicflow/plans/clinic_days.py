@@ -19,7 +19,7 @@ from clinicflow.functions.calendar import as_of_date
 from clinicflow.operators import billing, booking, reports
 from clinicflow.operators.changes import next_id_base, number_rows
 from clinicflow.plans import summary
-from clinicflow.plans.arrival import BY_DAY, batch_days, staged_by_day, union_all
+from clinicflow.plans.arrival import BY_DAY, batch_days, carried, staged_by_day, union_all
 from clinicflow.schema import TOTAL
 from clinicflow.session import materialize
 from clinicflow.sources.tables import ClinicTables
@@ -53,7 +53,7 @@ def _holders(t: ClinicTables, requests: DataFrame, as_of: str) -> DataFrame:
 
 def _visits(t: ClinicTables, booked: list[DataFrame]) -> DataFrame:
     """The visits booked so far, as they were booked."""
-    return union_all([b.where("outcome = 'ACCEPTED'").withColumn("status", F.lit("SCHEDULED")).select(*t.appointment.columns) for b in booked])
+    return carried([b.where("outcome = 'ACCEPTED'").withColumn("status", F.lit("SCHEDULED")).select(*t.appointment.columns) for b in booked])
 
 
 def _numbered(judged: DataFrame, base: int) -> DataFrame:
@@ -131,8 +131,8 @@ def run_clinic_days(t: ClinicTables, booking_requests: DataFrame, billing_reques
     billed: list[DataFrame] = []
     accepted = F.col("outcome") == "ACCEPTED"
     for day in days:
-        done = union_all([b.where(accepted).select("appointment_id") for b in billed]) if billed else None
-        held = union_all([holders, *[b.where(accepted).select(*holders.columns) for b in booked]])
+        done = carried([b.where(accepted).select("appointment_id") for b in billed]) if billed else None
+        held = carried([holders, *[b.where(accepted).select(*holders.columns) for b in booked]])
         held = held if done is None else held.join(done, "appointment_id", "left_anti")
         judged = materialize(booking.settle(bookings.where(F.col("batch_day") == F.lit(day)), held))
         booked.append(materialize(_numbered(judged, base)))
@@ -151,7 +151,7 @@ def run_clinic_days(t: ClinicTables, booking_requests: DataFrame, billing_reques
         union_all(changes).write.mode("append").parquet(f"{out}/status_log")
         summary.write_summary(spark, _summary_after(summary.read_summary(spark, store), bare, t, billed[-1].where(accepted), as_of), store)
 
-    all_booked, all_billed = union_all(booked), union_all(billed)
+    all_booked, all_billed = carried(booked), carried(billed)
     after_booking = t.with_tables(appointment=t.appointment.unionByName(_visits(t, booked)))
     chosen, _, after = billing.apply_accepted(after_booking, all_billed, as_of, order=BY_DAY)
     figures = _figures(t, spark.createDataFrame([(d,) for d in days], "batch_day date"), all_booked.where(accepted), all_billed.where(accepted), chosen)

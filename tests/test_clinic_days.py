@@ -9,7 +9,7 @@ from itertools import groupby
 
 from clinicflow import AS_OF
 from clinicflow.operators.reports import monthly_billing
-from clinicflow.plans import clinic_days, summary
+from clinicflow.plans import arrival, clinic_days, summary
 from clinicflow.session import fresh_dir
 from clinicflow.sources.tables import distinct_feed, read_clinic, read_feed
 from tests.serial_model import bill_serially, book_serially
@@ -83,3 +83,10 @@ def test_days_equal_serving_one_request_at_a_time(spark, data_dir):
         assert sorted((tuple(r) for r in getattr(run.tables, name).collect()), key=repr) == want, name
     stored = summary.read_summary(spark, f"{out}/monthly_billing_summary")
     assert sorted(stored.collect(), key=repr) == sorted(monthly_billing(run.tables).collect(), key=repr)
+
+
+def test_later_days_start_no_more_tasks_than_earlier_ones(spark):
+    days = [spark.range(100 * k, 100 * k + 100, numPartitions=6) for k in range(20)]
+    so_far = arrival.carried(days)
+    assert so_far.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
+    assert sorted(r.id for r in so_far.collect()) == list(range(2000))
