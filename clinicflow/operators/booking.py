@@ -103,16 +103,17 @@ def settle(decided: DataFrame, won: DataFrame | None = None) -> DataFrame:
     """Apply the slot rule among requests: ``decided`` with its final ``outcome``.
 
     ``won`` lists the (doctor_id, starts_at) booked since the starting tables
-    were read (by earlier batches).  ``decided`` is read twice.
+    were read (by earlier batches).  ``decided`` is read twice.  Both joins are
+    shuffled: broadcasts of all slots won so far, batch after batch, would pile up in the driver.
     """
     flagged = decided
     if won is not None:
-        flagged = flagged.join(won.select(*SLOT).distinct().withColumn("_held", F.lit(True)), SLOT, "left")
+        flagged = flagged.join(won.select(*SLOT).distinct().withColumn("_held", F.lit(True)).hint("merge"), SLOT, "left")
         failure = F.coalesce(F.col("failure"), F.when(F.col("_held"), F.lit("SLOT_TAKEN")))
         flagged = flagged.withColumn("failure", failure).drop("_held")
     winners = (flagged.where(F.col("failure").isNull())
                .groupBy(*SLOT).agg(F.min("seq").alias("_winner")))
-    return (flagged.join(winners, SLOT, "left")
+    return (flagged.join(winners.hint("merge"), SLOT, "left")
             .withColumn("outcome", F.coalesce(
                 F.col("failure"),
                 F.when(F.col("seq") == F.col("_winner"), F.lit("ACCEPTED")).otherwise(F.lit("SLOT_TAKEN"))))

@@ -283,3 +283,10 @@ def test_upsert_keeps_unmatched_rows_and_other_columns(spark):
     rows = spark.createDataFrame([(1, None), (3, 9)], "k int, v int")
     got = sorted(map(tuple, changes.upsert(target, rows, ["k"], ["v"]).collect()), key=repr)
     assert got == [(1, None, "a"), (1, None, "b"), (2, 5, "c"), (3, 9, None)]
+
+
+def test_slots_won_by_earlier_batches_are_not_broadcast(spark):
+    decided = bookings(spark, [(1, 11, 23, "2026-04-02 16:30:00"), (2, 11, 23, "2026-04-02 17:00:00")]).withColumn("failure", F.lit(None).cast("string"))
+    judged = booking.settle(decided, decided.where("seq = 1"))
+    assert outcomes(judged) == {1: "SLOT_TAKEN", 2: "ACCEPTED"}
+    assert "Broadcast" not in judged._jdf.queryExecution().executedPlan().toString()
