@@ -101,6 +101,7 @@ def test_payloads_read_like_the_serial_model(spark):
 
 def test_a_payload_is_read_once_and_so_is_each_element(spark):
     assert str(parsed_elements(F.col("payload"))).count("from_json") == 1 + MAX_PROCEDURES
+    assert "json_object_keys" not in str(parsed_elements(F.col("payload")))
 
 
 def test_parse_and_price_edges(spark):
