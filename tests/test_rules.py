@@ -104,6 +104,12 @@ def test_a_payload_is_read_once_and_so_is_each_element(spark):
     assert "json_object_keys" not in str(parsed_elements(F.col("payload")))
 
 
+def test_billing_reads_a_payload_once_for_its_shape_and_its_fields(spark):
+    decided = billing.decide(clinic(spark), billings(spark, [(1, 52, '[{"procedure_id": 1}]')]))
+    plan = decided._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("array<array<string>>") + plan.count("ArrayType(ArrayType(StringType") == 1
+
+
 def test_parse_and_price_edges(spark):
     reqs = billings(spark, [(1, 2, "{}"), (2, 2, "[]"), (3, 2, "[1,2,3,4]"), (4, 2, "[7]"),
                             (5, 2, '[{"procedure_id": 1.5}]'), (6, 2, '[{"procedure_id": "2"}]'),
