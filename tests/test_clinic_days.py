@@ -90,3 +90,14 @@ def test_later_days_start_no_more_tasks_than_earlier_ones(spark):
     so_far = arrival.carried(days)
     assert so_far.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
     assert sorted(r.id for r in so_far.collect()) == list(range(2000))
+
+
+def test_the_plan_of_later_days_is_no_longer_than_that_of_earlier_ones(spark):
+    judged = arrival.Batches(spark, "judged")
+    assert judged.accepted("seq") is None
+    plans = []
+    for day in range(6):
+        judged.add(spark.createDataFrame([(2 * day, "ACCEPTED"), (2 * day + 1, "SLOT_TAKEN")], "seq long, outcome string"))
+        plans.append(judged.rows()._jdf.queryExecution().optimizedPlan().toString().count("Relation"))
+    assert plans == [1] * 6
+    assert sorted(r.seq for r in judged.accepted("seq").collect()) == [0, 2, 4, 6, 8, 10]
