@@ -19,9 +19,9 @@ from clinicflow.functions.calendar import as_of_date
 from clinicflow.operators import billing, booking, reports
 from clinicflow.operators.changes import next_id_base, number_rows
 from clinicflow.plans import summary
-from clinicflow.plans.arrival import BY_DAY, batch_days, carried, staged_by_day, union_all
+from clinicflow.plans.arrival import BY_DAY, Batches, batch_days, carried, staged_by_day, union_all
 from clinicflow.schema import TOTAL
-from clinicflow.session import materialize
+from clinicflow.session import materialize, stored
 from clinicflow.sources.tables import ClinicTables
 
 SUM = "decimal(28,2)"
@@ -51,9 +51,9 @@ def _holders(t: ClinicTables, requests: DataFrame, as_of: str) -> DataFrame:
     return materialize(held.join(asked, booking.SLOT, "left_semi").select("appointment_id", *booking.SLOT))
 
 
-def _visits(t: ClinicTables, booked: list[DataFrame]) -> DataFrame:
+def _visits(t: ClinicTables, booked: Batches) -> DataFrame:
     """The visits booked so far, as they were booked."""
-    return carried([b.where("outcome = 'ACCEPTED'").withColumn("status", F.lit("SCHEDULED")).select(*t.appointment.columns) for b in booked])
+    return booked.rows().where("outcome = 'ACCEPTED'").withColumn("status", F.lit("SCHEDULED")).select(*t.appointment.columns)
 
 
 def _numbered(judged: DataFrame, base: int) -> DataFrame:
@@ -115,43 +115,42 @@ def run_clinic_days(t: ClinicTables, booking_requests: DataFrame, billing_reques
     spark, store = booking_requests.sparkSession, f"{out}/monthly_billing_summary"
     dated = [r.withColumn("batch_day", F.to_date("received_at")) for r in (booking_requests, billing_requests)]
     bookings = staged_by_day(number_rows(booking.check_requests(t, dated[0], as_of), list(BY_DAY), "place"))
-    billings = staged_by_day(billing.decide(t, dated[1]))
+    top = base = next_id_base(t.appointment, "appointment_id")
+    # These may name a visit that is booked before their day. They are decided again then, so only they keep their payload.
+    early = F.coalesce((F.col("failure") == "UNKNOWN_APPOINTMENT") & (F.col("appointment_id") > top), F.lit(False))
+    billings = staged_by_day(billing.decide(t, dated[1]).withColumn("payload", F.when(early, F.col("payload"))))
     days = sorted({*batch_days(bookings), *batch_days(billings)})
     if not days:
         raise ValueError("neither feed has a request")
-    top = base = next_id_base(t.appointment, "appointment_id")
-    # These may name a visit that is booked before their day.
-    early = F.coalesce((F.col("failure") == "UNKNOWN_APPOINTMENT") & (F.col("appointment_id") > top), F.lit(False))
     early_days = set(batch_days(billings.where(early)))
 
     holders = _holders(t, bookings, as_of)
     bare = materialize(t.insurer.select("insurer_id").join(t.invoice, "insurer_id", "left_anti"))
     summary.write_summary(spark, reports.monthly_billing(t), store)
-    booked: list[DataFrame] = []
-    billed: list[DataFrame] = []
+    booked, billed = Batches(spark, "booked"), Batches(spark, "billed")
     accepted = F.col("outcome") == "ACCEPTED"
     for day in days:
-        done = carried([b.where(accepted).select("appointment_id") for b in billed]) if billed else None
-        held = carried([holders, *[b.where(accepted).select(*holders.columns) for b in booked]])
+        done, won = billed.accepted("appointment_id"), booked.accepted(*holders.columns)
+        held = holders if won is None else carried([holders, won])
         held = held if done is None else held.join(done, "appointment_id", "left_anti")
-        judged = materialize(booking.settle(bookings.where(F.col("batch_day") == F.lit(day)), held))
-        booked.append(materialize(_numbered(judged, base)))
-        base = booked[-1].agg(F.max("appointment_id")).first()[0] or base
+        judged = stored(booking.settle(bookings.where(F.col("batch_day") == F.lit(day)), held))
+        booked_now = booked.add(_numbered(judged, base))
+        base = booked_now.agg(F.max("appointment_id")).first()[0] or base
 
         batch = billings.where(F.col("batch_day") == F.lit(day))
         if day in early_days:
             again = batch.where(early).select(*dated[1].columns)
             there = t.with_tables(appointment=_visits(t, booked), invoice_item=t.invoice_item.limit(0))
-            batch = batch.where(~early).unionByName(billing.decide(there, again))
-        billed.append(materialize(billing.settle(materialize(batch), done)))
+            batch = stored(batch.where(~early).unionByName(billing.decide(there, again)))
+        billed_now = billed.add(billing.settle(batch, done))
 
         changes = [b.where(accepted).select(F.lit(feed).alias("feed"), "seq", F.lit(day).alias("day"), "appointment_id",
                                             old.cast("string").alias("old_status"), F.lit(new).alias("new_status"))
-                   for feed, b, old, new in (("booking", booked[-1], F.lit(None), "SCHEDULED"), ("billing", billed[-1], F.col("status"), "COMPLETED"))]
+                   for feed, b, old, new in (("booking", booked_now, F.lit(None), "SCHEDULED"), ("billing", billed_now, F.col("status"), "COMPLETED"))]
         union_all(changes).write.mode("append").parquet(f"{out}/status_log")
-        summary.write_summary(spark, _summary_after(summary.read_summary(spark, store), bare, t, billed[-1].where(accepted), as_of), store)
+        summary.write_summary(spark, _summary_after(summary.read_summary(spark, store), bare, t, billed_now.where(accepted), as_of), store)
 
-    all_booked, all_billed = carried(booked), carried(billed)
+    all_booked, all_billed = booked.rows(), billed.rows()
     after_booking = t.with_tables(appointment=t.appointment.unionByName(_visits(t, booked)))
     chosen, _, after = billing.apply_accepted(after_booking, all_billed, as_of, order=BY_DAY)
     figures = _figures(t, spark.createDataFrame([(d,) for d in days], "batch_day date"), all_booked.where(accepted), all_billed.where(accepted), chosen)
