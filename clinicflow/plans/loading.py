@@ -44,8 +44,9 @@ def load_clinic_tables(spark: SparkSession, raw_root: str, out_root: str) -> Dat
     stats = []
     for name, spec in TABLES.items():
         rows = raw.as_dict()[name].withColumn("row_key", row_key(spec.key))
-        bad = bad_keys.where(F.col("table_name") == name).select("row_key")
-        rules = violations.where(F.col("table_name") == name).select("row_key", "rule")
+        # Violations grow with the tables, and broadcasts of them, table after table, would pile up in the driver.
+        bad = bad_keys.where(F.col("table_name") == name).select("row_key").hint("merge")
+        rules = violations.where(F.col("table_name") == name).select("row_key", "rule").hint("merge")
         rows.join(rules, "row_key").write.parquet(f"{out_root}/quarantine/{name}.parquet")
         clean_path = f"{out_root}/{'staged' if name == 'invoice' else 'tables'}/{name}.parquet"
         _narrow(name, rows.join(bad, "row_key", "left_anti").drop("row_key")).write.parquet(clean_path)
