@@ -2,9 +2,9 @@
 
 Each check returns violations as rows ``(table_name, rule, row_key)`` instead
 of refusing a write, so a load can quarantine bad rows and keep the rest.
-Every check is one scan per table plus, for keys, an aggregation that is
-combined map-side before it shuffles, so a key shared by many rows costs one
-row per task.
+Row rules take one scan per table.  Keys are compared in slices of the key
+values, more of them the larger the table, so that the memory of a task stays
+the same; rows that share a key stream past it.
 """
 
 from __future__ import annotations
@@ -20,6 +20,9 @@ from clinicflow.sources.tables import ClinicTables
 
 VIOLATION_COLUMNS = ["table_name", "rule", "row_key"]
 
+ROWS_PER_SLICE = 500_000
+"""Rows whose keys one task compares, about; fewer only make more tasks."""
+
 SCHEDULED_SLOT_RULE = "unique:doctor_id,starts_at where scheduled"
 
 
@@ -27,6 +30,11 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
+def slices(df: DataFrame) -> int:
+    """How many tasks share the key values of a stored table; its rows are counted from the files' footers."""
+    return 1 + df.count() // ROWS_PER_SLICE
+
+
 def _rules_per_row(df: DataFrame, spec: TableSpec, rules: list[tuple[str, Column]]) -> DataFrame:
     """One output row per (row, failing rule) from a single scan of ``df``."""
     failing = F.array_compact(F.array(*[F.when(pred, F.lit(name)) for name, pred in rules]))
@@ -92,18 +100,26 @@ def check_widths(t: ClinicTables) -> DataFrame:
                    for name, spec in TABLES.items() if spec.widths or spec.money])
 
 
-def duplicate_key_rows(df: DataFrame, key: list[str]) -> DataFrame:
+def repeated_keys(df: DataFrame, key: list[str], parts: int) -> tuple[DataFrame, DataFrame]:
+    """The rows in ``parts`` slices of their key values, and the keys of two or more rows with their ``clash_count``."""
+    sliced = df.repartition(parts, *key)
+    repeated = sliced.groupBy(*key).agg(F.count(F.lit(1)).alias("clash_count")).where(F.col("clash_count") > 1)
+    # A hash join holds the repeated keys alone and leaves the rows unsorted.
+    return sliced, repeated.hint("shuffle_hash")
+
+
+def duplicate_key_rows(df: DataFrame, key: list[str], parts: int) -> DataFrame:
     """Rows whose key value occurs in two or more rows; a key with a null part never clashes."""
     present = df.where(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in key]))
-    repeated = present.groupBy(*key).count().where(F.col("count") > 1).drop("count")
-    return present.join(repeated, key, "left_semi")
+    rows, repeated = repeated_keys(present, key, parts)
+    return rows.join(repeated, key).select(*df.columns)
 
 
 def unique_violations(df: DataFrame, spec: TableSpec) -> DataFrame:
-    frames = []
+    frames, parts = [], slices(df)
     for key in (spec.key, *spec.unique):
         rule = "unique:" + ",".join(key)
-        frames.append(duplicate_key_rows(df, list(key))
+        frames.append(duplicate_key_rows(df, list(key), parts)
                       .select(F.lit(spec.name).alias("table_name"), F.lit(rule).alias("rule"),
                               row_key(spec.key).alias("row_key")))
     return _union(frames)
@@ -117,20 +133,24 @@ def check_unique(t: ClinicTables) -> DataFrame:
 def check_scheduled_slots(appointment: DataFrame) -> DataFrame:
     """Scheduled visits sharing a doctor and exact start time with another scheduled visit."""
     scheduled = appointment.where((F.col("status") == "SCHEDULED") & F.col("starts_at").isNotNull())
-    clashes = (scheduled.groupBy("doctor_id", "starts_at").agg(F.count(F.lit(1)).alias("clash_count"))
-                        .where(F.col("clash_count") > 1))
-    return (scheduled.join(clashes, ["doctor_id", "starts_at"], "inner")
-                     .select("appointment_id", "doctor_id", "starts_at", "clash_count"))
+    rows, clashes = repeated_keys(scheduled, ["doctor_id", "starts_at"], slices(appointment))
+    return (rows.join(clashes, ["doctor_id", "starts_at"], "inner")
+                .select("appointment_id", "doctor_id", "starts_at", "clash_count"))
 
 
 def foreign_key_violations(t: ClinicTables) -> DataFrame:
     tables = t.as_dict()
+    parts = {name: slices(df) for name, df in tables.items()}
     frames = []
     for name, spec in TABLES.items():
         for fk in spec.foreign_keys:
             child = tables[name].where(F.col(fk.column).isNotNull())
-            parent_ids = tables[fk.parent].select(F.col(fk.parent_column).alias(fk.column)).distinct()
-            frames.append(child.join(parent_ids, fk.column, "left_anti")
+            parent_ids = tables[fk.parent].select(F.col(fk.parent_column).alias(fk.column), F.lit(True).alias("_known"))
+            if parts[fk.parent] > 1:  # few parents have many children each, which slices would not part
+                both = parts[name] + parts[fk.parent]
+                child, parent_ids = child.repartition(both, fk.column), parent_ids.repartition(both, fk.column)
+            # An anti join would be moved before the slicing.
+            frames.append(child.join(parent_ids, fk.column, "left").where(F.col("_known").isNull())
                                .select(F.lit(name).alias("table_name"), F.lit(f"fk:{fk.column}").alias("rule"),
                                        row_key(spec.key).alias("row_key"),
                                        F.col(fk.column).cast("bigint").alias("missing_id")))

@@ -297,3 +297,11 @@ def test_slots_won_by_earlier_batches_are_not_broadcast(spark):
     judged = booking.settle(decided, decided.where("seq = 1"))
     assert outcomes(judged) == {1: "SLOT_TAKEN", 2: "ACCEPTED"}
     assert "Broadcast" not in judged._jdf.queryExecution().executedPlan().toString()
+
+
+def test_orphans_are_found_among_parents_in_slices(spark, monkeypatch):
+    monkeypatch.setattr(quality, "ROWS_PER_SLICE", 2)
+    patients = [(i, f"P{i}", f"t-{i}", None, None, None) for i in (11, 11, 12, 13, 14, None)]
+    cards = [(41, 11, 32, None, None), (42, 99, 31, None, None), (43, None, 31, None, None), (44, 99, 31, None, None)]
+    orphans = quality.check_foreign_keys(clinic(spark, patient=patients, coverage=cards))
+    assert sorted(tuple(r) for r in orphans.collect()) == [("coverage", "fk:patient_id", "42", 99), ("coverage", "fk:patient_id", "44", 99)]
