@@ -299,6 +299,18 @@ def test_slots_won_by_earlier_batches_are_not_broadcast(spark):
     assert "Broadcast" not in judged._jdf.queryExecution().executedPlan().toString()
 
 
+def test_larger_tables_compare_keys_in_more_slices(spark, monkeypatch):
+    monkeypatch.setattr(quality, "ROWS_PER_SLICE", 10)
+    ids = [*range(100), 7, 7, 55, None, None]
+    patients = spark.createDataFrame([(i, None if i == 3 else f"t-{i}") for i in ids], "patient_id long, tax_id string")
+    assert quality.slices(patients) == 11
+    rows, repeated = quality.repeated_keys(patients, ["patient_id"], quality.slices(patients))
+    assert rows.rdd.getNumPartitions() == 11
+    assert {tuple(r) for r in repeated.collect()} == {(7, 3), (55, 2), (None, 2)}
+    clashing = quality.duplicate_key_rows(patients, ["patient_id"], 11)
+    assert sorted(r.patient_id for r in clashing.collect()) == [7, 7, 7, 55, 55]
+
+
 def test_orphans_are_found_among_parents_in_slices(spark, monkeypatch):
     monkeypatch.setattr(quality, "ROWS_PER_SLICE", 2)
     patients = [(i, f"P{i}", f"t-{i}", None, None, None) for i in (11, 11, 12, 13, 14, None)]
