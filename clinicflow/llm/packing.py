@@ -170,9 +170,9 @@ def pack(docs: DataFrame, tokenizer: str, window: int = 4096, end_id: int = 2, i
         keys, texts, size, base = [], [], 0, TaskContext.get().partitionId() << 40
         for batch in batches:
             keys_type[:] = [batch["id"].type]
-            for key, text in zip(batch["id"].to_pylist(), batch["text"], strict=True):
+            for key, ids in zip(batch["id"].to_pylist(), encoder.encode_all(batch["text"]), strict=True):
                 keys.append(key)
-                texts.append(encoder.encode(text.as_py()) + end)
+                texts.append(ids.tobytes() + end)
                 size += len(texts[-1]) // 4
                 if size >= BLOCK_TOKENS:
                     yield from laid_out(keys, texts, base)

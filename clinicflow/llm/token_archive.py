@@ -143,8 +143,8 @@ def write_archive(docs: DataFrame, folder: str, tokenizer: str, end_id: int, id_
             file.write(head)
             place = len(head)
             for batch in batches:
-                for key, text in zip(batch["id"].to_pylist(), batch["text"], strict=True):
-                    ids = np.frombuffer(encoder.encode(text.as_py()), "<u4").astype(f"<u{width}").tobytes() + end
+                for key, found in zip(batch["id"].to_pylist(), encoder.encode_all(batch["text"]), strict=True):
+                    ids = found.astype(f"<u{width}").tobytes() + end
                     frame = packer.compress(ids)
                     file.write(frame)
                     place += len(frame)

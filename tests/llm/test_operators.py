@@ -21,6 +21,7 @@ from clinicflow.llm import (
     substring_dedup,
     token_archive,
     token_counts,
+    token_ids,
     toxicity,
 )
 from clinicflow.llm.text import tokenizer_path
@@ -250,6 +251,32 @@ def test_ids_of_words_that_lower_case_changes():
             assert np.frombuffer(encoder.encode(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids, text
 
 
+def test_ids_of_many_texts_at_once(monkeypatch):
+    monkeypatch.setattr(token_ids, "SLICE_BYTES", 200)
+    pick = random.Random(9)
+    parts = [" ", " ", "\n", "\t ", "\xa0", "\x85", "\u2003", "\u3000", "\x1c", "a", "Été", "łódź", "слово", "字", "don't", "x,", "7.", "\U0001f600", "<|endoftext|>"]
+    texts = ["", *("".join(pick.choice(parts) for _ in range(pick.randrange(60))) for _ in range(2000)), ""]
+    for name in ("word_bpe_49k.json", "byte_bpe_50k.json"):
+        encoder, library = TokenIds(tokenizer_path(name)), Tokenizer.from_file(tokenizer_path(name))
+        for text, ids in zip(texts, encoder.encode_all(pa.array(["before", *texts])[1:]), strict=True):
+            assert ids.tolist() == library.encode(text, add_special_tokens=False).ids, text
+        assert not list(encoder.encode_all(pa.array([], pa.string())))
+
+
+def test_words_of_many_texts_are_looked_up_once():
+    class Counted(dict):
+        asked = 0
+
+        def get(self, key):
+            self.asked += 1
+            return super().get(key)
+
+    encoder = TokenIds(tokenizer_path("byte_bpe_50k.json"))
+    encoder._memo = Counted()
+    assert len(list(encoder.encode_all(pa.array([" one two three"] * 1000)))) == 1000
+    assert encoder._memo.asked == 3
+
+
 def test_linked_groups_are_found_by_the_tree():
     # Made-up sets: one group of 300 near copies, 60 smaller groups and sets that share less than is needed.
     rng = np.random.default_rng(4)
